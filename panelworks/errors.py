@@ -19,3 +19,7 @@ class UnusableFeedError(JobError):
 
 class RowCountError(JobError):
     """What a job wrote does not add up to what it read."""
+
+
+class MissingModelError(JobError):
+    """Scoring was asked for before a model was saved."""

@@ -11,7 +11,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelworks.errors import JobError
 from panelworks.forecasting.registry import load_model, save_model
 from panelworks.operators.figures import recent_trajectories, with_calendar_lags
 from panelworks.operators.ordered import lag_names
@@ -132,8 +131,6 @@ def train_autoregression(inputs: Inputs, lake: Lake) -> bool:
 def score_autoregression(inputs: Inputs, lake: Lake) -> DataFrame:
     """Forecasts of the newest saved model for every country that has figures for the last three years."""
     model = load_model(lake, _MODEL_NAME)
-    if model is None:
-        raise JobError(f"No {_MODEL_NAME} model has been saved in {lake.root}")
     fit = [model.coefficients[name] for name in ("intercept", *_LAGS)]
     latest_first = [F.col("trajectory")[at] for at in reversed(range(MAX_LAGS))]
     for _ in range(HORIZON):

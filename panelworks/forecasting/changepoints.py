@@ -21,13 +21,21 @@ _MIN_SEGMENT = 5
 _SLIP = 1.5
 _MIN_NOISE = 0.01
 
-_TREND_TYPE = "struct<bend_years: array<bigint>, slopes: array<double>, level: double, noise: double>"
+# A typical change of slope. The noisier a series is against this, the more its bends are shrunk, since a
+# short last segment would otherwise extrapolate its noise.
+_TYPICAL_BEND = 0.025
+
+# The part of a year's distance from the trend that is still there a year later.
+_PERSISTENCE = 0.6
+
+_TREND_TYPE = "struct<bend_years: array<bigint>, slopes: array<double>, level: double, offset: double, noise: double>"
 
 
 def fit_bent_line(years: np.ndarray, logs: np.ndarray) -> dict:
     """A continuous, piecewise straight line: its bends, its slopes, its `level` in the last year and its `noise`.
 
     Bends are added one at a time where they help most, for as long as Schwarz's criterion improves.
+    Unit slips are left out, and `offset` is how far the last sound figure lies from the line.
     """
     last_year = years[-1]
     padded = np.pad(logs, 1, mode="reflect")
@@ -53,12 +61,15 @@ def fit_bent_line(years: np.ndarray, logs: np.ndarray) -> dict:
         bend = int(np.flatnonzero(is_open)[gains.argmax()])
         bends = sorted([*bends, bend])
         is_open[bend - _MIN_SEGMENT + 1 : bend + _MIN_SEGMENT] = False
-    intercept, *turns = solver @ logs
+    ridge = np.diag([0, 0, *(residuals.var() / _TYPICAL_BEND**2 for _ in bends)])
+    weights = np.linalg.solve(design.T @ design + ridge, design.T @ logs)
+    residuals = logs - design @ weights
     return {
         "bend_years": years[bends],
-        "slopes": np.cumsum(turns),
-        "level": intercept - time[bends] @ turns[1:],
-        "noise": math.sqrt(misfit / (count - design.shape[1])),
+        "slopes": np.cumsum(weights[1:]),
+        "level": weights[0] - time[bends] @ weights[2:],
+        "offset": residuals[-1],
+        "noise": math.sqrt(residuals @ residuals / (count - len(weights)) + _MIN_NOISE**2),
     }
 
 
@@ -86,7 +97,8 @@ def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3,
     both = series.repartition(tasks, "country").withColumn("is_trial", F.explode(F.lit([False, True])))
     fits = materialize(_with_trend(both.withColumn("known", known), F.col("known")).drop("known"))
 
-    centre = F.col("trend.level") + F.element_at("trend.slopes", -1) * F.col("years_ahead")
+    on_trend = F.col("trend.level") + F.element_at("trend.slopes", -1) * F.col("years_ahead")
+    centre = on_trend + F.col("trend.offset") * F.pow(_PERSISTENCE, "years_ahead")
     miss = F.abs(F.log1p("value") - F.greatest(centre, F.lit(0.0))) / F.col("trend.noise")
     widths = (
         fits.where("is_trial")

@@ -3,6 +3,7 @@
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,7 +46,11 @@ def predicted_change(model: LinearRegressionModel | None) -> Column:
     """The model's prediction as a plain expression. Without a model, the rate is expected to stay."""
     if model is None:
         return F.lit(0.0)
-    return total(F.col(signal) * weight for signal, weight in zip(SIGNALS, model.coefficients.tolist(), strict=True))
+    return total(F.col(signal) * weight for signal, weight in _named(SIGNALS, model.coefficients).items())
+
+
+def _named(signals: tuple[str, ...], coefficients: Vector) -> dict[str, float]:
+    return dict(zip(signals, coefficients.toArray().tolist(), strict=True))
 
 
 def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,7 +70,7 @@ def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
             "death_rate",
             parameters={"first_held_out_year": cases.first_held_out_year, "huber_limit": _HUBER_LIMIT, "ridge": _RIDGE},
             metrics=errors.first().asDict(),
-            coefficients=dict(zip(SIGNALS, model.coefficients.tolist(), strict=True)),
+            coefficients=_named(SIGNALS, model.coefficients),
             model=model,
         )
     return forecasts
@@ -116,7 +121,7 @@ def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str |
         "improving",
         parameters={"first_held_out_year": cases.first_held_out_year, "ridge": _CLASSIFIER_RIDGE},
         metrics={"held_out_roc_area": area},
-        coefficients={"intercept": model.intercept, **dict(zip(signals, model.coefficients.tolist(), strict=True))},
+        coefficients={"intercept": model.intercept, **_named(signals, model.coefficients)},
         model=model,
     )
     return scored.select("country", "year", "improving", vector_to_array("probability")[1].alias("probability"))

@@ -8,18 +8,15 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, Row
 from pyspark.sql import functions as F
 
-from panelworks.storage.lake import Lake, Table, TableSpec
+from panelworks.errors import MissingModelError
+from panelworks.storage.lake import Lake, TableSpec
 
-_MODEL_SCHEMA = """trained_at timestamp, parameters map<string, string>, metrics map<string, double>,
-    coefficients map<string, double>, artifact string"""
-
-
-def _table(lake: Lake, name: str) -> Table:
-    return lake.table(TableSpec(f"models/{name}", _MODEL_SCHEMA))
-
-
-def _map_literal(entries: Mapping[str, object], value_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+MODEL_VERSIONS = TableSpec(
+    "models/versions",
+    """name string, version int, trained_at timestamp, parameters map<string, string>,
+    metrics map<string, double>, coefficients map<string, double>, artifact string""",
+    key=("name", "version"),
+)
 
 
 def save_model(
@@ -31,23 +28,32 @@ def save_model(
     model: MLWritable | None = None,
 ) -> str | None:
     """Record a new version of the named model. An MLlib `model` is saved first, and its folder returned."""
-    table = _table(lake, name)
     artifact = None
     if model is not None:
-        artifact = f"{table.path}/artifacts/{uuid.uuid4().hex}"
+        artifact = lake.path(f"models/artifacts/{name}-{uuid.uuid4().hex}")
         model.save(artifact)
-    table.replace(
-        lake.spark.range(1, numPartitions=1).select(
-            F.current_timestamp().alias("trained_at"),
-            _map_literal(parameters, "string").alias("parameters"),
-            _map_literal(metrics, "double").alias("metrics"),
-            _map_literal(coefficients or {}, "double").alias("coefficients"),
-            F.lit(artifact).cast("string").alias("artifact"),
-        )
-    )
+    table = lake.table(MODEL_VERSIONS)
+    next_version = table.read().where(F.col("name") == name).agg((F.count("*") + 1).cast("int").alias("version"))
+    facts = {
+        "name": F.lit(name),
+        "trained_at": F.current_timestamp(),
+        "parameters": _map_literal(parameters, "string"),
+        "metrics": _map_literal(metrics, "double"),
+        "coefficients": _map_literal(coefficients or {}, "double"),
+        "artifact": F.lit(artifact).cast("string"),
+    }
+    table.upsert(next_version.withColumns(facts))
     return artifact
 
 
-def load_model(lake: Lake, name: str) -> Row | None:
-    """The record of the named model's newest version, or None if it was never saved."""
-    return _table(lake, name).read().first()
+def load_model(lake: Lake, name: str, version: int | None = None) -> Row:
+    """The record of one version of the named model, by default the newest."""
+    versions = lake.table(MODEL_VERSIONS).read().where(F.col("name") == name)
+    wanted = versions if version is None else versions.where(F.col("version") == version)
+    if record := wanted.orderBy(F.desc("version")).first():
+        return record
+    raise MissingModelError(f"{lake.root} has no such version of the model {name}")
+
+
+def _map_literal(entries: Mapping[str, object], value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")

@@ -39,7 +39,9 @@ def trajectory_clusters(spark: SparkSession, input_dir: str, clusters: int = 5)
     if shapes.isEmpty():
         centres = [np.zeros(YEARS)]
     else:
-        centres = KMeans(k=clusters, seed=1).fit(shapes.select(array_to_vector("shape").alias("features"))).clusterCenters()
+        # The block solver fails if there are fewer distinct shapes than clusters.
+        k_means = KMeans(k=clusters, seed=1, solver="row")
+        centres = k_means.fit(shapes.select(array_to_vector("shape").alias("features"))).clusterCenters()
     options = (
         F.struct(
             F.sqrt(total((F.col("shape")[at] - value) ** 2 for at, value in enumerate(centre))).alias("distance"),
