@@ -9,7 +9,7 @@ from panelworks.forecasting import attribution, autoregression, baselines, chang
 from panelworks.history import reclean, revisions, summaries, vintages
 from panelworks.monitoring import documents, fetch_log, raw_store, volumes
 from panelworks.plans import backfill, daily, export, gold, incremental, ingest, onboarding, silver
-from panelworks.quality import distributions, names, series
+from panelworks.quality import distributions, feeds, names, series
 from panelworks.reports import burden, hierarchy, progress, regional
 from panelworks.sources import envelopes, responses
 from panelworks.steps import cleaning, panel, parsing
@@ -68,6 +68,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Data quality": (
         series.join_fanout_report,
+        feeds.feed_overlaps,
         series.series_gaps,
         series.series_outliers,
         series.implied_population_breaks,
@@ -83,6 +84,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         progress.improvement_streaks,
         progress.baseline_progress,
         progress.incidence_band_transitions,
+        progress.elimination_status,
         regional.approx_rate_quantiles,
         regional.lag_correlations,
         hierarchy.parent_child_reconciliation,

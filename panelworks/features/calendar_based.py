@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.operators.features import trend_columns
-from panelworks.operators.figures import by_year, with_calendar_lags
+from panelworks.operators.figures import SERIES_KEY, by_year, with_calendar_lags
 from panelworks.presets import MALARIA
 from panelworks.sources.tables import Inputs
 
 
 def calendar_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Derive each figure's lags, trailing mean and percent change by calendar year instead of by row."""
-    lagged = with_calendar_lags(Inputs(spark, input_dir).figures(), "value", MALARIA.depth)
+    lagged = with_calendar_lags(Inputs(spark, input_dir).figures(), ["value"], MALARIA.depth, SERIES_KEY)
     return lagged.withColumns(trend_columns("value", MALARIA.depth))
 
 
@@ -24,8 +24,8 @@ def gap_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
         .figures()
         .withColumns(
             {
-                "span": F.coalesce(F.lead("year").over(by_year()) - F.col("year"), F.lit(1)),
-                "next_value": F.lead("value").over(by_year()),
+                "span": F.coalesce(F.lead("year").over(by_year(SERIES_KEY)) - F.col("year"), F.lit(1)),
+                "next_value": F.lead("value").over(by_year(SERIES_KEY)),
             }
         )
         .withColumn("years_since_report", F.explode(F.sequence(F.lit(0), span - 1)))

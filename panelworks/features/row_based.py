@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from panelworks.functions.numbers import nan_to_null
 from panelworks.operators.cleaning import valid_records
 from panelworks.operators.features import trailing_mean, with_normalized, with_trends
-from panelworks.operators.lookups import flag_aggregates, with_region
+from panelworks.operators.lookups import flag_aggregates, with_region, with_region_unskewed
 from panelworks.operators.ordered import lag_names, with_lags
-from panelworks.operators.panel import grouped_outer_join
+from panelworks.operators.panel import grouped_outer_join, stack_measures
 from panelworks.operators.snapshots import newest_records
 from panelworks.presets import MALARIA
 from panelworks.sources.tables import Inputs
@@ -20,9 +20,10 @@ def indicator_features(spark: SparkSession, input_dir: str) -> DataFrame:
     inputs = Inputs(spark, input_dir)
     newest = valid_records(newest_records(inputs.table("bronze_records")))
     rows = materialize(newest.select("dataset_name", "record_no", "country", "year", "value"))
-    described = with_normalized(with_region(rows, inputs.table("places")), "year", rows, ["dataset_name"])
-    lagged = with_lags(described, ["dataset_name", "country"], ["year", "record_no"], ["value"], MALARIA.depth)
-    return with_trends(lagged, ["value"], "value", MALARIA.depth).select(
+    lagged = with_lags(rows, ["dataset_name", "country"], ["year", "record_no"], ["value"], MALARIA.depth)
+    trended = with_trends(lagged, ["value"], "value", MALARIA.depth)
+    located = with_region(trended, inputs.table("places"), sized_by=rows)
+    return with_normalized(located, "year", rows, ["dataset_name"]).select(
         *rows.columns,
         *lag_names("value", MALARIA.depth),
         "value_rolling3",
@@ -43,7 +44,8 @@ def next_year_features(spark: SparkSession, input_dir: str) -> DataFrame:
     # shuffle, so a country of any size sends on, and joins to, only a handful.
     latest_first = Window.partitionBy("country", "measure").orderBy(F.desc("year"), F.desc_nulls_last("value"))
     tails = series.withColumn("turn", F.row_number().over(latest_first)).where(F.col("turn") <= depth)
-    joined = grouped_outer_join(tails.repartition("country"), ["country", "year"], MALARIA.measures)
+    stacked = stack_measures(tails, MALARIA.measures).repartition("country")
+    joined = grouped_outer_join(stacked, ["country", "year"], MALARIA.measures)
     last_rows = F.sort_array(F.collect_list(F.struct("year", *MALARIA.measures)), asc=False)
     lags = {
         name: F.get("last_rows", back)[measure]
@@ -57,7 +59,7 @@ def next_year_features(spark: SparkSession, input_dir: str) -> DataFrame:
         .withColumns(lags)
         .withColumns(means)
     )
-    described = with_region(flag_aggregates(upcoming, inputs.table("aggregate_names")), inputs.table("places"))
+    described = flag_aggregates(with_region_unskewed(upcoming, inputs.table("places")), inputs.table("aggregate_names"))
     return with_normalized(described, "year", series).select(
         "country", "year", "is_aggregate_region", *lags, *means, "who_region", "year_normalized"
     )

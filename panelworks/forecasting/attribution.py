@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelworks.forecasting.cases import SIGNALS, forecast_cases, from_log, with_features
 from panelworks.forecasting.registry import save_model
-from panelworks.operators.lookups import with_region
+from panelworks.operators.lookups import with_region_unskewed
 from panelworks.presets import REGION_MEMBERS
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, TableSpec
@@ -104,7 +104,7 @@ def forecast_attribution(spark: SparkSession, input_dir: str, output_dir: str |
 
     regions = StringIndexerModel.from_labels(list(REGION_MEMBERS), "who_region", "region", handleInvalid="keep")
     training, held_out = (
-        with_features(regions.transform(with_region(part, inputs.table("places"))), FEATURES)
+        with_features(regions.transform(with_region_unskewed(part, inputs.table("places"))), FEATURES)
         for part in (cases.training, cases.held_out)
     )
     model = GBTRegressor(labelCol="change", **_BOOSTING).fit(training)

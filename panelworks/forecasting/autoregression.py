@@ -71,7 +71,7 @@ def moments(cases: DataFrame) -> Moments:
 def lagged_cases(inputs: Inputs) -> DataFrame:
     """The `year`, `log_rate` and lags of every country-year that has figures for itself and all its lags."""
     logs = inputs.figures(DEATH_RATE).withColumn("log_rate", F.log1p("value"))
-    return with_calendar_lags(logs, "log_rate", MAX_LAGS).select("year", "log_rate", *_LAGS).dropna()
+    return with_calendar_lags(logs, ["log_rate"], MAX_LAGS).select("year", "log_rate", *_LAGS).dropna()
 
 
 def _predict(coefficients: list[float], lags: list[Column]) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.cases import from_log
 from panelworks.operators.features import trailing_mean
 from panelworks.operators.figures import histories, with_calendar_lags
-from panelworks.operators.lookups import with_region
+from panelworks.operators.lookups import with_region_unskewed
 from panelworks.presets import DEATH_RATE, MALARIA
 from panelworks.sources.tables import Inputs
 
@@ -21,10 +21,10 @@ def baseline_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score last year's death rate and the trailing mean as forecasts, by region and year."""
     inputs = Inputs(spark, input_dir)
     methods = {"last_value": F.col("value_lag1"), "trailing_mean": trailing_mean("value", MALARIA.depth)}
-    cases = with_calendar_lags(inputs.figures(DEATH_RATE), "value", MALARIA.depth).dropna(subset="value_lag1")
+    cases = with_calendar_lags(inputs.figures(DEATH_RATE), ["value"], MALARIA.depth).dropna(subset="value_lag1")
     error = F.col("predicted") - F.col("value")
     return (
-        with_region(cases, inputs.table("places"))
+        with_region_unskewed(cases, inputs.table("places"))
         .withColumns(methods)
         .unpivot(["who_region", "year", "value"], list(methods), "method", "predicted")
         .groupBy("method", "who_region", "year")

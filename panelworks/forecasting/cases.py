@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.operators.figures import by_year, usable_values, wide_figures, years_back
+from panelworks.operators.figures import usable_values, wide_figures, with_calendar_lags
 from panelworks.presets import DEATH_RATE, DEATHS, INCIDENCE, MALARIA
 from panelworks.sources.tables import Inputs
 from panelworks.storage.scratch import materialize
@@ -36,23 +36,22 @@ class Cases:
 
 def forecast_cases(inputs: Inputs) -> Cases:
     """The cases of the archives, with the last three calendar years held out."""
-    logs = {
-        f"{measure}_{years}": F.log1p(years_back(measure, years, by_year("country")))
-        for measure in MALARIA.measures
-        for years in (1, 2, 3)
-    }
-    previous_log = F.col(f"{DEATH_RATE}_1")
+
+    def log_of(measure: str, years_back: int) -> Column:
+        return F.log1p(f"{measure}_lag{years_back}")
+
+    previous_log = log_of(DEATH_RATE, 1)
     # How much of a proportional change shows in ln(1 + rate): none at zero, and all of it at high rates.
     level = -F.expm1(-previous_log)
-    excess = previous_log - F.least(f"{DEATH_RATE}_2", f"{DEATH_RATE}_3")
+    excess = previous_log - F.least(log_of(DEATH_RATE, 2), log_of(DEATH_RATE, 3))
 
-    def step(measure: str, years: int) -> Column:
-        size = F.col(f"{measure}_{years}") - F.col(f"{measure}_{years + 1}")
+    def step(measure: str, years_back: int) -> Column:
+        size = log_of(measure, years_back) - log_of(measure, years_back + 1)
         return F.when(F.abs(size) < _FAULTY_STEP, level * size).otherwise(0.0)
 
     cases = materialize(
-        wide_figures(inputs.series(), MALARIA.measures)
-        .withColumns({**logs, "previous_rate": years_back(DEATH_RATE, 1, by_year("country"))})
+        with_calendar_lags(wide_figures(inputs.series(), MALARIA.measures), MALARIA.measures, depth=3)
+        .withColumn("previous_rate", F.col(f"{DEATH_RATE}_lag1"))
         .dropna(subset=[DEATH_RATE, "previous_rate"])
         .select(
             "country",

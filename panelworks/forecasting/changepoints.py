@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelworks.forecasting.cases import from_log
 from panelworks.operators.figures import histories
-from panelworks.operators.skew import lookup_join
+from panelworks.operators.skew import lookup_join, spread
 from panelworks.presets import DEATH_RATE
 from panelworks.sources.tables import Inputs
 from panelworks.storage.scratch import materialize
@@ -17,6 +17,9 @@ from panelworks.storage.scratch import materialize
 _MAX_BENDS = 3
 _MIN_SEGMENT = 5
 
+# What a bend counts for in Schwarz's criterion: one parameter for its slope, and two for a year that was searched for.
+_BEND_PARAMETERS = 3
+
 # On the log scale: how far from both neighbours a unit slip lies, and the least noise that a fit may claim.
 _SLIP = 1.5
 _MIN_NOISE = 0.01
@@ -31,6 +34,21 @@ _PERSISTENCE = 0.6
 _TREND_TYPE = "struct<bend_years: array<bigint>, slopes: array<double>, level: double, offset: double, noise: double>"
 
 
+def _bend_gains(time: np.ndarray, design: np.ndarray, residuals: np.ndarray, is_open: np.ndarray) -> np.ndarray:
+    """By how much a bend at each open point would lower the sum of squared residuals.
+
+    A bend adds the column max(time - its time, 0). Sums over the later points give that column's
+    products with the design and the residuals, for all points in one pass.
+    """
+    columns = np.column_stack([design, residuals])
+    later, later_by_time = (np.cumsum(terms[::-1], axis=0)[::-1] for terms in (columns, columns * time[:, None]))
+    products = (later_by_time - time[:, None] * later)[is_open]
+    with_design, with_residuals = products[:, :-1], products[:, -1]
+    with_itself = with_design[:, 1] - time[is_open] * with_design[:, 0]
+    already_explained = (with_design * np.linalg.solve(design.T @ design, with_design.T).T).sum(axis=1)
+    return with_residuals**2 / (with_itself - already_explained)
+
+
 def fit_bent_line(years: np.ndarray, logs: np.ndarray) -> dict:
     """A continuous, piecewise straight line: its bends, its slopes, its `level` in the last year and its `noise`.
 
@@ -43,20 +61,16 @@ def fit_bent_line(years: np.ndarray, logs: np.ndarray) -> dict:
     if is_sound.sum() >= _MIN_SEGMENT:
         years, logs = years[is_sound], logs[is_sound]
     count, time = len(years), (years - last_year).astype(float)
-    hinges = np.maximum(time[:, None] - time, 0)
     is_open = (np.arange(count) >= _MIN_SEGMENT) & (np.arange(count) < count - _MIN_SEGMENT)
     bends: list[int] = []
     while True:
-        design = np.column_stack([np.ones(count), time, hinges[:, bends]])
-        solver = np.linalg.solve(design.T @ design, design.T)
-        residuals = logs - design @ (solver @ logs)
+        design = np.column_stack([np.ones(count), time, np.maximum(time[:, None] - time[bends], 0)])
+        residuals = logs - design @ np.linalg.solve(design.T @ design, design.T @ logs)
         misfit = residuals @ residuals + count * _MIN_NOISE**2
         if len(bends) == _MAX_BENDS or not is_open.any():
             break
-        # What a further hinge gains is the projection of the residuals on the part of it that is new.
-        new_parts = hinges[:, is_open] - design @ (solver @ hinges[:, is_open])
-        gains = (residuals @ new_parts) ** 2 / (new_parts**2).sum(axis=0)
-        if count * math.log(misfit / (misfit - gains.max())) < 3 * math.log(count):
+        gains = _bend_gains(time, design, residuals, is_open)
+        if misfit - gains.max() > misfit * count ** (-_BEND_PARAMETERS / count):
             break
         bend = int(np.flatnonzero(is_open)[gains.argmax()])
         bends = sorted([*bends, bend])
@@ -90,11 +104,10 @@ def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3,
     every series is also fitted without its last years: the multiple of a fit's noise that covered
     `coverage` of all these outcomes is used for the real forecast. Without such trials it is null.
     """
-    series = histories(Inputs(spark, input_dir).figures(DEATH_RATE))
+    series = histories(spread(Inputs(spark, input_dir).figures(DEATH_RATE), "country"))
     trial_end = F.array_max("history.year") - horizon
     known = F.filter("history", lambda point: ~F.col("is_trial") | (point["year"] <= trial_end))
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    both = series.repartition(tasks, "country").withColumn("is_trial", F.explode(F.lit([False, True])))
+    both = series.withColumn("is_trial", F.explode(F.lit([False, True])))
     fits = materialize(_with_trend(both.withColumn("known", known), F.col("known")).drop("known"))
 
     on_trend = F.col("trend.level") + F.element_at("trend.slopes", -1) * F.col("years_ahead")

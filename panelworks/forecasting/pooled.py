@@ -106,7 +106,8 @@ def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str |
         "improving": (F.col("actual") < F.col("previous_rate")).cast("long"),
         "at_zero": (F.col("previous_rate") == 0).cast("double"),
     }
-    training, held_out = (with_features(part.withColumns(outcome), signals) for part in (cases.training, cases.held_out))
+    training = with_features(cases.training.withColumns(outcome), signals)
+    held_out = with_features(cases.held_out.withColumns(outcome), signals)
     base_rate = training.agg(F.avg("improving")).first()[0]
     if base_rate in (None, 0, 1):
         # With one outcome or none there is nothing to tell apart.

@@ -14,18 +14,21 @@ _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
 _PADDED_NUMBER = rf"(?i)\A[{WHITE_SPACE}]*+([+-]?(?:{_DECIMAL}|inf(?:inity)?))[{WHITE_SPACE}]*+\z"
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """An ASCII decimal or an infinity as a double, and null for anything else.
 
-    A bare cast would also accept `NaN` and Java's literals, such as `12f` and `0x2p4`.
+    A bare cast would also accept `NaN` and Java's literals, such as `12f` and `0x2p4`. It is safe for
+    cells of digits and dots, though, which are nearly all, and twice as fast as the full pattern.
     """
-    return F.regexp_extract(text, _PADDED_NUMBER, 1).try_cast("double")
+    is_plain = text.rlike(r"\A[0-9.]++\z")
+    return F.when(is_plain, text).otherwise(F.regexp_extract(text, _PADDED_NUMBER, 1)).try_cast("double")
 
 
-def parse_whole_number(text: Column | str) -> Column:
+def parse_whole_number(text: Column) -> Column:
     """A number without a fraction, such as `2001` or `2001.0`, as a 64-bit integer; else null."""
     number = parse_number(text)
-    return F.when((number == F.rint(number)) & (number < 2.0**63), number.try_cast("long"))
+    is_whole = (number == F.rint(number)) & (number < 2.0**63)
+    return F.when(text.rlike(r"\A[0-9]{1,15}\z"), text.try_cast("long")).when(is_whole, number.try_cast("long"))
 
 
 def nan_to_null(value: Column | str) -> Column:

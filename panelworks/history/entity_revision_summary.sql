@@ -1,6 +1,7 @@
 WITH points AS (
     SELECT country, dataset_name, year, count(*) AS records,
-           first(value ORDER BY snapshot_id, record_no) AS earliest, last(value ORDER BY snapshot_id, record_no) AS latest
+           first(value ORDER BY snapshot_id, record_no) AS earliest,
+           last(value ORDER BY snapshot_id, record_no) AS latest
     FROM ({{valid_records}}) WHERE isfinite(value) GROUP BY ALL
 ),
 sized AS (SELECT *, CASE WHEN earliest NOT IN (latest, 0) THEN abs(latest / earliest - 1) * 100 END AS pct FROM points)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.errors import RowCountError
+from panelworks.functions.text import entity_name
 from panelworks.operators.cleaning import is_complete, typed_records
 from panelworks.operators.lookups import flag_aggregates, with_region
 from panelworks.plans.reporting import log_outcomes
@@ -38,7 +39,9 @@ def history_reclean(spark: SparkSession, input_dir: str, output_dir: str | None
         **{cell: F.when(~is_complete(), F.col(cell)) for cell in _RAW_CELLS},
     }
     flagged = flag_aggregates(typed_records(records).withColumns(verdict), inputs.table("aggregate_names"))
-    stored = Lake.at(spark, output_dir).table(RECLEANED_HISTORY).replace(with_region(flagged, inputs.table("places")))
+    names = records.select(entity_name("entity").alias("country"))
+    located = with_region(flagged, inputs.table("places"), sized_by=names)
+    stored = Lake.at(spark, output_dir).table(RECLEANED_HISTORY).replace(located)
 
     written, read = log_outcomes(logger, "Records", stored).total(), records.count()
     if written != read:

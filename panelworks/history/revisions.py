@@ -28,7 +28,7 @@ VALUE_HISTORY = TableSpec(
 def _publications(records: DataFrame) -> DataFrame:
     """Each point's `value` in each snapshot that has it, that of its last valid record, with the feed's calendar."""
     values = valid_records(records).groupBy(*_POINT, "snapshot_id").agg(F.max_by("value", "record_no").alias("value"))
-    return lookup_join(values, snapshot_calendar(records), ["dataset_name", "snapshot_id"])
+    return lookup_join(values, snapshot_calendar(records), ["dataset_name", "snapshot_id"], sized_by=records)
 
 
 def _by_publication() -> WindowSpec:

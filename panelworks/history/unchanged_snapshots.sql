@@ -5,5 +5,6 @@ WITH contents AS (
 )
 SELECT dataset_name, snapshot_id, record_count,
        min(snapshot_id) OVER (PARTITION BY dataset_name, content) AS first_equal_snapshot_id,
-       content IS NOT DISTINCT FROM lag(content) OVER (PARTITION BY dataset_name ORDER BY snapshot_id) AS same_as_previous
+       content IS NOT DISTINCT FROM lag(content) OVER (PARTITION BY dataset_name ORDER BY snapshot_id)
+           AS same_as_previous
 FROM contents

@@ -33,7 +33,7 @@ def missing_columns(header: Column) -> Column:
 
 def typed_records(records: DataFrame) -> DataFrame:
     """Add `country`, `year` and `value` from `entity`, `raw_year` and `raw_value`. Junk becomes null."""
-    numbers = evaluate_once(records, year=parse_whole_number("raw_year"), value=parse_number("raw_value"))
+    numbers = evaluate_once(records, year=parse_whole_number(F.col("raw_year")), value=parse_number(F.col("raw_value")))
     return numbers.withColumn("country", entity_name("entity"))
 
 

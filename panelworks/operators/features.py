@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.numbers import fell, finite_mean, nan_to_null, percent_change, rescale
+from panelworks.functions.numbers import fell, finite_mean, percent_change, rescale
 from panelworks.operators.columns import require_columns
-from panelworks.operators.lookups import flag_aggregates, with_region
+from panelworks.operators.lookups import flag_aggregates, with_region, with_region_unskewed
 from panelworks.operators.ordered import lag_names, ranged_lags, window_lags
-from panelworks.operators.panel import grouped_outer_join, joined_rows_bound, sliced_outer_join
+from panelworks.operators.panel import grouped_outer_join, joined_rows_bound, sliced_outer_join, stack_measures
 from panelworks.operators.skew import lookup_join, split_heavy, with_row_ids
 from panelworks.presets import MALARIA, PanelSpec
 
@@ -66,7 +66,10 @@ def value_range(column: str) -> Column:
 def with_normalized(rows: DataFrame, column: str, span_of: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add `<column>_normalized`, scaled by the column's range in `span_of`, overall or within each scope."""
     spans = span_of.groupBy(*scope).agg(value_range(column).alias("_span"))
-    spanned = lookup_join(rows, spans, scope, "left") if scope else rows.withColumn("_span", spans.scalar())
+    if scope:
+        spanned = lookup_join(rows, spans, scope, "left", sized_by=span_of)
+    else:
+        spanned = rows.withColumn("_span", spans.scalar())
     scaled = rescale(F.col(column), F.col("_span.low"), F.col("_span.high"))
     return spanned.withColumn(f"{column}_normalized", scaled).drop("_span")
 
@@ -84,29 +87,38 @@ def build_features(
     should be a scan. The result is already ranged by scope and entity: sorting it by these and the
     period costs no further shuffle, unless some entity was too large for one task.
     """
-    require_columns(series, [*scope, spec.entity, spec.period, "measure", "value"], "The series")
-    # Looked up before the join, while rows are narrow and there is no order to lose.
-    located = with_region(series, places, spec.entity)
-    features = numeric_features(located, spec, scope, carry=["who_region"])
+    features = panel_features(series, spec, scope, places)
     return flag_aggregates(features, aggregate_names, spec.entity).select(*scope, *feature_types(spec))
 
 
-def numeric_features(
-    series: DataFrame, spec: PanelSpec = MALARIA, scope: Sequence[str] = (), carry: Sequence[str] = ()
+def panel_features(
+    series: DataFrame, spec: PanelSpec = MALARIA, scope: Sequence[str] = (), places: DataFrame | None = None
 ) -> DataFrame:
-    """The joined measures and all features that need no lookup. `carry` names attributes of the entity to keep."""
-    series = series.where(F.col("measure").isin(*spec.measures)).withColumn("value", nan_to_null("value"))
+    """The joined measures with all features that follow from them, and with the region if `places` is given."""
     entity = [*scope, spec.entity]
-    keys = [*entity, spec.period, *carry]
-    order = [spec.period, *spec.measures]
+    columns = [*entity, spec.period, "measure", "value"]
+    require_columns(series, columns, "The series")
+    stacked = stack_measures(series.select(*columns), spec.measures)
+    ordinary, heavy = split_heavy(stacked, entity, joined_rows_bound(spec.measures))
+    lagged = _lag_ordinary(ordinary, entity, spec, places)
+    if heavy is not None:
+        lagged = lagged.unionByName(_lag_heavy(heavy, entity, spec, places))
+    trended = with_trends(lagged, spec.trended, spec.target, spec.depth)
+    return with_normalized(trended, spec.period, stacked, scope)
+
 
-    ordinary, heavy = split_heavy(series, entity, joined_rows_bound(spec.measures))
+def _lag_ordinary(stacked: DataFrame, entity: list[str], spec: PanelSpec, places: DataFrame | None) -> DataFrame:
+    if places is not None:
+        # Looked up before the join, while rows are narrow and there is no order to lose.
+        stacked = with_region_unskewed(stacked, places, spec.entity)
+    keys = [name for name in stacked.columns if name not in spec.measures]
     # This one shuffle serves the join, the window and a sorted write.
-    joined = grouped_outer_join(ordinary.repartitionByRange(*entity), keys, spec.measures)
-    lagged = window_lags(joined, entity, order, spec.lagged, spec.depth)
-    if heavy is not None:
-        joined = with_row_ids(sliced_outer_join(heavy, keys, spec.measures), "_row")
-        lagged = lagged.unionByName(ranged_lags(joined, entity, [*order, "_row"], spec.lagged, spec.depth).drop("_row"))
+    joined = grouped_outer_join(stacked.repartitionByRange(*entity), keys, spec.measures)
+    return window_lags(joined, entity, [spec.period, *spec.measures], spec.lagged, spec.depth)
 
-    trended = with_trends(lagged, spec.trended, spec.target, spec.depth)
-    return with_normalized(trended, spec.period, series, scope)
+
+def _lag_heavy(stacked: DataFrame, entity: list[str], spec: PanelSpec, places: DataFrame | None) -> DataFrame:
+    joined = with_row_ids(sliced_outer_join(stacked, [*entity, spec.period], spec.measures), "_row")
+    if places is not None:
+        joined = with_region(joined, places, spec.entity)
+    return ranged_lags(joined, entity, [spec.period, *spec.measures, "_row"], spec.lagged, spec.depth).drop("_row")

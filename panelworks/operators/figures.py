@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
-from panelworks.operators.ordered import lag_names
+from panelworks.operators.ordered import lag_names, window_lags
+
+SERIES_KEY = ("measure", "country")
 
 
 def usable_values(series: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def usable_values(series: DataFrame) -> DataFrame:
 
 def yearly_figures(series: DataFrame) -> DataFrame:
     """The greatest usable `value` of each measure, country and year."""
-    return usable_values(series).groupBy("measure", "country", "year").agg(F.max("value").alias("value"))
+    return usable_values(series).groupBy(*SERIES_KEY, "year").agg(F.max("value").alias("value"))
 
 
 def wide_figures(series: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -29,31 +31,35 @@ def wide_figures(series: DataFrame, measures: Sequence[str]) -> DataFrame:
     return usable_values(series).groupBy("country", "year").agg(*columns)
 
 
-def by_year(*series_key: str) -> WindowSpec:
-    """The years of one series in order. A series is a measure and a country unless other keys are given."""
-    return Window.partitionBy(*(series_key or ("measure", "country"))).orderBy("year")
+def by_year(series_key: Sequence[str] = ("country",)) -> WindowSpec:
+    """The years of one series in order."""
+    return Window.partitionBy(*series_key).orderBy("year")
 
 
-def years_back(value: Column | str, years: int, series: WindowSpec) -> Column:
-    """The value exactly that many calendar years earlier, or null if the series has no such year."""
-    # Years are distinct, so the wanted one is at most `years` rows back.
-    candidates = (
-        F.when(F.try_subtract("year", F.lag("year", rows).over(series)) == years, F.lag(value, rows).over(series))
-        for rows in range(1, years + 1)
-    )
-    return F.coalesce(*candidates)
+def year_before(column: str) -> Column:
+    """A country's value in the previous calendar year, or null if it has no such year."""
+    return F.when(F.lag("year").over(by_year()) + 1 == F.col("year"), F.lag(column).over(by_year()))
+
+
+def with_calendar_lags(
+    figures: DataFrame, columns: Sequence[str], depth: int, series_key: Sequence[str] = ("country",)
+) -> DataFrame:
+    """Add `<column>_lag<n>`, the series' value exactly n calendar years earlier."""
 
+    def years_back(column: str, years: int) -> Column:
+        # Years are distinct, so the wanted one is at most `years` rows back.
+        rows_back = zip(lag_names("year", years), lag_names(column, years), strict=True)
+        return F.coalesce(*(F.when(F.try_subtract("year", year) == years, F.col(lag)) for year, lag in rows_back))
 
-def with_calendar_lags(figures: DataFrame, column: str, depth: int) -> DataFrame:
-    """Add `<column>_lag<n>`, the column's value n calendar years earlier in the same series."""
-    names = enumerate(lag_names(column, depth), start=1)
-    return figures.withColumns({name: years_back(column, years, by_year()) for years, name in names})
+    by_calendar = {f"{column}_lag{n}": years_back(column, n) for column in columns for n in range(1, depth + 1)}
+    by_row = window_lags(figures, series_key, ["year"], ["year", *columns], depth)
+    return by_row.withColumns(by_calendar).drop(*lag_names("year", depth))
 
 
 def histories(figures: DataFrame) -> DataFrame:
     """One row per series, with its `history`: a list of year and value, oldest first."""
     history = F.sort_array(F.collect_list(F.struct("year", "value")))
-    return figures.groupBy("measure", "country").agg(history.alias("history"))
+    return figures.groupBy(*SERIES_KEY).agg(history.alias("history"))
 
 
 def recent_trajectories(series: DataFrame, years: int) -> DataFrame:

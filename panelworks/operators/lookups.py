@@ -7,12 +7,19 @@ from panelworks.operators.skew import lookup_join
 from panelworks.presets import OTHER_REGION
 
 
-def with_region(rows: DataFrame, places: DataFrame, entity: str = "country") -> DataFrame:
+def with_region(
+    rows: DataFrame, places: DataFrame, entity: str = "country", sized_by: DataFrame | None = None
+) -> DataFrame:
     """Add `who_region`, which is 'OTHER' for a name that is unknown or has none."""
-    located = lookup_join(rows, places.select(entity, "who_region"), [entity], "left")
+    located = lookup_join(rows, places.select(entity, "who_region"), [entity], "left", sized_by)
     return located.fillna({"who_region": OTHER_REGION})
 
 
+def with_region_unskewed(rows: DataFrame, places: DataFrame, entity: str = "country") -> DataFrame:
+    """`with_region` for rows in which no name is hot, such as figures. It reuses their partitioning by name."""
+    return rows.join(places.select(entity, "who_region"), entity, "left").fillna({"who_region": OTHER_REGION})
+
+
 def flag_aggregates(rows: DataFrame, aggregate_names: DataFrame, entity: str = "country") -> DataFrame:
     """Add `is_aggregate_region`, true for names such as World that stand for a group of countries."""
     flags = aggregate_names.select(entity, F.lit(True).alias("is_aggregate_region"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import total
-from panelworks.operators.skew import lookup_join
+from panelworks.operators.skew import lookup_join, spread
 from panelworks.storage.scratch import materialize
 
 # A cell is cut at these standard deviations from its mean: the quartiles of a normal distribution.
@@ -41,7 +41,8 @@ def nearest_neighbours(points: DataFrame, k: int, axes: np.ndarray, cell_size: i
     # name, only the first k + 1 names of a vector can be anyone's neighbour.
     wanted = k + 1
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("name"))
-    position = F.array(*(total(F.col("vector")[at] * weight for at, weight in enumerate(axis)) for axis in axes.tolist()))
+    vector = F.col("vector")
+    position = F.array(*(total(vector[at] * weight for at, weight in enumerate(axis)) for axis in axes.tolist()))
     candidates = points.withColumn("copy", copy).where(F.col("copy") <= wanted).withColumn("position", position)
     placed, levels = _place_in_cells(candidates, len(axes), cell_size)
 
@@ -57,12 +58,11 @@ def nearest_neighbours(points: DataFrame, k: int, axes: np.ndarray, cell_size: i
             found.append(pd.DataFrame({**names, "distance": distances[probe, point]}))
         return pd.concat(found)
 
-    searchers = materialize(placed.groupBy("cell").applyInPandas(tighten, placed.schema))
+    searchers = materialize(spread(placed, "cell").groupBy("cell").applyInPandas(tighten, placed.schema))
     probes = _reachable_cells(searchers, levels, len(axes)).select("cell", "name", "vector", "radius")
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = placed.select("cell", "name", "vector").repartition(tasks, "cell").groupBy("cell")
-    found = probes.repartition(tasks, "cell").groupBy("cell").cogroup(cells)
-    found = found.applyInPandas(search, "searcher string, neighbour string, distance double")
+    residents = spread(placed.select("cell", "name", "vector"), "cell").groupBy("cell")
+    visits = spread(probes, "cell").groupBy("cell").cogroup(residents)
+    found = visits.applyInPandas(search, "searcher string, neighbour string, distance double")
 
     turn = F.row_number().over(Window.partitionBy("searcher").orderBy("distance", "neighbour"))
     nearest = (

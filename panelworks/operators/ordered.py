@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelworks.operators.skew import lookup_join, split_heavy
+from panelworks.operators.skew import lookup_join, shuffle_tasks, split_heavy
 from panelworks.storage.scratch import materialize
 
 _RANGE = "_range"
@@ -53,7 +53,7 @@ def ranged_lags(
     piece = [*group, _RANGE]
     in_piece = Window.partitionBy(*piece).orderBy(*order)
     head, tail = F.col("_head"), F.col("_tail")
-    lagged = window_lags(_in_ranges(rows, group, order), piece, order, columns, depth).withColumns(
+    lagged = window_lags(_task_per_range(_in_ranges(rows, group, order)), piece, order, columns, depth).withColumns(
         {"_head": F.row_number().over(in_piece) <= depth, "_tail": F.lead(_RANGE, depth).over(in_piece).isNull()}
     )
     seams = window_lags(lagged.where(head | tail), group, order, columns, depth)
@@ -84,7 +84,7 @@ def with_running_totals(
         )
     )
     before = {f"{column}_before": F.col(f"{column}_before") + sum_before(column, piece, order) for column in columns}
-    return lookup_join(ranged, offsets, piece).withColumns(before).drop(_RANGE)
+    return _task_per_range(lookup_join(ranged, offsets, piece)).withColumns(before).drop(_RANGE)
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
@@ -100,3 +100,8 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
 def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the result is stored: all its readers must see the same ranges.
     return materialize(rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id()))
+
+
+def _task_per_range(ranged: DataFrame) -> DataFrame:
+    # Hashing as many ranges as there are tasks would give some tasks several, and others none.
+    return ranged.repartitionById(shuffle_tasks(ranged.sparkSession), _RANGE)

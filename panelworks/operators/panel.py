@@ -1,86 +1,89 @@
-"""The full outer join of several measures, computed from their rows in long form.
+"""The full outer join of several measures, computed from their stacked rows.
 
 A chain of full outer joins shuffles its growing result again for every measure, and Spark can
 neither broadcast it nor split its skewed keys. Here all measures are shuffled once, together, and
 each key's values are expanded into their combinations: repeated keys multiply exactly as in a join.
-
-`series` has the key columns, `measure` and `value`.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelworks.functions.numbers import product
-from panelworks.operators.skew import lookup_join, max_group_rows, split_heavy, with_row_ids
+from panelworks.functions.numbers import nan_to_null, product
+from panelworks.operators.skew import lookup_join, max_group_rows, split_heavy, spread, with_row_ids
+
 
+def stack_measures(series: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Replace `measure` and `value` by one column per measure, of which each row fills only its own.
 
-def rows_of(measure: str) -> Column:
-    """An aggregate: a group's rows of one measure."""
-    return F.count_if(F.col("measure") == measure)
+    A missing value is held as NaN, which tells it from another measure's row. The join gives both as null.
+    """
+    value = F.coalesce("value", F.lit(math.nan))
+    columns = {measure: F.when(F.col("measure") == measure, value) for measure in measures}
+    return series.where(F.col("measure").isin(*measures)).withColumns(columns).drop("measure", "value")
 
 
 def joined_rows(measures: Sequence[str]) -> Column:
     """An aggregate: the rows that one key gets in the join."""
-    return product(F.greatest(rows_of(measure), F.lit(1)) for measure in measures)
+    return product(F.greatest(F.count(measure), F.lit(1)) for measure in measures)
 
 
 def joined_rows_bound(measures: Sequence[str]) -> Column:
     """An aggregate: the most rows that a group of keys can get in the join, however its keys repeat."""
-    return product(rows_of(measure) + 1.0 for measure in measures)
+    return product(F.count(measure) + 1.0 for measure in measures)
 
 
 def outer_join(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The keys and one column per measure, null where a measure lacks the key."""
-    ordinary, heavy = split_heavy(series, keys, joined_rows_bound(measures))
+    """Rows of keys, `measure` and `value` as the keys and one column per measure, null where a measure lacks a key."""
+    ordinary, heavy = split_heavy(stack_measures(series, measures), keys, joined_rows_bound(measures))
     joined = grouped_outer_join(ordinary, keys, measures)
     return joined if heavy is None else joined.unionByName(sliced_outer_join(heavy, keys, measures))
 
 
-def grouped_outer_join(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """`outer_join` for keys whose joined rows are known to fit a task."""
-    return _combine(_gather(series, keys, measures), measures)
+def grouped_outer_join(stacked: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """`outer_join` of stacked rows, for keys whose joined rows are known to fit a task."""
+    return _combine(_gather(stacked, keys, measures), measures)
 
 
-def sliced_outer_join(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """`outer_join` for keys of any size.
+def sliced_outer_join(stacked: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """`outer_join` of stacked rows, for keys of any size.
 
     A key's rows of each measure are dealt into slices, which span a grid with one axis per measure.
     A row goes to every cell in line with its slice, so each combination of rows meets in exactly one
     cell, and no cell gives much more than a task's worth of rows.
     """
-    rows = with_row_ids(series, "_row")
+    rows = with_row_ids(stacked, "_row")
     grids = rows.groupBy(*keys).agg(_slice_counts(measures, max_group_rows(rows.sparkSession)).alias("_slices"))
     placed = lookup_join(rows, grids, keys)
     axes = {measure: f"_slice{at}" for at, measure in enumerate(measures)}
     for measure, axis in axes.items():
         slices = F.col("_slices")[measure]
         own = F.array(F.pmod(F.xxhash64("_row"), slices))
-        wanted = F.when(F.col("measure") == measure, own).when(slices > 0, F.sequence(F.lit(0), slices - 1))
+        wanted = F.when(F.isnotnull(measure), own).when(slices > 0, F.sequence(F.lit(0), slices - 1))
         placed = placed.withColumn(axis, F.explode_outer(wanted))
-    cells = _gather(placed.repartition(*keys, *axes.values()), [*keys, *axes.values()], measures)
+    cell = [*keys, *axes.values()]
+    cells = _gather(spread(placed, *cell), cell, measures)
     for measure, axis in axes.items():
         # A null axis is a measure that the key lacks. A slice that was merely dealt no row must not pass for one.
-        cells = cells.where(F.col(axis).isNull() | (F.size(measure) > 0))
+        cells = cells.where(F.isnull(axis) | (F.size(measure) > 0))
     return _combine(cells.drop(*axes.values()), measures)
 
 
 def _slice_counts(measures: Sequence[str], cell_rows: int) -> Column:
-    counts = [F.greatest(rows_of(measure), F.lit(1)).cast("double") for measure in measures]
+    counts = [F.greatest(F.count(measure), F.lit(1)).cast("double") for measure in measures]
     # Cubic cells always fit. If all measures but the largest are short, its slices can be longer.
     cube_edge = F.lit(cell_rows ** (1 / len(measures)))
     slice_rows = F.greatest(cube_edge, cell_rows * F.array_max(F.array(*counts)) / product(counts))
-    return F.struct(*(F.ceil(rows_of(measure) / slice_rows).alias(measure) for measure in measures))
+    return F.struct(*(F.ceil(F.count(measure) / slice_rows).alias(measure) for measure in measures))
 
 
-def _gather(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    # The struct keeps null values, which `collect_list` would drop.
-    lists = (F.collect_list(F.when(F.col("measure") == name, F.struct("value"))).alias(name) for name in measures)
-    return series.groupBy(*keys).agg(*lists)
+def _gather(stacked: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    return stacked.groupBy(*keys).agg(*(F.collect_list(measure).alias(measure) for measure in measures))
 
 
 def _combine(gathered: DataFrame, measures: Sequence[str]) -> DataFrame:
     for measure in measures:
-        gathered = gathered.withColumn(measure, F.explode_outer(F.col(measure)["value"]))
-    return gathered
+        gathered = gathered.withColumn(measure, F.explode_outer(measure))
+    return gathered.withColumns({measure: nan_to_null(measure) for measure in measures})

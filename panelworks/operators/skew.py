@@ -19,17 +19,30 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks by key, before work that their size in bytes would lead Spark to underrate."""
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *keys)
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key: inner, left, left_semi or left_anti.
 
     The lookup is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`, so that `rows` is
-    not shuffled at all. Beyond that size it is a shuffle join in which the hot keys are salted.
+    not shuffled at all. Beyond that size it is a shuffle join in which the hot keys are salted. These
+    are found by counting `rows` or, if that is costly, a frame `sized_by` that has the same hot keys.
     """
     if not _fits_broadcast(lookup):
         # Spark guesses the size of a join or an aggregate from its inputs. Once written, the size is known.
         lookup = materialize(lookup)
         if not _fits_broadcast(lookup):
-            return _salted_join(rows, lookup, list(keys), how)
+            hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+            return _salted_join(rows, lookup, hot_keys, list(keys), how)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -38,17 +51,20 @@ def _fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    spark = rows.sparkSession
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_keys = materialize(
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that are too much for one task, each with the number of `_salts` to spread it over."""
+    limit, tasks = max_group_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
+    return materialize(
         rows.groupBy(*keys)
         .count()
-        .where(F.col("count") > max_group_rows(spark))
+        .where(F.col("count") > limit)
         .orderBy(F.desc("count"))
         .limit(_MAX_SALTED_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / max_group_rows(spark)), F.lit(tasks)).alias("_salts"))
+        .select(*keys, F.least(F.ceil(F.col("count") / limit), F.lit(tasks)).alias("_salts"))
     )
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:

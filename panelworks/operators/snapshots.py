@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelworks.operators.cleaning import valid_records
 from panelworks.operators.skew import lookup_join
 from panelworks.presets import MALARIA
 
@@ -20,6 +21,7 @@ def by_run() -> WindowSpec:
 def newest_snapshot_ids(records: DataFrame) -> DataFrame:
     """Each feed's greatest `snapshot_id`."""
     # The maximum of a text is found by sorting, so the records are first hashed down to their snapshots.
+    # Unless its count is used, Spark drops that step as redundant.
     snapshots = records.groupBy("dataset_name", "snapshot_id").count().where(F.col("count") > 0)
     return snapshots.groupBy("dataset_name").agg(F.max("snapshot_id").alias("snapshot_id"))
 
@@ -29,6 +31,12 @@ def newest_records(records: DataFrame) -> DataFrame:
     return lookup_join(records, newest_snapshot_ids(records), ["dataset_name", "snapshot_id"], "left_semi")
 
 
+def current_records(records: DataFrame, feeds: DataFrame) -> DataFrame:
+    """The valid records of each panel feed's newest snapshot, with the feed's `measure`."""
+    newest = newest_snapshot_ids(records).join(panel_feeds(feeds), "dataset_name")
+    return valid_records(lookup_join(records, newest, ["dataset_name", "snapshot_id"]))
+
+
 def snapshot_calendar(records: DataFrame) -> DataFrame:
     """Each feed's snapshots, numbered as `run_no`, with their `previous_snapshot_id` and `next_snapshot_id`."""
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import last_positions, record_of
 from panelworks.functions.snapshots import snapshot_file_name, utc_clock
-from panelworks.operators.skew import lookup_join
+from panelworks.operators.skew import lookup_join, spread
 from panelworks.plans.ingest import FETCH_OUTCOME_SCHEMA, fetch_outcomes
 from panelworks.plans.reporting import log_outcomes
 from panelworks.sources.files import read_exported_envelopes
@@ -43,9 +43,8 @@ def export_documents(inputs: Inputs, lake: Lake) -> DataFrame:
     )
 
     folder = lake.path(f"staging/{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
-    tasks = int(inputs.spark.conf.get("spark.sql.shuffle.partitions"))
     text = _document_lines(documents, lines).withColumn("document", F.url_encode("file_name"))
-    ordered = text.repartition(tasks, "document").sortWithinPartitions("document", "part", "line_no")
+    ordered = spread(text, "document").sortWithinPartitions("document", "part", "line_no")
     ordered.select("document", "text").write.partitionBy("document").text(folder)
     logger.info("Documents staged in %s", folder)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.operators.features import build_features, feature_types
-from panelworks.operators.panel import joined_rows
+from panelworks.operators.panel import joined_rows, stack_measures
 from panelworks.presets import MALARIA
 from panelworks.sources.tables import SERIES_TABLES, Inputs
 from panelworks.storage.lake import Lake, TableSpec
@@ -53,5 +53,6 @@ def gold_features(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 def panel_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report the shape that the feature table of the archives has, from key counts and without building it."""
-    keys = Inputs(spark, input_dir).series().groupBy("country", "year").agg(joined_rows(MALARIA.measures).alias("rows"))
+    stacked = stack_measures(Inputs(spark, input_dir).series(), MALARIA.measures)
+    keys = stacked.groupBy("country", "year").agg(joined_rows(MALARIA.measures).alias("rows"))
     return _shape(keys, F.col("rows"))

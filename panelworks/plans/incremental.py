@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.operators.cleaning import valid_records
 from panelworks.operators.features import build_features, value_range, with_normalized
 from panelworks.operators.skew import lookup_join
-from panelworks.operators.snapshots import newest_snapshot_ids, panel_feeds
+from panelworks.operators.snapshots import current_records
 from panelworks.plans.gold import FEATURES, publish_features
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, Table, TableSpec
@@ -21,12 +20,6 @@ MERGED_SERIES = TableSpec("silver/series", f"{_SERIES_SCHEMA}, previous_value do
 FEATURE_INPUTS = TableSpec("gold/feature_inputs", _SERIES_SCHEMA)
 
 
-def current_records(records: DataFrame, feeds: DataFrame) -> DataFrame:
-    """The valid records of each panel feed's newest snapshot, with the feed's `measure`."""
-    newest = newest_snapshot_ids(records).join(panel_feeds(feeds), "dataset_name")
-    return valid_records(lookup_join(records, newest, ["dataset_name", "snapshot_id"]))
-
-
 def merge_series(table: Table, records: DataFrame) -> DataFrame:
     """Merge typed records into the stored series and return it. Of several for one point, the latest wins."""
     latest = F.max_by("value", F.struct("snapshot_id", "dataset_name", "record_no"))

@@ -75,7 +75,8 @@ def document_cells(documents: DataFrame) -> DataFrame:
     header = F.col("header")
     keys = {cell: F.try_element_at(header, column_position(header, name)) for cell, name in needed_columns().items()}
     keyed = documents.withColumns({**keys, "data": F.when(F.col("status") == "ready", F.col("data"))})
-    return explode_records(keyed, keep_empty=True).withColumns({cell: F.try_element_at("record", cell) for cell in keys})
+    records = explode_records(keyed, keep_empty=True)
+    return records.withColumns({cell: F.try_element_at("record", cell) for cell in keys})
 
 
 def clean_documents(inputs: Inputs, lake: Lake, strict: bool = False) -> DataFrame:

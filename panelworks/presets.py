@@ -2,6 +2,9 @@
 
 from dataclasses import dataclass
 
+# The folder of the raw store that holds the JSON snapshots.
+RAW_STORE_PREFIX = "bronze/malaria/"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -11,6 +14,10 @@ class Feed:
     measure_column: str
     measure: str
 
+    @property
+    def bronze_prefix(self) -> str:
+        return f"{RAW_STORE_PREFIX}{self.dataset_name}_"
+
 
 @dataclass(frozen=True)
 class PanelSpec:
@@ -46,9 +53,6 @@ MALARIA = PanelSpec(
     target=DEATH_RATE,
 )
 
-# The folder of the raw store that holds the JSON snapshots.
-RAW_STORE_PREFIX = "bronze/malaria/"
-
 # The three world-wide feeds, with the value column names that their publisher uses.
 WORLD_FEEDS = (
     Feed("malaria_deaths_who", "death_count__age_group_allages__sex_both_sexes__cause_malaria", DEATHS),

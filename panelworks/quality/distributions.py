@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
-from panelworks.operators.features import feature_types, numeric_features
+from panelworks.operators.features import feature_types, panel_features
 from panelworks.operators.figures import usable_values
 from panelworks.operators.ordered import with_running_totals
 from panelworks.operators.skew import lookup_join
@@ -36,7 +36,7 @@ def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
 def gold_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Profile every numeric column of the feature table: missing and infinite counts, range, mean and spread."""
     doubles = [name for name, kind in feature_types().items() if kind == "double"]
-    return profile_columns(numeric_features(Inputs(spark, input_dir).series()), doubles)
+    return profile_columns(panel_features(Inputs(spark, input_dir).series()), doubles)
 
 
 def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite, nan_to_null
 from panelworks.operators.columns import evaluate_once
-from panelworks.operators.figures import by_year, histories, wide_figures, years_back
-from panelworks.operators.panel import joined_rows, rows_of
+from panelworks.operators.figures import SERIES_KEY, by_year, histories, wide_figures, year_before
+from panelworks.operators.panel import joined_rows, stack_measures
 from panelworks.presets import DEATH_RATE, DEATHS, INCIDENCE, MALARIA
 from panelworks.sources.tables import Inputs
 
@@ -25,15 +25,14 @@ def join_fanout_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the repeated keys that multiply rows in the feature join, and tell plain copies from conflicts."""
 
     def conflicts(measure: str) -> Column:
-        value = F.when(F.col("measure") == measure, nan_to_null("value"))
+        value = nan_to_null(measure)
         return (F.min(value) < F.max(value)).eqNullSafe(True)
 
     return (
-        Inputs(spark, input_dir)
-        .series()
+        stack_measures(Inputs(spark, input_dir).series(), MALARIA.measures)
         .groupBy("country", "year")
         .agg(
-            *(rows_of(measure).alias(name) for measure, name in _ROW_COUNT_NAMES.items()),
+            *(F.count(measure).alias(name) for measure, name in _ROW_COUNT_NAMES.items()),
             joined_rows(MALARIA.measures).alias("joined_rows"),
             F.greatest(*map(conflicts, MALARIA.measures)).alias("conflicting"),
         )
@@ -50,7 +49,7 @@ def series_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
         .dropna(subset="value")
         .select("measure", "country", "year")
         .distinct()
-        .withColumn("next_year", F.lead(year).over(by_year()))
+        .withColumn("next_year", F.lead(year).over(by_year(SERIES_KEY)))
         .where(next_year - 1 > year)
         .select(
             "measure",
@@ -93,7 +92,7 @@ def implied_population_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
         wide_figures(Inputs(spark, input_dir).series(*measures), measures)
         .where((F.col(DEATHS) > 0) & (F.col(DEATH_RATE) > 0))
         .select("country", "year", (F.try_divide(DEATHS, DEATH_RATE) * _RATE_BASE).alias("population"))
-        .withColumn("previous_population", years_back("population", 1, by_year("country")))
+        .withColumn("previous_population", year_before("population"))
         .withColumn("ratio", nan_to_null(F.try_divide("population", "previous_population")))
         .where(~F.col("ratio").between(1 / _MAX_POPULATION_STEP, _MAX_POPULATION_STEP))
     )

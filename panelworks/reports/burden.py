@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelworks.operators.figures import by_year, wide_figures, years_back
+from panelworks.operators.figures import wide_figures, year_before
 from panelworks.operators.lookups import reporting_places
 from panelworks.operators.ordered import with_running_totals
 from panelworks.operators.skew import lookup_join
@@ -19,7 +19,7 @@ def _of_places(figures: DataFrame, inputs: Inputs) -> DataFrame:
 def region_year_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give yearly totals, mean rates and the number of improving places per level, by region and over all regions."""
     inputs = Inputs(spark, input_dir)
-    improving = F.col(DEATH_RATE) < years_back(DEATH_RATE, 1, by_year("country"))
+    improving = F.col(DEATH_RATE) < year_before(DEATH_RATE)
     figures = wide_figures(inputs.series(), MALARIA.measures).withColumn("improving", improving)
     regional = ["admin_level", "who_region", "year"]
     return (
@@ -46,7 +46,7 @@ def top_burden_places(spark: SparkSession, input_dir: str, top: int = 10) -> Dat
     inputs = Inputs(spark, input_dir)
     group = ["admin_level", "who_region", "year"]
     deaths = inputs.figures(DEATHS).where(F.col("value") > 0).withColumnRenamed("value", "deaths")
-    with_previous = deaths.withColumn("previous_deaths", years_back("deaths", 1, by_year("country")))
+    with_previous = deaths.withColumn("previous_deaths", year_before("deaths"))
     figures = materialize(_of_places(with_previous, inputs).select(*group, "country", "deaths", "previous_deaths"))
 
     rank = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("deaths"), "country"))

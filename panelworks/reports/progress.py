@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import total
-from panelworks.operators.figures import by_year, years_back
-from panelworks.operators.lookups import with_region, without_aggregates
+from panelworks.operators.figures import by_year, year_before
+from panelworks.operators.lookups import with_region_unskewed, without_aggregates
 from panelworks.operators.skew import lookup_join
 from panelworks.presets import DEATH_RATE, INCIDENCE
 from panelworks.sources.tables import Inputs
@@ -16,11 +16,11 @@ _BAND_STARTS = (1, 10, 100)
 
 def improvement_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find each country's unbroken stretches of falling death rates, and whether the last is still going on."""
-    series = by_year("country")
+    series = by_year()
     return (
         Inputs(spark, input_dir)
         .figures(DEATH_RATE)
-        .withColumns({"previous": years_back("value", 1, series), "is_last": F.lead("year").over(series).isNull()})
+        .withColumns({"previous": year_before("value"), "is_last": F.lead("year").over(series).isNull()})
         .where(F.col("value") < F.col("previous"))
         # Consecutive years keep the same distance from their row numbers.
         .withColumn("streak", F.col("year") - F.row_number().over(series))
@@ -58,7 +58,8 @@ def baseline_progress(spark: SparkSession, input_dir: str, baseline_year: int =
         .withColumn("change_pct", (ratio - 1) * 100)
         .withColumn("annual_change_pct", (F.pow(ratio, 1 / (F.col("latest_year") - baseline_year)) - 1) * 100)
     )
-    return lookup_join(progress, world, ["measure", "latest_year"], "left").select(*progress.columns, "world_change_pct")
+    compared = lookup_join(progress, world, ["measure", "latest_year"], "left")
+    return compared.select(*progress.columns, "world_change_pct")
 
 
 def _band(incidence: Column) -> Column:
@@ -71,13 +72,37 @@ def incidence_band_transitions(spark: SparkSession, input_dir: str) -> DataFrame
     moves = (
         without_aggregates(inputs.figures(INCIDENCE), inputs.table("aggregate_names"))
         .withColumn("to_band", _band(F.col("value")))
-        .withColumn("from_band", years_back("to_band", 1, by_year("country")))
+        .withColumn("from_band", year_before("to_band"))
         .dropna(subset="from_band")
     )
     leaving_band = F.sum("transitions").over(Window.partitionBy("who_region", "from_band"))
     return (
-        with_region(moves, inputs.table("places"))
+        with_region_unskewed(moves, inputs.table("places"))
         .groupBy("who_region", "from_band", "to_band")
         .agg(F.count("*").alias("transitions"))
         .withColumn("share", F.col("transitions") / leaving_band)
     )
+
+
+def elimination_status(spark: SparkSession, input_dir: str, years: int = 3) -> DataFrame:
+    """Tell for each place that ever had a year without cases whether it has stayed free of them.
+
+    `zero_years` counts such years in a row, back from its latest figure; an unreported year ends the count.
+    With `years` of them the disease is 'eliminated', with fewer 'interrupted', and with none it has 'returned'.
+    """
+    inputs = Inputs(spark, input_dir)
+    is_zero, zero_years = F.col("value") == 0, F.col("zero_years")
+    last_start = F.max(F.when(F.col("starts_zeros"), F.col("year")))
+    status = F.when(zero_years == 0, "returned").when(zero_years < years, "interrupted").otherwise("eliminated")
+    return (
+        without_aggregates(inputs.figures(INCIDENCE), inputs.table("aggregate_names"))
+        .withColumn("starts_zeros", is_zero & ~year_before("value").eqNullSafe(0.0))
+        .groupBy("country")
+        .agg(
+            F.min(F.when(is_zero, F.col("year"))).alias("first_zero_year"),
+            F.max("year").alias("latest_year"),
+            F.when(F.max_by(is_zero, "year"), F.max("year") - last_start + 1).otherwise(0).alias("zero_years"),
+        )
+        .dropna(subset="first_zero_year")
+        .withColumn("status", status)
+    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
-from panelworks.operators.figures import by_year, wide_figures, years_back
-from panelworks.operators.lookups import with_region
+from panelworks.operators.figures import wide_figures, with_calendar_lags
+from panelworks.operators.lookups import with_region, with_region_unskewed
+from panelworks.operators.ordered import lag_names
 from panelworks.presets import DEATH_RATE, MALARIA
 from panelworks.sources.tables import Inputs
 
@@ -32,18 +33,14 @@ def lag_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     Correlations are taken on the ln(1 + figure) scale, so that a few large places do not decide them.
     """
     inputs = Inputs(spark, input_dir)
+    logs = wide_figures(inputs.series(), MALARIA.measures).withColumns({m: F.log1p(m) for m in MALARIA.measures})
     earlier_figures = (
-        F.struct(
-            F.lit(measure).alias("measure"),
-            F.lit(years).alias("lag_years"),
-            years_back(measure, years, by_year("country")).alias("earlier"),
-        )
+        F.struct(F.lit(measure).alias("measure"), F.lit(years).alias("lag_years"), F.col(name).alias("earlier"))
         for measure in MALARIA.measures
-        for years in range(1, MALARIA.depth + 1)
+        for years, name in enumerate(lag_names(measure, MALARIA.depth), start=1)
     )
     cases = (
-        wide_figures(inputs.series(), MALARIA.measures)
-        .withColumns({measure: F.log1p(measure) for measure in MALARIA.measures})
+        with_calendar_lags(logs, MALARIA.measures, MALARIA.depth)
         .select("country", F.col(DEATH_RATE).alias("rate"), F.array(*earlier_figures).alias("lags"))
         .dropna(subset="rate")
     )
@@ -51,7 +48,7 @@ def lag_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
     # Spark's `corr` raises an error on a constant column.
     correlation = F.try_divide(F.covar_pop("rate", "earlier"), F.stddev_pop("rate") * F.stddev_pop("earlier"))
     return (
-        with_region(cases, inputs.table("places"))
+        with_region_unskewed(cases, inputs.table("places"))
         .select("who_region", "rate", F.inline("lags"))
         .dropna(subset="earlier")
         .groupBy("who_region", "measure", "lag_years")

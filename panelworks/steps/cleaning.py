@@ -1,6 +1,7 @@
 """The steps from raw cells to typed rows, for every stored record."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import parse_number, parse_whole_number
 from panelworks.functions.text import entity_name
@@ -14,13 +15,13 @@ _RECORD = ("dataset_name", "snapshot_id", "record_no")
 def coerce_period(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each raw year beside its whole number, which is null for junk and fractions."""
     records = Inputs(spark, input_dir).table("bronze_records")
-    return records.select(*_RECORD, "raw_year", parse_whole_number("raw_year").alias("year"))
+    return records.select(*_RECORD, "raw_year", parse_whole_number(F.col("raw_year")).alias("year"))
 
 
 def coerce_measure(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each raw value beside its number, which is null for junk."""
     records = Inputs(spark, input_dir).table("bronze_records")
-    return records.select(*_RECORD, "raw_value", parse_number("raw_value").alias("value"))
+    return records.select(*_RECORD, "raw_value", parse_number(F.col("raw_value")).alias("value"))
 
 
 def trim_entity(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelworks.functions.numbers import nan_to_null
-from panelworks.operators.features import numeric_features, with_normalized
+from panelworks.operators.features import panel_features, with_normalized
 from panelworks.operators.lookups import with_region
 from panelworks.operators.ordered import lag_names
 from panelworks.operators.panel import outer_join
@@ -18,8 +17,7 @@ PANEL = TableSpec("gold/panel", ", ".join(["country string, year bigint", *(f"{m
 
 def panel_outer_join(spark: SparkSession, input_dir: str) -> DataFrame:
     """Join the three archives on country and year, keeping every key. Repeated keys multiply, and NaN is null."""
-    series = Inputs(spark, input_dir).series().withColumn("value", nan_to_null("value"))
-    return outer_join(series, _KEY, MALARIA.measures)
+    return outer_join(Inputs(spark, input_dir).series(), _KEY, MALARIA.measures)
 
 
 def sort_panel(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def minmax_normalize(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _features(spark: SparkSession, input_dir: str, names: list[str]) -> DataFrame:
-    return numeric_features(Inputs(spark, input_dir).series()).select(*_KEY, *MALARIA.measures, *names)
+    return panel_features(Inputs(spark, input_dir).series()).select(*_KEY, *MALARIA.measures, *names)
 
 
 def lag_features(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ SNAPSHOT_POINTERS = TableSpec(
 )
 
 LANDING_MATCHES = TableSpec(
-    "live/landing_matches", "fetch_id bigint, object_key string, on_time boolean, landed_at timestamp", key=("fetch_id",)
+    "live/landing_matches",
+    "fetch_id bigint, object_key string, on_time boolean, landed_at timestamp",
+    key=("fetch_id",),
 )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from panelworks.operators.skew import lookup_join
 from panelworks.storage.lake import Lake, Table
-from panelworks.storage.scratch import materialize
+from panelworks.storage.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -27,11 +27,16 @@ def run_stream(
     stream: DataFrame, mode: str, apply_batch: Callable[[DataFrame, int], None], lake: Lake, name: str, pace: Pace
 ) -> None:
     """Hand each batch to `apply_batch`, going on from where the lake's stream of this name last stopped."""
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", lake.path(f"checkpoints/{name}"))
-        .foreachBatch(apply_batch)
+        .foreachBatch(apply_and_tidy)
         .trigger(**trigger)
         .start()
     )

@@ -94,7 +94,11 @@ _BODIES = {
         1,
         json.dumps(
             {
-                "data": [{"rate x": "2", "year": "2000", "entity": 'Côte "d"\n'}, {"entity": "World", "more": None}, {}],
+                "data": [
+                    {"rate x": "2", "year": "2000", "entity": 'Côte "d"\n'},
+                    {"entity": "World", "more": None},
+                    {},
+                ],
                 "columns": ["entity", "year", "rate x", "year"],
                 "dataset_name": "a_b",
                 "record_count": "3",
@@ -102,7 +106,7 @@ _BODIES = {
         ),
     ),
     f"côte d+1_{stamp(1)}.json": (1, document(_COLUMNS, ("World", "2001", "INF"), ("World", "2001.5", "1"))),
-    f"second_{stamp(1)}.json": (1, document(_COLUMNS, ("Kenya", "2000", "3"), ("Kenya", "2000", "3"), record_count=2.0)),
+    f"second_{stamp(1)}.json": (1, document(_COLUMNS, *[("Kenya", "2000", "3")] * 2, record_count=2.0)),
     f"side_{stamp(1)}.json": (1, document(_COLUMNS, ("World", "1950", "12"), record_count=-1)),
     f"twin_{stamp(1)}.json": (1, _GOOD),
     f"page_{stamp(1)}.json": (1, _GOOD),

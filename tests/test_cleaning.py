@@ -88,13 +88,14 @@ def test_each_measure_is_a_sorted_parquet_table(spark, lake, configure):
 
 
 def test_rejected_history_keeps_its_raw_text_apart_from_the_clean_runs(spark, inputs, lake):
-    records = [*snapshot("a", 1, ("Kenya", "2000", "1"), (" Mali", "n/a", "<5")), *snapshot("a", 2, ("Mali", "2001", "2"))]
+    records = snapshot("a", 1, ("Kenya", "2000", "1"), (" Mali", "n/a", "<5")) + snapshot("a", 2, ("Mali", "2001", "2"))
     history_reclean(spark, inputs(bronze_records=records), lake.root)
     folder = lake.table(RECLEANED_HISTORY).last_version().path
     one_run = spark.read.parquet(f"{folder}/status=clean/snapshot_id={stamp(1)}")
     assert_same_rows(one_run.select("country", "year", "value"), [("Kenya", 2000, 1.0)])
-    rejected = spark.read.parquet(f"{folder}/status=rejected").select("entity", "raw_year", "raw_value", "reject_reason")
-    assert_same_rows(rejected, [(" Mali", "n/a", "<5", "both")])
+    rejected = spark.read.parquet(f"{folder}/status=rejected")
+    raw_text = rejected.select("entity", "raw_year", "raw_value", "reject_reason")
+    assert_same_rows(raw_text, [(" Mali", "n/a", "<5", "both")])
 
 
 def test_merges_build_on_the_stored_series_and_can_be_repeated(spark, inputs, lake):

@@ -15,7 +15,8 @@ def test_files_become_features(spark, tmp_path, lake):
     downloads, tables = tmp_path / "downloads", str(tmp_path / "tables")
     downloads.mkdir()
     header = ["Entity", "Year", "sh_mlr_incd_p3"]
-    (downloads / f"malaria_incidence_{stamp(3)}.csv").write_text(",".join(header) + "\r\nKenya,2000,1\r\nWorld,2001,2\r\n")
+    body = ",".join(header) + "\r\nKenya,2000,1\r\nWorld,2001,2\r\n"
+    (downloads / f"malaria_incidence_{stamp(3)}.csv").write_text(body)
     (downloads / "notes.csv").write_text("not,a,download\n")
     for day, modified in ((1, 2_000), (2, 1_000)):
         file = downloads / f"malaria_incidence_{stamp(day)}.json"

@@ -7,7 +7,7 @@ import pytest
 
 from panelworks.errors import MissingColumnsError
 from panelworks.history.vintages import gold_vintages
-from panelworks.operators.features import build_features, numeric_features
+from panelworks.operators.features import build_features, panel_features
 from panelworks.plans.daily import daily_refresh
 from panelworks.plans.gold import FEATURE_SUMMARY, FEATURES, gold_features
 from panelworks.plans.incremental import gold_incremental_refresh
@@ -41,8 +41,9 @@ def test_features_worked_out_by_hand(spark, inputs):
     features = gold_features(spark, folder)
     assert len(features.columns) == 22
     deaths = (f"deaths_{name}" for name in ("lag1", "lag2", "lag3", "rolling3", "yoy_pct"))
+    others = ("is_aggregate_region", "who_region", "year_normalized", "improving")
     assert_same_rows(
-        features.select("country", "year", *deaths, "is_aggregate_region", "who_region", "year_normalized", "improving"),
+        features.select("country", "year", *deaths, *others),
         [
             ("Iceland", 2000, None, None, None, None, None, False, "OTHER", 0.0, 0),
             ("Iceland", 2001, 0.0, None, None, 0.0, None, False, "OTHER", 0.2, 0),
@@ -62,7 +63,7 @@ def test_another_panel_needs_only_another_spec(spark):
     spec = PanelSpec(("sales", "visits"), ("sales",), ("sales",), "sales", entity="shop", period="week", depth=2)
     rows = [*(("s", week, "sales", sales) for week, sales in enumerate([4.0, 8.0, 2.0])), ("s", 9, "other", 1.0)]
     series = spark.createDataFrame(rows, "shop string, week bigint, measure string, value double")
-    last = numeric_features(series, spec).where("week = 2")
+    last = panel_features(series, spec).where("week = 2")
     assert_same_rows(
         last.select("visits", "sales_lag2", "sales_rolling2", "sales_yoy_pct", "week_normalized", "improving"),
         [(None, 4.0, 6.0, -75.0, 1.0, 1)],
@@ -101,9 +102,10 @@ def test_an_archive_without_its_measure_is_named(spark, tmp_path):
 
 def test_a_daily_refresh_falls_back_on_earlier_days_and_can_be_retried(spark, inputs, lake):
     def day(number, status_of_b):
+        run = stamp(number), instant(number)
         return inputs(
             feeds=[feed("a"), feed("b", "death_rate_per_100k")],
-            fetches=[(1, "a", stamp(number), instant(number), 200), (2, "b", stamp(number), instant(number), status_of_b)],
+            fetches=[(1, "a", *run, 200), (2, "b", *run, status_of_b)],
             feed_lines=[row for fetch in (1, 2) for row in response(fetch, "entity,year,v", f"Kenya,2000,{number}")],
         )
 

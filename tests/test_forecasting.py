@@ -98,7 +98,8 @@ def test_collinear_lags_give_no_model(spark, inputs):
 
 
 def test_training_again_keeps_the_earlier_version(spark, awkward_dir, sample, lake):
-    counts = [forecast_batch_scoring(spark, tables, lake.root).first().training_cases for tables in (awkward_dir, sample)]
+    runs = (forecast_batch_scoring(spark, tables, lake.root) for tables in (awkward_dir, sample))
+    counts = [forecasts.first().training_cases for forecasts in runs]
     saved = [load_model(lake, "autoregression", version) for version in (1, 2, None)]
     assert [int(model.parameters["training_cases"]) for model in saved] == [*counts, counts[-1]]
 
@@ -106,7 +107,7 @@ def test_training_again_keeps_the_earlier_version(spark, awkward_dir, sample, la
 def test_the_pooled_forecast_beats_last_year_and_is_saved(spark, sample, lake):
     result = death_rate_forecast(spark, sample, lake.root).toPandas()
     assert_covers_held_out_years(result, sample)
-    error, naive = (np.abs(np.log1p(result[c]) - np.log1p(result.actual)).mean() for c in ("predicted", "previous_rate"))
+    error, naive = np.log1p(result[["predicted", "previous_rate"]]).sub(np.log1p(result.actual), axis=0).abs().mean()
     assert error < 0.9 * naive
     saved = load_model(lake, "death_rate")
     assert saved.metrics["held_out_log_mae"] == pytest.approx(error)
@@ -142,7 +143,8 @@ class TestHeldOutModels:
             return [(name, year, value * 7 if value and year >= 2018 else value) for name, year, value in rows]
 
         distorted = inputs(**{name: distort(TABLES[name]) for name in SERIES_TABLES.values()})
-        results = [job(spark, tables).where("year = 2018").select("country", column) for tables in (awkward_dir, distorted)]
+        runs = (job(spark, tables) for tables in (awkward_dir, distorted))
+        results = [run.where("year = 2018").select("country", column) for run in runs]
         assert all(0 <= value < math.inf for _, value in results[0].collect())
         assert_same_rows(*results)
 
@@ -167,7 +169,10 @@ def test_shapley_values_equal_the_mean_over_all_feature_orders():
     rows = np.random.default_rng(0).integers(0, 3, size=(40, 4)).astype(float)
 
     def expectation(known):
-        return sum(v * math.prod(t.is_taken(rows) if t.feature in known else t.share for t in path) for v, path in leaves)
+        return sum(
+            value * math.prod(turn.is_taken(rows) if turn.feature in known else turn.share for turn in path)
+            for value, path in leaves
+        )
 
     expected = np.zeros(rows.shape)
     for order in permutations(range(4)):

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelworks.storage.lake import MAX_PATCHES, Lake, TableSpec
-from panelworks.storage.scratch import materialize, scratch_folder
+from panelworks.storage.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import assert_same_rows
 
 SCHEMA = "key string, value int"
@@ -72,6 +72,17 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_releases_only_its_own_folders(spark):
+    def new_folder():
+        return Path(scratch_folder(spark).removeprefix("file:"))
+
+    before = new_folder()
+    with scratch_scope():
+        inside = new_folder()
+        assert inside.is_dir()
+    assert (before.is_dir(), inside.is_dir(), new_folder().is_dir()) == (True, False, True)
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

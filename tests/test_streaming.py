@@ -58,7 +58,8 @@ def test_bad_files_are_set_aside_whole(spark, inputs, lake):
     # The cut-off body is made up for the test.
     good = document(["v"], ("1",))
     files = {f"a_{stamp(1)}.json": good, f"a_{stamp(2)}.json": good[:20], "stray.json": good}
-    stream_bronze_landing(spark, inputs(envelopes=[(name, instant(1), body) for name, body in files.items()]), lake.root)
+    folder = inputs(envelopes=[(name, instant(1), body) for name, body in files.items()])
+    stream_bronze_landing(spark, folder, lake.root)
     assert_same_rows(
         lake.table(FILE_QUARANTINE).read().drop("last_modified"),
         [(f"a_{stamp(2)}.json", "unreadable", good[:20]), ("stray.json", "bad_name", good)],
