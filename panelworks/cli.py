@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
 
     if options["output_dir"] is None:
-        result.show(truncate=False)
+        result.show(truncate=60)
     elif "output_dir" not in parameters:
         report = TableSpec(f"reports/{options['job']}", result.schema.toDDL())
         Lake(spark, options["output_dir"]).table(report).replace(result)

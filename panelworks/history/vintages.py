@@ -38,7 +38,7 @@ def gold_vintages(
 ) -> DataFrame:
     """Rebuild the feature table as it stood after every run, so that backtests see only what was known then.
 
-    With `as_of`, only that run's vintage is built and replaced. Other stored vintages always stay.
+    With `as_of`, only that run's vintage is built and replaced, and the other stored ones stay.
     """
     inputs = Inputs(spark, input_dir)
     records = inputs.table("bronze_records")
@@ -47,6 +47,9 @@ def gold_vintages(
         vintages = vintages.where(F.col("as_of") == as_of)
     series = materialize(vintage_series(records, inputs.table("feeds"), vintages))
     features = build_features(series, inputs.table("places"), inputs.table("aggregate_names"), scope=["as_of"])
+    ordered = features.orderBy("as_of", "country", "year")
     table = Lake.at(spark, output_dir).table(VINTAGES)
-    table.patch(remove=vintages, add=features.orderBy("as_of", "country", "year"))
+    if as_of is None:
+        return table.replace(ordered)
+    table.patch(remove=vintages, add=ordered)
     return table.read()

@@ -13,9 +13,6 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
-        # The tests run thousands of small, similar plans.
-        "spark.sql.codegen.cache.maxEntries": "5000",
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

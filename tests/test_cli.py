@@ -1,6 +1,7 @@
 """The command line, from a folder of downloads to the feature table."""
 
 import os
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +9,9 @@ from panelworks.catalog import JOBS
 from panelworks.cli import build_parser, main
 from panelworks.plans.gold import FEATURES
 from panelworks.sources.files import read_csv_lines
-from tests.support import assert_same_rows, document, stamp
+from panelworks.sql_definitions import load_sql
+from panelworks.storage.snapshots import SnapshotStore
+from tests.support import assert_same_rows, document, sql_rows, stamp
 
 
 def test_files_become_features(spark, tmp_path, lake):
@@ -32,6 +35,15 @@ def test_files_become_features(spark, tmp_path, lake):
     assert_same_rows(features_after("transform_run"), [("Yemen", 1.0, "EMRO", False)])
 
 
+def test_exported_documents_can_be_backfilled(spark, awkward_dir, tmp_path, lake):
+    assert main(["envelope_export", "--input", awkward_dir, "--output", lake.root]) == 0
+    (staged,), tables = Path(lake.path("staging")).iterdir(), str(tmp_path / "tables")
+    assert main(["import_files", "--exported", "--input", str(staged), "--output", tables]) == 0
+    assert main(["bronze_backfill", "--input", tables, "--output", lake.root]) == 0
+    columns, expected = sql_rows(load_sql("snapshot_manifest"), awkward_dir)
+    assert_same_rows(SnapshotStore(lake).manifest().select(*columns), expected)
+
+
 def test_lines_are_numbered_through_a_file_that_is_read_in_blocks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1})
     sizes = {"long": 400, "short 1+1": 3}
