@@ -16,6 +16,9 @@ _MIN_TREND_FIGURES = 3
 _LEVEL_WEIGHT = 0.5
 _TREND_WEIGHT = 0.2
 
+# Appending to a list copies it, so a long series is smoothed in stretches of this many years.
+_STRETCH = 512
+
 
 def baseline_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Score last year's death rate and the trailing mean as forecasts, by region and year."""
@@ -81,9 +84,15 @@ def smoothed_trend_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
         )
         return F.concat(states, F.array(state))
 
+    def smooth_stretch(states: Column, start: Column) -> Column:
+        carried = F.array(F.try_element_at(states, F.lit(-1)))
+        stretch = F.aggregate(F.slice("history", start, _STRETCH), carried, smooth)
+        return F.concat(states, F.slice(stretch, 2, _STRETCH))
+
+    starts = F.sequence(F.lit(1), F.size("history"), F.lit(_STRETCH))
     no_states = F.array().cast("array<struct<year: bigint, rate: double, level: double, trend: double>>")
     return (
         histories(Inputs(spark, input_dir).figures(DEATH_RATE))
-        .select("country", F.inline(F.aggregate("history", no_states, smooth)))
+        .select("country", F.inline(F.aggregate(starts, no_states, smooth_stretch)))
         .withColumn("next_year_rate", F.greatest(F.col("level") + F.col("trend"), F.lit(0.0)))
     )

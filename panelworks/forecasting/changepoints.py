@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.forecasting.cases import from_log
+from panelworks.operators.columns import evaluate_once
 from panelworks.operators.figures import histories
 from panelworks.operators.skew import lookup_join, spread
 from panelworks.presets import DEATH_RATE
@@ -91,10 +92,16 @@ def _fit_all(years: pd.Series, values: pd.Series) -> pd.DataFrame:
     return pd.DataFrame([fit_bent_line(own, np.log1p(rates)) for own, rates in zip(years, values, strict=True)])
 
 
-def _with_trend(series: DataFrame, points: Column) -> DataFrame:
-    trend = F.pandas_udf(_fit_all, _TREND_TYPE)(points["year"], points["value"])
-    fitted = series.where(F.size(points) >= _MIN_SEGMENT)
-    return fitted.withColumns({"trend": trend, "last_year": F.array_max(points["year"])})
+def _fit_twice(series: DataFrame, horizon: int) -> DataFrame:
+    """Each series' `trend` and `last_year`: once over all its years and, as a trial, once without the last ones."""
+    held_back = F.when(F.col("is_trial"), horizon).otherwise(0)
+    both = series.withColumn("end", F.array_max("history.year")).withColumn("is_trial", F.explode(F.lit([False, True])))
+    return (
+        evaluate_once(both, known=F.filter("history", lambda point: point["year"] <= F.col("end") - held_back))
+        .where(F.size("known") >= _MIN_SEGMENT)
+        .withColumn("trend", F.pandas_udf(_fit_all, _TREND_TYPE)("known.year", "known.value"))
+        .select("country", "history", "is_trial", "trend", F.array_max("known.year").alias("last_year"))
+    )
 
 
 def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3, coverage: float = 0.8) -> DataFrame:
@@ -105,10 +112,7 @@ def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3,
     `coverage` of all these outcomes is used for the real forecast. Without such trials it is null.
     """
     series = histories(spread(Inputs(spark, input_dir).figures(DEATH_RATE), "country"))
-    trial_end = F.array_max("history.year") - horizon
-    known = F.filter("history", lambda point: ~F.col("is_trial") | (point["year"] <= trial_end))
-    both = series.withColumn("is_trial", F.explode(F.lit([False, True])))
-    fits = materialize(_with_trend(both.withColumn("known", known), F.col("known")).drop("known"))
+    fits = materialize(_fit_twice(series, horizon))
 
     on_trend = F.col("trend.level") + F.element_at("trend.slopes", -1) * F.col("years_ahead")
     centre = on_trend + F.col("trend.offset") * F.pow(_PERSISTENCE, "years_ahead")

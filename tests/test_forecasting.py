@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegressionModel
 
 from panelworks.forecasting.attribution import FEATURES, Turn, forecast_attribution, shapley_values
 from panelworks.forecasting.autoregression import MODEL_CANDIDATES, forecast_batch_scoring, forecast_model_selection
+from panelworks.forecasting.baselines import smoothed_trend_forecast
 from panelworks.forecasting.changepoints import changepoint_forecast, fit_bent_line
 from panelworks.forecasting.pooled import death_rate_forecast, forecast_intervals, improving_classifier
 from panelworks.forecasting.registry import load_model
@@ -60,6 +61,19 @@ def assert_covers_held_out_years(result: pd.DataFrame, folder):
     assert sorted(zip(result.country, result.year, strict=True)) == sorted(expected)
 
 
+def test_smoothing_carries_on_through_a_very_long_series(spark, inputs):
+    rates = [(year, float(year * 37 % 11)) for year in range(1, 1500) if year % 7]
+    (last_year, level), trend = rates[0], 0.0
+    expected = [(last_year, level, trend)]
+    for year, rate in rates[1:]:
+        gap, last_level = year - last_year, level
+        level = (rate + level + gap * trend) / 2
+        trend, last_year = 0.2 * (level - last_level) / gap + 0.8 * trend, year
+        expected.append((year, level, trend))
+    smoothed = smoothed_trend_forecast(spark, inputs(death_rate_series=[("Old", *point) for point in rates]))
+    assert_same_rows(smoothed.select("year", "level", "trend"), expected)
+
+
 def test_model_selection_equals_least_squares(spark, folder, lake):
     cases = lagged_cases(log_rates(folder))
     trials, fits = defaultdict(list), []

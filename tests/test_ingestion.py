@@ -79,6 +79,22 @@ def test_a_snapshot_that_lost_records_stays_hidden_until_a_resume(spark, run_of,
     assert_same_rows(SnapshotStore(lake).manifest().select("dataset_name", "attempt"), [("whole", 1), ("cut", 2)])
 
 
+def test_a_stopped_backlog_keeps_its_finished_runs(spark, awkward_dir, lake, monkeypatch):
+    commit = SnapshotStore.commit
+
+    def commit_once(store, snapshots, batch):
+        if not store.manifest().isEmpty():
+            raise KeyboardInterrupt
+        return commit(store, snapshots, batch)
+
+    with monkeypatch.context() as faulty, pytest.raises(KeyboardInterrupt):
+        faulty.setattr(SnapshotStore, "commit", commit_once)
+        bronze_ingest(spark, awkward_dir, lake.root, run_by_run=True)
+    assert {row.snapshot_id for row in SnapshotStore(lake).records().collect()} == {stamp(1)}
+    resumed = bronze_ingest(spark, awkward_dir, lake.root, resume=True, run_by_run=True)
+    assert_same_rows(resumed, sql_rows(load_sql("bronze_ingest"), awkward_dir)[1])
+
+
 def test_ingestion_fails_if_nothing_could_be_verified(spark, run_of, monkeypatch):
     stage = SnapshotStore.stage
     monkeypatch.setattr(SnapshotStore, "stage", lambda store, rows: stage(store, rows.limit(0)))
