@@ -100,7 +100,7 @@ def forecast_attribution(spark: SparkSession, input_dir: str, output_dir: str |
     cases = forecast_cases(inputs)
     mean_log = cases.training.agg(F.avg("previous_log")).first()[0]
     if mean_log is None or cases.held_out.isEmpty():
-        return table.replace(table.read().limit(0))
+        return table.replace(table.no_rows())
 
     regions = StringIndexerModel.from_labels(list(REGION_MEMBERS), "who_region", "region", handleInvalid="keep")
     training, held_out = (

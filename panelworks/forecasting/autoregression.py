@@ -100,7 +100,7 @@ def forecast_model_selection(spark: SparkSession, input_dir: str, output_dir: st
 
     table = Lake.at(spark, output_dir).table(MODEL_CANDIDATES)
     if not trials:
-        return table.replace(table.read().limit(0)).drop("coefficients")
+        return table.replace(table.no_rows()).drop("coefficients")
     scores = materialize(
         cases.agg(F.array(*map(scored, trials)).alias("trials"))
         .select(F.inline("trials"))
@@ -153,4 +153,4 @@ def forecast_batch_scoring(spark: SparkSession, input_dir: str, output_dir: str
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table = lake.table(FORECASTS)
     is_trained = train_autoregression(inputs, lake)
-    return table.replace(score_autoregression(inputs, lake) if is_trained else table.read().limit(0))
+    return table.replace(score_autoregression(inputs, lake) if is_trained else table.no_rows())

@@ -1,10 +1,11 @@
 """Models trained once over all countries, and judged on the years that they never saw."""
 
+from collections.abc import Mapping
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,40 +18,35 @@ from panelworks.storage.lake import Lake
 _REWEIGHTED_FITS = 4
 # Errors on the log scale up to this size count squared, and larger ones only in proportion.
 _HUBER_LIMIT = 0.05
-# Just enough of a ridge to keep a fit defined when a signal never varies.
-_RIDGE = 1e-6
+# Combinations of signals that vary this much less than the others are taken for rounding noise.
+_COLLINEAR = 1e-10
+
+# A rate of zero never falls, so without a ridge that signal's weight would grow without end.
 _CLASSIFIER_RIDGE = 1e-3
 
 # Relative errors are clipped and rounded to this grid, so that their exact quantiles need bounded memory.
 _ERROR_LIMIT, _ERROR_DIGITS = 10.0, 3
 
 
-def fit_change_model(training: DataFrame) -> LinearRegressionModel | None:
-    """A linear model of the change in log rate, or None without cases.
+def fit_change_model(training: DataFrame) -> dict[str, float]:
+    """Each signal's weight in a linear model of the change in log rate. Signals without evidence get 0.
 
-    It is refitted with less weight on large errors (a Huber loss), or unit slips would decide the fit.
+    One aggregation gives the normal equations. The fit is repeated with less say for large errors (a
+    Huber loss), or unit slips would decide it.
     """
-    if training.isEmpty():
-        return None
-    regression = LinearRegression(
-        labelCol="change", weightCol="weight", fitIntercept=False, solver="normal", regParam=_RIDGE
-    )
-    cases, model = with_features(training, SIGNALS), None
+    columns = [F.col(name) for name in (*SIGNALS, "change")]
+    equations = F.array(*(F.array(*(F.sum(F.col("say") * row * column) for column in columns)) for row in columns[:-1]))
+    say = F.lit(1.0)
     for _ in range(_REWEIGHTED_FITS):
-        error = F.lit(0.0) if model is None else F.abs(F.col("change") - predicted_change(model))
-        model = regression.fit(cases.withColumn("weight", _HUBER_LIMIT / F.greatest(error, F.lit(_HUBER_LIMIT))))
+        sums = np.nan_to_num(np.array(training.withColumn("say", say).agg(equations).first()[0], dtype=float))
+        weights = np.linalg.lstsq(sums[:, :-1], sums[:, -1], rcond=_COLLINEAR)[0]
+        model = dict(zip(SIGNALS, weights.tolist(), strict=True))
+        say = _HUBER_LIMIT / F.greatest(F.abs(F.col("change") - predicted_change(model)), F.lit(_HUBER_LIMIT))
     return model
 
 
-def predicted_change(model: LinearRegressionModel | None) -> Column:
-    """The model's prediction as a plain expression. Without a model, the rate is expected to stay."""
-    if model is None:
-        return F.lit(0.0)
-    return total(F.col(signal) * weight for signal, weight in _named(SIGNALS, model.coefficients).items())
-
-
-def _named(signals: tuple[str, ...], coefficients: Vector) -> dict[str, float]:
-    return dict(zip(signals, coefficients.toArray().tolist(), strict=True))
+def predicted_change(model: Mapping[str, float]) -> Column:
+    return total(F.col(signal) * weight for signal, weight in model.items())
 
 
 def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -59,20 +55,13 @@ def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
     model = fit_change_model(cases.training)
     predicted = from_log(F.col("previous_log") + predicted_change(model))
     forecasts = cases.held_out.select("country", "year", "actual", "previous_rate", predicted.alias("predicted"))
-    if model is not None:
-        errors = forecasts.agg(
-            F.count("*").alias("held_out_cases"),
-            F.avg(F.abs(F.log1p("predicted") - F.log1p("actual"))).alias("held_out_log_mae"),
-            F.avg(F.abs(F.log1p("previous_rate") - F.log1p("actual"))).alias("last_value_log_mae"),
-        )
-        save_model(
-            Lake.at(spark, output_dir),
-            "death_rate",
-            parameters={"first_held_out_year": cases.first_held_out_year, "huber_limit": _HUBER_LIMIT, "ridge": _RIDGE},
-            metrics=errors.first().asDict(),
-            coefficients=_named(SIGNALS, model.coefficients),
-            model=model,
-        )
+    errors = forecasts.agg(
+        F.count("*").alias("held_out_cases"),
+        F.avg(F.abs(F.log1p("predicted") - F.log1p("actual"))).alias("held_out_log_mae"),
+        F.avg(F.abs(F.log1p("previous_rate") - F.log1p("actual"))).alias("last_value_log_mae"),
+    )
+    parameters = {"first_held_out_year": cases.first_held_out_year, "huber_limit": _HUBER_LIMIT}
+    save_model(Lake.at(spark, output_dir), "death_rate", parameters, errors.first().asDict(), coefficients=model)
     return forecasts
 
 
@@ -122,7 +111,7 @@ def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str |
         "improving",
         parameters={"first_held_out_year": cases.first_held_out_year, "ridge": _CLASSIFIER_RIDGE},
         metrics={"held_out_roc_area": area},
-        coefficients={"intercept": model.intercept, **_named(signals, model.coefficients)},
+        coefficients=dict(zip(signals, model.coefficients.toArray().tolist(), strict=True), intercept=model.intercept),
         model=model,
     )
     return scored.select("country", "year", "improving", vector_to_array("probability")[1].alias("probability"))

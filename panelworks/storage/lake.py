@@ -55,7 +55,7 @@ class Table:
         """The rows as of the last finished write. Later writes do not change the returned frame."""
         versions = self.live_versions()
         if not versions:
-            return self.spark.createDataFrame([], self.spec.schema).limit(0)
+            return self.no_rows()
         base, *patches = versions
         if not patches:
             return self._scan(base).select(*self._columns)
@@ -65,6 +65,10 @@ class Table:
         rows = lookup_join(rows, retired, self.spec.key, "left")
         return rows.where(F.col("_version") >= F.coalesce("_retired_by", F.lit(0))).select(*self._columns)
 
+    def no_rows(self) -> DataFrame:
+        """An empty frame with the table's columns, which Spark knows to be empty without running a job."""
+        return self.spark.createDataFrame([], self.spec.schema).limit(0)
+
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make `rows` the whole table, in their order, and return them as stored."""
         self._write(rows.select(*self._columns), "full", label)

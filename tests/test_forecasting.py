@@ -7,16 +7,18 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import functions as F
 
 from panelworks.forecasting.attribution import FEATURES, Turn, forecast_attribution, shapley_values
 from panelworks.forecasting.autoregression import MODEL_CANDIDATES, forecast_batch_scoring, forecast_model_selection
 from panelworks.forecasting.baselines import smoothed_trend_forecast
+from panelworks.forecasting.cases import forecast_cases, from_log
 from panelworks.forecasting.changepoints import changepoint_forecast, fit_bent_line
-from panelworks.forecasting.pooled import death_rate_forecast, forecast_intervals, improving_classifier
+from panelworks.forecasting.pooled import death_rate_forecast, forecast_intervals, improving_classifier, predicted_change
 from panelworks.forecasting.registry import load_model
 from panelworks.forecasting.trajectories import similar_trajectories, trajectory_clusters
-from panelworks.sources.tables import SERIES_TABLES
+from panelworks.sources.tables import SERIES_TABLES, Inputs
 from panelworks.sql_definitions import load_sql
 from tests.awkward_tables import TABLES
 from tests.support import assert_same_rows, sample_folder, sql_rows
@@ -125,7 +127,9 @@ def test_the_pooled_forecast_beats_last_year_and_is_saved(spark, sample, lake):
     assert error < 0.9 * naive
     saved = load_model(lake, "death_rate")
     assert saved.metrics["held_out_log_mae"] == pytest.approx(error)
-    assert sorted(LinearRegressionModel.load(saved.artifact).coefficients) == sorted(saved.coefficients.values())
+    again = from_log(F.col("previous_log") + predicted_change(saved.coefficients))
+    rescored = forecast_cases(Inputs(spark, sample)).held_out.select("country", "year", again)
+    assert_same_rows(rescored, result[["country", "year", "predicted"]].itertuples(index=False))
 
 
 def test_ranges_hold_four_in_five_outcomes(spark, sample):
@@ -144,7 +148,9 @@ def test_the_classifier_ranks_falls_above_rises(spark, sample, lake):
     falls, others = (result.probability[result.improving == label].to_numpy() for label in (1, 0))
     area = (np.sign(falls[:, None] - others).mean() + 1) / 2
     assert area > 0.75
-    assert load_model(lake, "improving").metrics["held_out_roc_area"] == pytest.approx(area, abs=0.01)
+    saved = load_model(lake, "improving")
+    assert saved.metrics["held_out_roc_area"] == pytest.approx(area, abs=0.01)
+    assert LogisticRegressionModel.load(saved.artifact).intercept == saved.coefficients["intercept"]
 
 
 @pytest.mark.parametrize(
