@@ -1,4 +1,4 @@
-"""Models trained once over all countries, and judged on the years that they never saw."""
+"""Models trained once over all countries, and tested on the years that they never saw."""
 
 from collections.abc import Mapping
 

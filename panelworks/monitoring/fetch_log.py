@@ -1,19 +1,24 @@
 """What the download log and the response headers say about each feed's health."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.snapshots import fetch_succeeded
 from panelworks.functions.text import normalize_name
 from panelworks.operators.skew import lookup_join
-from panelworks.operators.snapshots import by_run, numbered_runs
+from panelworks.operators.snapshots import numbered_runs
 from panelworks.sources.responses import response_outlines
 from panelworks.sources.tables import Inputs
 
 _MICROS_PER_HOUR = 3_600_000_000
 
 
+def _by_fetch() -> WindowSpec:
+    """A feed's fetches in order: one per run, however much the feed holds."""
+    return Window.partitionBy("dataset_name").orderBy("snapshot_id", "fetch_id")
+
+
 def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show how far behind each registered feed is, in hours and in runs.
 
@@ -51,7 +56,7 @@ def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def fetch_outages(spark: SparkSession, input_dir: str) -> DataFrame:
     """List each feed's unbroken stretches of failed fetches, with their length and the time of recovery."""
-    in_order = by_run().orderBy("snapshot_id", "fetch_id")
+    in_order = _by_fetch()
     # The failures of one stretch have the same number of successes before them.
     stretch = F.count_if(fetch_succeeded()).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
     return (
@@ -85,7 +90,7 @@ def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
         .where(fetch_succeeded())
         .join(outlines, "fetch_id")
         .withColumn("header", plain_fields(F.col("header_line")))
-        .withColumns({f"previous_{name}": F.lag(name).over(by_run()) for name in ("snapshot_id", "header")})
+        .withColumns({f"previous_{name}": F.lag(name).over(_by_fetch()) for name in ("snapshot_id", "header")})
         .where(F.col("header") != F.col("previous_header"))
         .withColumn("new_names", F.transform("header", normalize_name))
         .withColumn("old_names", F.transform("previous_header", normalize_name))

@@ -4,7 +4,7 @@ import logging
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import last_positions, record_of
@@ -27,7 +27,8 @@ def export_documents(inputs: Inputs, lake: Lake) -> DataFrame:
     """Write one document per usable response to a new folder under `staging`, and return them as read back.
 
     Records are rendered where their lines lie. They are then sorted into their document's file as
-    lines of text, so that writing never holds a document in memory.
+    lines of text, so that writing never holds a document in memory. If a run fetched a feed twice, the
+    later response gets the file.
     """
     lines = inputs.table("feed_lines")
     responses = usable_responses(inputs.table("feeds"), inputs.table("fetches"), lines)
@@ -36,11 +37,14 @@ def export_documents(inputs: Inputs, lake: Lake) -> DataFrame:
         .groupBy("fetch_id")
         .agg(F.count("*").alias("record_count"), F.max("line_no").alias("last_record_no"))
     )
-    documents = materialize(
+    latest_first = Window.partitionBy("file_name").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
+    candidates = materialize(
         responses.join(extents, "fetch_id", "left")
         .fillna({"record_count": 0})
         .withColumns({"file_name": snapshot_file_name(), "positions": last_positions(F.col("header"))})
+        .withColumn("status", F.when(F.row_number().over(latest_first) == 1, "exported").otherwise("superseded"))
     )
+    documents = candidates.where(F.col("status") == "exported")
 
     folder = lake.path(f"staging/{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
     text = _document_lines(documents, lines).withColumn("document", F.url_encode("file_name"))
@@ -48,8 +52,7 @@ def export_documents(inputs: Inputs, lake: Lake) -> DataFrame:
     ordered.select("document", "text").write.partitionBy("document").text(folder)
     logger.info("Documents staged in %s", folder)
 
-    outcomes = fetch_outcomes(inputs, documents.withColumn("status", F.lit("exported")))
-    log_outcomes(logger, "Fetches", lake.table(EXPORT_REPORT).replace(outcomes))
+    log_outcomes(logger, "Fetches", lake.table(EXPORT_REPORT).replace(fetch_outcomes(inputs, candidates)))
     return lookup_join(read_exported_envelopes(inputs.spark, folder), documents, ["file_name"])
 
 

@@ -54,12 +54,12 @@ def newest_files(feeds: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 
 def newest_documents(feeds: DataFrame, envelopes: DataFrame) -> DataFrame:
-    """`newest_files`, parsed and judged. Files are chosen by name and time alone, so no other body is parsed."""
+    """`newest_files`, parsed and checked. Files are chosen by name and time alone, so no other body is parsed."""
     parsed = parse_envelopes(lookup_join(envelopes, newest_files(feeds, envelopes), ["file_name"]))
-    return _judged(parsed.withColumn("record_count", F.array_size("data")))
+    return _with_status(parsed.withColumn("record_count", F.array_size("data")))
 
 
-def _judged(snapshots: DataFrame) -> DataFrame:
+def _with_status(snapshots: DataFrame) -> DataFrame:
     """Add whether snapshots with a `header`, null if unreadable, and a `record_count` can be cleaned."""
     status = (
         F.when(F.isnull("header"), "unreadable")
@@ -95,7 +95,7 @@ def clean_landed(inputs: Inputs, lake: Lake, strict: bool = False) -> DataFrame:
     feeds = inputs.table("feeds").select("dataset_name", "measure_column", "measure")
     newest = newest_records(store.manifest()).withColumnRenamed("columns", "header").join(feeds, "dataset_name")
     positions = {cell: column_position(F.col("header"), name) for cell, name in needed_columns().items()}
-    snapshots = materialize(_judged(newest).withColumns(positions))
+    snapshots = materialize(_with_status(newest).withColumns(positions))
     records = store.records(snapshots.where(F.col("status") == "ready"))
     typed = typed_records(records.withColumns({cell: F.try_element_at("fields", cell) for cell in positions}))
     valid = materialize(typed.where(is_complete()).select("dataset_name", "measure", "country", "year", "value"))

@@ -64,7 +64,10 @@ def add_rows(folder: Path | str, name: str, rows: list[tuple]) -> None:
     table_folder = Path(folder, f"{name}.parquet")
     table_folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(table, table_folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores names with a leading underscore, so a running stream never sees half a file.
+    unfinished = table_folder / "_unfinished"
+    pq.write_table(table, unfinished)
+    unfinished.rename(table_folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_inputs(folder: Path, **tables: list[tuple]) -> str:

@@ -15,7 +15,12 @@ from panelworks.forecasting.autoregression import MODEL_CANDIDATES, forecast_bat
 from panelworks.forecasting.baselines import smoothed_trend_forecast
 from panelworks.forecasting.cases import forecast_cases, from_log
 from panelworks.forecasting.changepoints import changepoint_forecast, fit_bent_line
-from panelworks.forecasting.pooled import death_rate_forecast, forecast_intervals, improving_classifier, predicted_change
+from panelworks.forecasting.pooled import (
+    death_rate_forecast,
+    forecast_intervals,
+    improving_classifier,
+    predicted_change,
+)
 from panelworks.forecasting.registry import load_model
 from panelworks.forecasting.trajectories import similar_trajectories, trajectory_clusters
 from panelworks.sources.tables import SERIES_TABLES, Inputs

@@ -147,3 +147,12 @@ def test_exported_files_parse_back_to_their_responses(spark, awkward_dir, lake,
     files = Path(lake.path("staging")).glob("*/*/part-*")
     assert sorted(file.read_bytes().decode() for file in files) == sorted(row.body for row in rows)
     assert not lake.table(EXPORT_REPORT).read().where("status = 'failed'").isEmpty()
+
+
+def test_a_feed_fetched_twice_in_a_run_is_exported_once(spark, inputs):
+    folder = inputs(
+        feeds=[feed("a")],
+        fetches=[(1, "a", stamp(1), instant(1, 9), 200), (2, "a", stamp(1), instant(1), 200)],
+        feed_lines=[*response(1, "v", "later"), *response(2, "v", "earlier")],
+    )
+    assert [json.loads(row.body)["data"] for row in envelope_export(spark, folder).collect()] == [[{"v": "later"}]]

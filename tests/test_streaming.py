@@ -1,12 +1,15 @@
 """Streams end at the batch answer, whatever the order of arrival and wherever they were stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from panelworks.catalog import JOBS
 from panelworks.sql_definitions import load_sql
+from panelworks.streaming.features import RATE_FEATURES, stream_rate_features
 from panelworks.streaming.landing import FILE_QUARANTINE, stream_bronze_landing
 from panelworks.streaming.records import stream_silver_refresh
 from panelworks.streaming.runner import Pace
@@ -54,6 +57,25 @@ def test_a_late_older_snapshot_never_displaces_a_newer_one_without_valid_records
         assert stream_silver_refresh(spark, folder, lake.root).count() == 0
 
 
+def test_a_stream_with_an_interval_takes_in_late_years_until_it_is_stopped(spark, inputs, lake):
+    folder = inputs(death_rate_series=[("Kenya", 2002, 4.0)])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_rate_features, spark, folder, lake.root, Pace(interval="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            try:
+                query.processAllAvailable()
+                assert_same_rows(lake.table(RATE_FEATURES).read().select("year", "improving"), [(2002, 0)])
+                add_rows(folder, "death_rate_series", [("Kenya", 2001, 8.0)])
+                # A look for new files may just have missed this one, so the first wait can end early.
+                query.processAllAvailable()
+                query.processAllAvailable()
+            finally:
+                query.stop()
+    assert_same_rows(job.result().select("year", "improving"), [(2001, 0), (2002, 1)])
+
+
 def test_bad_files_are_set_aside_whole(spark, inputs, lake):
     # The cut-off body is made up for the test.
     good = document(["v"], ("1",))
