@@ -13,8 +13,8 @@ from panelworks.functions.numbers import fell, finite_mean, percent_change, resc
 from panelworks.operators.columns import require_columns
 from panelworks.operators.lookups import flag_aggregates, with_region, with_region_unskewed
 from panelworks.operators.ordered import lag_names, ranged_lags, window_lags
-from panelworks.operators.panel import grouped_outer_join, joined_rows_bound, sliced_outer_join, stack_measures
-from panelworks.operators.skew import lookup_join, split_heavy, with_row_ids
+from panelworks.operators.panel import grouped_outer_join, sliced_outer_join, split_heavy_entities, stack_measures
+from panelworks.operators.skew import lookup_join, with_row_ids
 from panelworks.presets import MALARIA, PanelSpec
 
 
@@ -99,7 +99,7 @@ def panel_features(
     columns = [*entity, spec.period, "measure", "value"]
     require_columns(series, columns, "The series")
     stacked = stack_measures(series.select(*columns), spec.measures)
-    ordinary, heavy = split_heavy(stacked, entity, joined_rows_bound(spec.measures))
+    ordinary, heavy = split_heavy_entities(stacked, entity, spec.period, spec.measures)
     lagged = _lag_ordinary(ordinary, entity, spec, places)
     if heavy is not None:
         lagged = lagged.unionByName(_lag_heavy(heavy, entity, spec, places))

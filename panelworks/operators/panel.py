@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import nan_to_null, product
-from panelworks.operators.skew import lookup_join, max_group_rows, split_heavy, spread, with_row_ids
+from panelworks.operators.skew import lookup_join, piece_rows, split_heavy, spread, with_row_ids
 
 
 def stack_measures(series: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -35,6 +35,17 @@ def joined_rows_bound(measures: Sequence[str]) -> Column:
     return product(F.count(measure) + 1.0 for measure in measures)
 
 
+def split_heavy_entities(
+    stacked: DataFrame, entity: Sequence[str], period: str, measures: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """`split_heavy` by each entity's joined rows. These are only counted where a cheap bound leaves doubt."""
+    _, doubtful = split_heavy(stacked, entity, joined_rows_bound(measures))
+    if doubtful is None:
+        return stacked, None
+    keys = doubtful.groupBy(*entity, period).agg(joined_rows(measures).alias("_rows"))
+    return split_heavy(stacked, entity, F.sum("_rows"), sized_by=keys)
+
+
 def outer_join(series: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Rows of keys, `measure` and `value` as the keys and one column per measure, null where a measure lacks a key."""
     ordinary, heavy = split_heavy(stack_measures(series, measures), keys, joined_rows_bound(measures))
@@ -52,10 +63,10 @@ def sliced_outer_join(stacked: DataFrame, keys: Sequence[str], measures: Sequenc
 
     A key's rows of each measure are dealt into slices, which span a grid with one axis per measure.
     A row goes to every cell in line with its slice, so each combination of rows meets in exactly one
-    cell, and no cell gives much more than a task's worth of rows.
+    cell, and no cell gives more than a task's worth of rows.
     """
     rows = with_row_ids(stacked, "_row")
-    grids = rows.groupBy(*keys).agg(_slice_counts(measures, max_group_rows(rows.sparkSession)).alias("_slices"))
+    grids = rows.groupBy(*keys).agg(_slice_counts(measures, piece_rows(rows.sparkSession)).alias("_slices"))
     placed = lookup_join(rows, grids, keys)
     axes = {measure: f"_slice{at}" for at, measure in enumerate(measures)}
     for measure, axis in axes.items():

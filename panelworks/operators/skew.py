@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from panelworks.storage.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.panelworks.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 250_000
+_DEFAULT_MAX_GROUP_ROWS = 100_000
+
+# Hashing gives some tasks several pieces of a split group, so a piece is only a fraction of what a task may hold.
+_PIECES_PER_TASK = 8
 
 # Bounds the broadcast list of salted keys. Any further key holds under 0.01% of the rows and joins unsalted.
 _MAX_SALTED_KEYS = 10_000
@@ -19,6 +22,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
 
 
+def piece_rows(spark: SparkSession) -> int:
+    """The size of the pieces into which such a group is cut."""
+    return max(max_group_rows(spark) // _PIECES_PER_TASK, 1)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -53,14 +61,15 @@ def _fits_broadcast(frame: DataFrame) -> bool:
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that are too much for one task, each with the number of `_salts` to spread it over."""
-    limit, tasks = max_group_rows(rows.sparkSession), shuffle_tasks(rows.sparkSession)
+    spark = rows.sparkSession
+    salts = F.least(F.ceil(F.col("count") / piece_rows(spark)), F.lit(shuffle_tasks(spark)))
     return materialize(
         rows.groupBy(*keys)
         .count()
-        .where(F.col("count") > limit)
+        .where(F.col("count") > max_group_rows(spark))
         .orderBy(F.desc("count"))
         .limit(_MAX_SALTED_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("count") / limit), F.lit(tasks)).alias("_salts"))
+        .select(*keys, salts.alias("_salts"))
     )
 
 
@@ -77,12 +86,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys:
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def split_heavy(rows: DataFrame, keys: Sequence[str], size: Column) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy(
+    rows: DataFrame, keys: Sequence[str], size: Column, sized_by: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of ordinary groups from those of groups whose aggregate `size` is too much for a task.
 
-    The second frame is None if there is no such group.
+    `size` is taken over `sized_by`, by default the rows themselves. The second frame is None if
+    there is no such group.
     """
-    sizes = rows.groupBy(*keys).agg(size.alias("_size"))
+    sizes = (rows if sized_by is None else sized_by).groupBy(*keys).agg(size.alias("_size"))
     heavy = sizes.where(F.col("_size") > max_group_rows(rows.sparkSession)).select(*keys)
     if heavy.isEmpty():
         return rows, None

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelworks.operators.graphs import ancestors, connected_components, descend
 from panelworks.operators.neighbours import nearest_neighbours
 from panelworks.operators.ordered import exact_medians, window_lags, with_lags
-from panelworks.operators.panel import outer_join
+from panelworks.operators.panel import outer_join, split_heavy_entities, stack_measures
 from panelworks.operators.skew import MAX_GROUP_ROWS_SETTING, lookup_join
 from tests.support import assert_same_rows
 
@@ -83,6 +83,15 @@ def test_outer_join_spreads_the_copies_of_one_key(spark, configure):
     assert largest_task_share(outer_join(series, ["key"], ["a", "b"])) < 0.35
 
 
+def test_an_entity_is_heavy_by_its_joined_rows_not_by_its_input_rows(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: 20})
+    years = {"long": range(20), "repeated": [1, 1, 1], "short": [1]}
+    rows = [(name, year, measure, 1.0) for name in years for year in years[name] for measure in "abc"]
+    stacked = stack_measures(spark.createDataFrame(rows, "name string, year int, measure string, value double"), "abc")
+    parts = split_heavy_entities(stacked, ["name"], "year", "abc")
+    assert [{row.name for row in part.collect()} for part in parts] == [{"long", "short"}, {"repeated"}]
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(3).sample(range(100), 100)
     star = [(150, leaf) for leaf in range(100, 150)]
