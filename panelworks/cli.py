@@ -41,7 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
     for name, job in JOBS.items():
         description = inspect.getdoc(job)
-        _add_options(commands.add_parser(name, help=description.partition("\n")[0], description=description), job)
+        summary, layout = description.partition("\n")[0], argparse.RawDescriptionHelpFormatter
+        _add_options(commands.add_parser(name, help=summary, description=description, formatter_class=layout), job)
     return parser
 
 

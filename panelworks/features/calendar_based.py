@@ -10,13 +10,19 @@ from panelworks.sources.tables import Inputs
 
 
 def calendar_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive each figure's lags, trailing mean and percent change by calendar year instead of by row."""
+    """Give each figure lags, a trailing mean and a percent change that really are one to three years apart.
+
+    A lag is null if that year has no figure.
+    """
     lagged = with_calendar_lags(Inputs(spark, input_dir).figures(), ["value"], MALARIA.depth, SERIES_KEY)
     return lagged.withColumns(trend_columns("value", MALARIA.depth))
 
 
 def gap_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Make every series annual without holes, both by carrying the last figure forward and by a straight line."""
+    """Fill the missing years inside each series, for models that need one value per year.
+
+    `carried_value` repeats the last figure, and `interpolated_value` lies on the line to the next one.
+    """
     value, elapsed, span = F.col("value"), F.col("years_since_report"), F.col("span")
     on_line = value + (F.col("next_value") - value) * elapsed / span
     return (

@@ -16,7 +16,10 @@ from panelworks.storage.scratch import materialize
 
 
 def indicator_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive lags, trailing mean, change, scaled year and region for every feed at once, whatever it measures."""
+    """Give every feed's current records the usual features, including feeds outside the main panel.
+
+    Each feed and country is a series of its own, and years are scaled within the feed.
+    """
     inputs = Inputs(spark, input_dir)
     newest = valid_records(newest_records(inputs.table("bronze_records")))
     rows = materialize(newest.select("dataset_name", "record_no", "country", "year", "value"))
@@ -35,7 +38,10 @@ def indicator_features(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def next_year_features(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the feature row of each country's next, not yet reported year, which a forecast needs."""
+    """Prepare one row per country for the year after its last, with the features known in advance.
+
+    This is the row to give a trained model. Its `year_normalized` uses the existing years, so it may exceed 1.
+    """
     inputs = Inputs(spark, input_dir)
     series = inputs.series().withColumn("value", nan_to_null("value"))
     depth = MALARIA.depth

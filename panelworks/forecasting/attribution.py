@@ -90,10 +90,11 @@ def shapley_values(leaves: list[Leaf], features: np.ndarray) -> np.ndarray:
 
 
 def forecast_attribution(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Explain each held-out boosted-tree forecast by feature, and rank the features by their mean effect.
+    """Forecast the held-out years with boosted trees, and show how much each feature moved each forecast.
 
-    A forecast's `base_value` and its rows' `contribution`s add up to its `log_forecast`. The trees
-    predict the step from last year's log rate, so that rate's distance from its mean is credited to it too.
+    A forecast's `base_value` and its rows' `contribution`s add up to its `log_forecast`. The trees predict the
+    step from last year's log rate, so that rate's distance from its mean is credited to it too. `feature_rank`
+    orders the features by their mean absolute contribution.
     """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table = lake.table(ATTRIBUTIONS)

@@ -80,7 +80,10 @@ def _predict(coefficients: list[float], lags: list[Column]) -> Column:
 
 
 def forecast_model_selection(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Choose how many lags the pooled model should use, testing each of the last three years on the years before it."""
+    """Compare pooled models with one, two and three lags, each tested on the last three years in turn.
+
+    A test year's model is fitted on the years before it. The lag count with the least mean error is `chosen`.
+    """
     cases = materialize(lagged_cases(Inputs(spark, input_dir)))
     trials = []
     for test_year, test_cases in cases.groupBy("year").count().orderBy(F.desc("year")).take(TEST_YEARS):
@@ -149,7 +152,10 @@ def score_autoregression(inputs: Inputs, lake: Lake) -> DataFrame:
 
 
 def forecast_batch_scoring(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save the pooled model, load it again, and publish three-year forecasts for all countries."""
+    """Save a new version of the pooled lag model, and publish the stored version's three-year forecasts.
+
+    Each forecast year feeds the next. If the data determines no model, the forecast table is left empty.
+    """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table = lake.table(FORECASTS)
     is_trained = train_autoregression(inputs, lake)

@@ -21,7 +21,10 @@ _STRETCH = 512
 
 
 def baseline_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Score last year's death rate and the trailing mean as forecasts, by region and year."""
+    """Measure by region and year how well last year's death rate, and the trailing mean, predict the next.
+
+    `wape` is the summed absolute error over the summed rates.
+    """
     inputs = Inputs(spark, input_dir)
     methods = {"last_value": F.col("value_lag1"), "trailing_mean": trailing_mean("value", MALARIA.depth)}
     cases = with_calendar_lags(inputs.figures(DEATH_RATE), ["value"], MALARIA.depth).dropna(subset="value_lag1")
@@ -41,7 +44,10 @@ def baseline_backtest(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def linear_trend_forecast(spark: SparkSession, input_dir: str, horizon: int = 3) -> DataFrame:
-    """Fit a straight line to ln(1 + figure) of every country and measure, and project it beyond its last year."""
+    """Extend each series by `horizon` years along a straight line through its ln(1 + figure).
+
+    `yearly_factor` is the line's growth per year. A series needs three figures.
+    """
     lines = (
         Inputs(spark, input_dir)
         .figures()
@@ -69,7 +75,7 @@ def linear_trend_forecast(spark: SparkSession, input_dir: str, horizon: int = 3)
 
 
 def smoothed_trend_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Smooth each country's death rate with a running level and trend, and project it one year on at every point."""
+    """Run Holt's smoothing over each country's death rate, with the next year's forecast at every step."""
 
     def smooth(states: Column, point: Column) -> Column:
         last = F.try_element_at(states, F.lit(-1))

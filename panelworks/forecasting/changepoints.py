@@ -105,11 +105,11 @@ def _fit_twice(series: DataFrame, horizon: int) -> DataFrame:
 
 
 def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3, coverage: float = 0.8) -> DataFrame:
-    """Fit each country's death rate a trend that may bend, and report the bends and a forecast with a range.
+    """Forecast each country's death rate, with a range, from a trend that changes slope where the data does.
 
-    `yearly_factors` has the trend's growth before, between and after the `bend_years`. For the range,
-    every series is also fitted without its last years: the multiple of a fit's noise that covered
-    `coverage` of all these outcomes is used for the real forecast. Without such trials it is null.
+    `yearly_factors` has the trend's growth before, between and after the `bend_years`. For the range, every
+    series is also fitted without its last years: the multiple of a fit's noise that covered `coverage` of all
+    these outcomes is used for the real forecast. Without such trials it is null. A series needs five figures.
     """
     series = histories(spread(Inputs(spark, input_dir).figures(DEATH_RATE), "country"))
     fits = materialize(_fit_twice(series, horizon))

@@ -50,7 +50,10 @@ def predicted_change(model: Mapping[str, float]) -> Column:
 
 
 def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train one model on the lagged indicators of all countries, and forecast each held-out year's death rate."""
+    """Forecast the last three years' death rates, each a year ahead, with one model of all earlier years.
+
+    The saved model records its error beside that of simply repeating last year's rate.
+    """
     cases = forecast_cases(Inputs(spark, input_dir))
     model = fit_change_model(cases.training)
     predicted = from_log(F.col("previous_log") + predicted_change(model))
@@ -66,9 +69,10 @@ def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def forecast_intervals(spark: SparkSession, input_dir: str, coverage: float = 0.8) -> DataFrame:
-    """Give each held-out year's death-rate forecast a range that holds the outcome in `coverage` of all cases.
+    """Put a range around each held-out forecast that should hold the outcome in `coverage` of all cases.
 
-    The range is that of the training errors, relative to the rate's level: near zero, ln(1 + rate) hardly moves.
+    The range is that of the training errors, relative to the rate's level: near zero, ln(1 + rate) hardly
+    moves.
     """
     cases = forecast_cases(Inputs(spark, input_dir))
     change = predicted_change(fit_change_model(cases.training))
@@ -88,7 +92,7 @@ def forecast_intervals(spark: SparkSession, input_dir: str, coverage: float = 0.
 
 
 def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate from earlier years alone the chance that a country's death rate falls in each held-out year."""
+    """Estimate for each held-out year the chance that a country's death rate falls, from earlier years alone."""
     cases = forecast_cases(Inputs(spark, input_dir))
     signals = (*SIGNALS, "at_zero")
     outcome = {

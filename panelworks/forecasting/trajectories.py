@@ -23,14 +23,17 @@ def _cosine_axes(size: int) -> np.ndarray:
 
 
 def similar_trajectories(spark: SparkSession, input_dir: str, peers: int = 5) -> DataFrame:
-    """Find for every place the others whose log death rates of the last ten years lie nearest. The search is exact."""
+    """Name each place's nearest `peers` by its log death rates of the last ten years.
+
+    The search is exact. Places that lack one of these years take no part.
+    """
     trajectories = recent_trajectories(Inputs(spark, input_dir).series(DEATH_RATE), YEARS)
     points = trajectories.select(F.col("country").alias("name"), F.col("trajectory").alias("vector"))
     return nearest_neighbours(points, peers, _cosine_axes(YEARS)).toDF("country", "peer_rank", "peer", "distance")
 
 
 def trajectory_clusters(spark: SparkSession, input_dir: str, clusters: int = 5) -> DataFrame:
-    """Sort places into groups by the shape of their last ten years of death rates, whatever their level."""
+    """Cluster places by the course of their last ten log death rates, with each place's mean taken out."""
     trajectories = recent_trajectories(Inputs(spark, input_dir).series(DEATH_RATE), YEARS)
     levelled = trajectories.withColumn("mean", F.aggregate("trajectory", F.lit(0.0), lambda a, b: a + b) / YEARS)
     shapes = materialize(

@@ -29,7 +29,10 @@ RECLEANED_HISTORY = TableSpec(
 
 
 def history_reclean(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Clean every stored record into a typed table, and quarantine the rejected ones with their raw text and reason."""
+    """Apply today's cleaning rules to all past snapshots, keeping the rejected records apart.
+
+    Returns every record. `reject_reason` is 'year', 'value' or 'both', and null for a clean one.
+    """
     inputs = Inputs(spark, input_dir)
     records = inputs.table("bronze_records")
     bad_year, bad_value = F.isnull("year"), F.isnull("value")

@@ -36,7 +36,10 @@ def _by_publication() -> WindowSpec:
 
 
 def snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Derive a change log from the full daily copies: which figures each snapshot added, removed or revised."""
+    """List the figures that were 'added', 'removed' or 'revised' between consecutive snapshots of a feed.
+
+    Values are compared as numbers and names as text, so a renamed place is removed and added.
+    """
     run_no, value, absent = F.col("run_no"), F.col("value"), F.lit(None).cast("double")
     point = _by_publication()
     publications = _publications(Inputs(spark, input_dir).table("bronze_records")).withColumns(
@@ -74,7 +77,7 @@ def snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def value_history(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Compact the daily copies into versions that say from which snapshot, and until which, each figure held.
+    """Store each figure once per stretch of snapshots in which it held, instead of once per day.
 
     An absence ends a version even if the same value returns. `valid_to` is exclusive, and null while it holds.
     """
@@ -96,7 +99,10 @@ def value_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def entity_revision_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show per place how widely it is reported, and how far its figures moved from first to latest publication."""
+    """Tell per place how many of its figures were restated after first publication, and by how much.
+
+    Sizes are in percent of the first value, so a figure that began at zero has none.
+    """
     published = F.struct("snapshot_id", "record_no")
     first, latest = F.col("first"), F.col("latest")
     points = materialize(

@@ -26,7 +26,10 @@ def _content_fingerprint() -> Column:
 
 
 def unchanged_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find snapshots whose content repeats an earlier one of their feed, and so need no cleaning or storage."""
+    """Point each snapshot to the first one of its feed with the same records, in whatever order.
+
+    A snapshot that points to another need not be cleaned or kept.
+    """
     content = F.struct("record_count", "fingerprint")
     return (
         Inputs(spark, input_dir)
@@ -55,7 +58,7 @@ def run_sketches(records: DataFrame) -> DataFrame:
 
 
 def approx_history_summary(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the distinct entities and series points of each run, and of all runs up to it.
+    """Track, to within a few percent, how many different names and points each run has and all have had.
 
     Sketches of runs that are no longer in the input stay stored, so history never has to be read again.
     """
@@ -79,7 +82,10 @@ def approx_history_summary(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def frequent_entities(spark: SparkSession, input_dir: str, share: float = 0.0015) -> DataFrame:
-    """Find the entities that hold at least `share` of all raw records. Their counts are in fact exact."""
+    """List the place names that hold at least `share` of all raw records: the likely hot keys.
+
+    The counts are exact, since a partial aggregation makes that no dearer than a sketch.
+    """
     records = Inputs(spark, input_dir).table("bronze_records")
     counts = records.groupBy(entity_name("entity").alias("country")).agg(F.count("*").alias("estimated_records"))
     return counts.where(F.col("estimated_records") >= share * records.agg(F.count("*")).scalar())

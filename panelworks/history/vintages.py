@@ -36,9 +36,10 @@ def vintage_series(records: DataFrame, feeds: DataFrame, vintages: DataFrame) ->
 def gold_vintages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
-    """Rebuild the feature table as it stood after every run, so that backtests see only what was known then.
+    """Keep one feature table per past run, built only from what had been published by then.
 
-    With `as_of`, only that run's vintage is built and replaced, and the other stored ones stay.
+    Backtests on these are free of later revisions. With `as_of`, only that run's vintage is built and replaced,
+    and the other stored ones stay.
     """
     inputs = Inputs(spark, input_dir)
     records = inputs.table("bronze_records")

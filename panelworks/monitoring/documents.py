@@ -12,7 +12,7 @@ from panelworks.sources.tables import Inputs
 
 
 def envelope_validation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Check each JSON snapshot against what it declares: record count, feed name, column list and record keys."""
+    """Count the ways in which each JSON snapshot contradicts its own name, record count and column list."""
     header = F.col("header")
 
     def is_incomplete(record: Column) -> Column:
@@ -35,7 +35,10 @@ def envelope_validation(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def header_mapping(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show for every snapshot of a registered feed how each raw column is normalised, renamed, and kept or dropped."""
+    """Trace each raw column of each JSON snapshot to its clean name, to explain what cleaning picks.
+
+    Of several columns with one target, only the last is `kept`.
+    """
     inputs = Inputs(spark, input_dir)
     named = inputs.table("envelopes").withColumns(snapshot_name_parts("file_name"))
     feeds = inputs.table("feeds").select("dataset_name", "measure_column", "measure")

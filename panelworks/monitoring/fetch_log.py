@@ -20,10 +20,10 @@ def _by_fetch() -> WindowSpec:
 
 
 def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show how far behind each registered feed is, in hours and in runs.
+    """Tell how old each registered feed's last good download is, in hours and in runs.
 
-    Failed sources are skipped, so the feature table can mix snapshots of different days. Ages are taken
-    at the log's latest fetch, not by the clock.
+    Failed sources are skipped, so the feature table can mix snapshots of different days. Ages are taken at the
+    log's latest fetch, not by the clock.
     """
     inputs = Inputs(spark, input_dir)
     fetches = inputs.table("fetches")
@@ -55,7 +55,10 @@ def feed_freshness(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def fetch_outages(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List each feed's unbroken stretches of failed fetches, with their length and the time of recovery."""
+    """Group each feed's consecutive failed downloads into outages.
+
+    `recovered_at` is the time of the next success, and null while the outage lasts.
+    """
     in_order = _by_fetch()
     # The failures of one stretch have the same number of successes before them.
     stretch = F.count_if(fetch_succeeded()).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -80,7 +83,11 @@ def fetch_outages(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Detect when a feed's CSV header changed between fetches: in its columns, its layout or only its spelling."""
+    """List the fetches whose CSV header differs from that of their feed's previous one.
+
+    `drift` is 'columns' if names came or went, 'layout' if they only moved or repeat, and 'spelling' if the
+    difference vanishes once names are normalised.
+    """
     inputs = Inputs(spark, input_dir)
     outlines = response_outlines(inputs.table("feed_lines")).where(F.isnotnull("header_no"))
     new, old = F.col("new_names"), F.col("old_names")

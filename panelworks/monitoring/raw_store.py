@@ -27,9 +27,9 @@ LATEST_OBJECTS = TableSpec(
 
 
 def landing_audit(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check that every successful fetch has its object in the raw store, and find objects that no fetch explains.
+    """Reconcile the download log with the raw store: each key is 'verified', 'missing' or 'unexpected'.
 
-    The overall verdict, whether every expected object exists, goes to the log.
+    Only existence is checked. The overall verdict, whether nothing is missing, goes to the log.
     """
     inputs = Inputs(spark, input_dir)
     expected = inputs.table("fetches").where(fetch_succeeded()).withColumn("object_key", snapshot_object_key())
@@ -45,7 +45,10 @@ def landing_audit(spark: SparkSession, input_dir: str, output_dir: str | None =
 
 
 def ingest_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Summarise each run: feeds tried, fetched and landed, which ones failed, and whether it verified or aborted."""
+    """Count per run how many feeds were tried, downloaded and stored, and name those lost on the way.
+
+    A run is `aborted` if it stored nothing, and `all_verified` if it stored everything that it downloaded.
+    """
     inputs = Inputs(spark, input_dir)
     fetched, listed = fetch_succeeded(), F.isnotnull("last_modified")
     return (
@@ -66,7 +69,7 @@ def ingest_run_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Resolve for every feed the last modified object under its prefix, and log how many feeds have none.
+    """Look up each feed's last modified object in the raw store, and log how many feeds have none.
 
     The stamp in a key plays no part, so an old snapshot that was uploaded again wins.
     """
@@ -85,10 +88,10 @@ def latest_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None
 
 
 def snapshot_visible_at_run(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Reconstruct which object of each feed a transformation would read if it started together with each run.
+    """Show for each feed and run which object was the newest when the run began.
 
-    Every object is credited once, to the first run that can see it. A running total over a prefix's
-    runs then gives all answers, without pairing objects with runs.
+    That is what cleaning would read if it did not wait for ingestion. Every object is credited once, to the
+    first run that can see it, and a running total over the runs gives all answers.
     """
     inputs = Inputs(spark, input_dir)
     feeds = inputs.table("feeds")

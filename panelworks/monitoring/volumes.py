@@ -12,7 +12,10 @@ _RECENT_SNAPSHOTS = 3
 
 
 def cleaning_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report for every stored snapshot how many rows cleaning reads, drops and keeps, and why it drops them."""
+    """Count per stored snapshot the records that cleaning would keep, and those with a bad year or value.
+
+    A record can have both faults, so the two counts may add up to more than `rows_dropped`.
+    """
     inputs = Inputs(spark, input_dir)
     typed = flag_aggregates(typed_records(inputs.table("bronze_records")), inputs.table("aggregate_names"))
     return typed.groupBy("dataset_name", "snapshot_id").agg(
@@ -26,7 +29,10 @@ def cleaning_row_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def snapshot_volume_alerts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flag snapshots below four fifths of their feed's recent size: a cut-off download would replace a whole table."""
+    """Mark as `shrunk` the snapshots with under four fifths of the records of their feed's last three.
+
+    Cleaning takes the newest snapshot whole, so a cut-off download would otherwise go unnoticed.
+    """
     recent = by_run().rowsBetween(-_RECENT_SNAPSHOTS, -1)
     recent_records, recent_snapshots = F.sum("record_count").over(recent), F.count("*").over(recent)
     # Compared in whole numbers, so that a snapshot of exactly four fifths is not flagged by a rounding error.

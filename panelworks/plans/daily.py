@@ -12,7 +12,10 @@ from panelworks.storage.lake import Lake
 def transform_run(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Clean the newest JSON snapshots, then rebuild the feature table from the clean tables and report its shape."""
+    """Go from staged JSON snapshots to a new feature table: clean, build features, report the shape.
+
+    With `strict`, a feed that cannot be cleaned stops the run.
+    """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     return _rebuild_features(clean_documents(inputs, lake, strict), inputs, lake)
 
@@ -26,9 +29,10 @@ def transform_landed(spark: SparkSession, input_dir: str, output_dir: str, stric
 def daily_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False, resume: bool = False
 ) -> DataFrame:
-    """Ingest the CSV responses, clean each feed's newest snapshot and rebuild the feature table.
+    """Go from the day's CSV responses to a new feature table: ingest, clean, build features.
 
-    A feed whose last fetch failed contributes its previous snapshot; the cleaning report says which.
+    A feed whose last fetch failed contributes its previous snapshot; the cleaning report says which. `resume`
+    skips snapshots that have already landed, and `strict` stops at a feed that cannot be cleaned.
     """
     lake = Lake.at(spark, output_dir)
     ingest(Inputs(spark, input_dir), lake, resume)

@@ -80,9 +80,10 @@ def _document_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def envelope_export(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn each CSV response into one JSON document with its provenance, record count, columns and records.
+    """Write each CSV response to the staging area as a JSON document that describes itself.
 
-    Where a header repeats a name, a record keeps the last field of that name.
+    A document holds its provenance, record count, columns and records. Where a header repeats a name, a record
+    keeps the last field of that name.
     """
     documents = export_documents(Inputs(spark, input_dir), Lake.at(spark, output_dir))
     return documents.select("file_name", "dataset_name", "fetched_at", "source_url", "record_count", "header", "body")

@@ -45,14 +45,14 @@ def _shape(keys: DataFrame, rows: Column) -> DataFrame:
 
 
 def gold_features(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Outer-join the archives of deaths, death rate and incidence, and publish them with 16 forecasting features."""
+    """Publish the feature table of the three long-run archives: their joined measures and 16 features."""
     inputs = Inputs(spark, input_dir)
     inputs.check(*SERIES_TABLES.values())
     return publish_features(inputs.series(), inputs, Lake.at(spark, output_dir))
 
 
 def panel_summary(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Report the shape that the feature table of the archives has, from key counts and without building it."""
+    """Give the rows, columns, countries and years of the archives' feature table without building it."""
     stacked = stack_measures(Inputs(spark, input_dir).series(), MALARIA.measures)
     keys = stacked.groupBy("country", "year").agg(joined_rows(MALARIA.measures).alias("rows"))
     return _shape(keys, F.col("rows"))

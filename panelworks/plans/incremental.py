@@ -37,9 +37,10 @@ def merge_series(table: Table, records: DataFrame) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge each feed's newest snapshot into the long series, keeping years that the feeds no longer serve.
+    """Fold the feeds' current figures into a long series that also keeps the years they have dropped.
 
-    The first run seeds the series from the archives. `action` says what the latest merge did to a point.
+    The first run seeds the series from the archives. `action` says what the latest merge did to a point:
+    'inserted', 'updated', 'unchanged', or 'kept' if no feed serves it.
     """
     inputs = Inputs(spark, input_dir)
     table = Lake.at(spark, output_dir).table(MERGED_SERIES)
@@ -93,10 +94,10 @@ def _year_range(series: DataFrame) -> tuple[int | None, int | None]:
 
 
 def gold_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the newest run to the stored feature table, redoing only the countries whose rows changed.
+    """Patch the stored feature table with the newest run, recomputing only the countries that changed.
 
-    Without a stored table to start from, that of all earlier runs is built first. `refreshed` marks the
-    rows of the countries that the newest run changed.
+    Without a stored table to start from, that of all earlier runs is built first. `refreshed` marks the rows of
+    the countries that the newest run changed.
     """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     records, feeds = inputs.table("bronze_records"), inputs.table("feeds")

@@ -122,16 +122,20 @@ def _publish(inputs: Inputs, lake: Lake, snapshots: DataFrame, valid: DataFrame,
 
 
 def silver_clean(spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
-    """Turn each feed's newest JSON snapshot into renamed, typed, filtered and flagged tables, one per measure.
+    """Rebuild the clean tables, one per measure, from each feed's last modified JSON snapshot.
 
-    A feed without a usable snapshot is reported and gives no rows; older files never fill in. With
-    `strict`, such a feed stops the job before any clean table is replaced.
+    A feed without a usable snapshot is reported and gives no rows; older files never fill in. With `strict`,
+    such a feed stops the job before any clean table is replaced.
     """
     return clean_documents(Inputs(spark, input_dir), Lake.at(spark, output_dir), strict)
 
 
 def silver_preflight(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Tell before cleaning which feeds would fail, and which would use a file that a later stamp supersedes."""
+    """Give, without writing anything, the verdict that cleaning would reach on each feed.
+
+    `status` is 'no_file', 'unreadable', 'missing_columns', 'no_rows' or 'ready'. `superseded` warns that the
+    chosen file, though modified last, is not the one with the latest stamp.
+    """
     inputs = Inputs(spark, input_dir)
     feeds = inputs.table("feeds")
     columns = ("dataset_name", "file_name", "status", "missing_columns", "superseded")

@@ -34,7 +34,7 @@ def profile_columns(rows: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def gold_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Profile every numeric column of the feature table: missing and infinite counts, range, mean and spread."""
+    """Give the missing, infinite and finite counts, range, mean and spread of each numeric feature."""
     doubles = [name for name, kind in feature_types().items() if kind == "double"]
     return profile_columns(panel_features(Inputs(spark, input_dir).series()), doubles)
 
@@ -42,7 +42,8 @@ def gold_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each measure's last three years with the exact deciles of its earlier ones.
 
-    A measure's `stability_term`s add up to its population stability index.
+    A measure's `stability_term`s add up to its population stability index. A high one warns that a model
+    trained on the earlier years now meets different data.
     """
     inputs = Inputs(spark, input_dir)
     last_years = usable_values(inputs.series()).groupBy("measure").agg(F.max("year").alias("last_year"))

@@ -22,7 +22,10 @@ _MAX_POPULATION_STEP = 1.25
 
 
 def join_fanout_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the repeated keys that multiply rows in the feature join, and tell plain copies from conflicts."""
+    """List the country-years that occur twice in an archive, with the rows they become in the join.
+
+    `conflicting` tells differing values from mere copies.
+    """
 
     def conflicts(measure: str) -> Column:
         value = nan_to_null(measure)
@@ -41,7 +44,10 @@ def join_fanout_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def series_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the holes inside each series, where lags that count rows reach further back than their names say."""
+    """List the stretches of unreported years inside each series.
+
+    After such a stretch, a lag that counts rows is older than its name says.
+    """
     year, next_year = F.col("year"), F.col("next_year")
     return (
         Inputs(spark, input_dir)
@@ -67,9 +73,10 @@ def _median(ascending: Column) -> Column:
 
 
 def series_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Flag values far from their own series' median, such as unit slips and negative placeholders.
+    """List the values that lie implausibly far from their series' median, such as -99 or a unit slip.
 
-    Distance is measured in median absolute deviations, which the outliers themselves cannot inflate.
+    Distance is measured in median absolute deviations, which the outliers themselves cannot inflate. Short and
+    mostly constant series are passed over.
     """
     series = Inputs(spark, input_dir).series().where(is_finite("value"))
     yearly = series.groupBy("measure", "country", "year").agg(F.max("value").alias("value"))
@@ -86,7 +93,10 @@ def series_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def implied_population_breaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find years in which the population implied by deaths and death rate jumps, a sign of a unit slip."""
+    """List the years in which deaths and death rate imply a population far from the year before's.
+
+    Populations change slowly, so one of the two figures is probably wrong.
+    """
     measures = (DEATHS, DEATH_RATE)
     return (
         wide_figures(Inputs(spark, input_dir).series(*measures), measures)

@@ -17,7 +17,10 @@ def _of_places(figures: DataFrame, inputs: Inputs) -> DataFrame:
 
 
 def region_year_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Give yearly totals, mean rates and the number of improving places per level, by region and over all regions."""
+    """Total the deaths, average the rates and count the improving places by level, region and year.
+
+    The rows with `is_total` cover all regions of a level.
+    """
     inputs = Inputs(spark, input_dir)
     improving = F.col(DEATH_RATE) < year_before(DEATH_RATE)
     figures = wide_figures(inputs.series(), MALARIA.measures).withColumn("improving", improving)
@@ -38,10 +41,10 @@ def region_year_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_burden_places(spark: SparkSession, input_dir: str, top: int = 10) -> DataFrame:
-    """Rank the places with the most deaths in each level, region and year, with their share and previous rank.
+    """List the `top` places by deaths in each level, region and year, with their share and last year's rank.
 
-    No group is sorted whole. The leaders are picked before the shuffle, and a leader's previous rank is
-    one more than the number of places that were ahead of it.
+    No group is sorted whole. The leaders are picked before the shuffle, and a leader's previous rank is one
+    more than the number of places that were ahead of it.
     """
     inputs = Inputs(spark, input_dir)
     group = ["admin_level", "who_region", "year"]
@@ -73,7 +76,10 @@ def top_burden_places(spark: SparkSession, input_dir: str, top: int = 10) -> Dat
 
 
 def burden_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Measure per level and year how few places hold half and four fifths of the deaths, and their Gini coefficient."""
+    """Tell per level and year how few places account for half, and for four fifths, of all deaths.
+
+    `gini` is 0 if deaths are spread evenly, and nears 1 if one place has them all.
+    """
     inputs = Inputs(spark, input_dir)
     group = ["admin_level", "year"]
     value, places, deaths = F.col("value"), F.col("places"), F.col("deaths")

@@ -24,7 +24,10 @@ def _links(places: DataFrame) -> DataFrame:
 
 
 def parent_child_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Compare each place's reported deaths with the sum reported by the places directly below it."""
+    """Check that the deaths of a place's direct subdivisions add up to its own.
+
+    `status` is 'no_own_figure', 'incomplete' if a subdivision did not report, 'mismatch' or 'ok'.
+    """
     inputs = Inputs(spark, input_dir)
     deaths, links = _deaths(inputs), _links(inputs.table("places"))
     parent = F.col("parent").alias("country")
@@ -49,7 +52,7 @@ def parent_child_reconciliation(spark: SparkSession, input_dir: str) -> DataFram
 
 
 def hierarchy_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Add up the deaths of the leaves, the places with nothing below them, to every place above.
+    """Total the deaths of the leaves, the places with no subdivision, for every place above them.
 
     Leaves are first added up per parent, so only the far fewer parents are paired with their ancestors.
     """
@@ -79,9 +82,10 @@ def hierarchy_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def top_down_allocation(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rescale subnational deaths so that they add up to the top-level figure, keeping the proportions of siblings.
+    """Share each top-level place's deaths out among its subdivisions, in proportion to what they reported.
 
-    A place's adjusted figure is its root's figure times the sibling shares on the way down to it.
+    A place's adjusted figure is its root's figure times the sibling shares on the way down to it. Places below
+    a missing figure, an unknown parent or a cycle get none.
     """
     inputs = Inputs(spark, input_dir)
     reports = materialize(_deaths(inputs).join(inputs.table("places").select("country", "parent"), "country"))

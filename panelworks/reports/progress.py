@@ -15,7 +15,10 @@ _BAND_STARTS = (1, 10, 100)
 
 
 def improvement_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find each country's unbroken stretches of falling death rates, and whether the last is still going on."""
+    """List the runs of consecutive years in which a country's death rate fell, with the rate before and after.
+
+    An equal rate or a missing year ends a streak. It is `ongoing` if it reaches the country's latest figure.
+    """
     series = by_year()
     return (
         Inputs(spark, input_dir)
@@ -38,7 +41,7 @@ def improvement_streaks(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def baseline_progress(spark: SparkSession, input_dir: str, baseline_year: int = 2015) -> DataFrame:
-    """Score each country's change from the baseline year to its latest figure, beside the World's over those years."""
+    """Give each series' change since the baseline year, overall and per year, beside that of the World."""
     figures = Inputs(spark, input_dir).figures().where(F.col("year") >= baseline_year)
     baseline = F.max(F.when(F.col("year") == baseline_year, F.col("value")))
     world = figures.where(F.col("country") == "World").select(
@@ -67,7 +70,10 @@ def _band(incidence: Column) -> Column:
 
 
 def incidence_band_transitions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Count by region how places move between incidence bands from one year to the next, elimination included."""
+    """Tabulate by region the year-to-year moves between incidence bands, from 0 (no cases) to 4.
+
+    `share` is a move's part of all moves out of the same band, staying included.
+    """
     inputs = Inputs(spark, input_dir)
     moves = (
         without_aggregates(inputs.figures(INCIDENCE), inputs.table("aggregate_names"))

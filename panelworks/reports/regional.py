@@ -17,7 +17,7 @@ _QUANTILE_ACCURACY = 1000
 
 
 def approx_rate_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate the median and the tails of each measure by region and year, from mergeable summaries."""
+    """Give the approximate 10th, 50th, 90th and 99th percentile of each measure by region and year."""
     inputs = Inputs(spark, input_dir)
     quantiles = F.percentile_approx("value", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
@@ -28,9 +28,9 @@ def approx_rate_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lag_correlations(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Show by region how strongly the death rate follows each measure of one, two and three years before.
+    """Correlate the death rate with each measure of one to three years before, to show which lags matter.
 
-    Correlations are taken on the ln(1 + figure) scale, so that a few large places do not decide them.
+    Correlations are by region, on the ln(1 + figure) scale, so that a few large places do not decide them.
     """
     inputs = Inputs(spark, input_dir)
     logs = wide_figures(inputs.series(), MALARIA.measures).withColumns({m: F.log1p(m) for m in MALARIA.measures})

@@ -21,7 +21,7 @@ RATE_FEATURES = TableSpec(
 def stream_rate_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the death rate's lags, trailing mean, change and improving flag current as years stream in.
+    """Maintain the death rate's features while figures arrive in any order.
 
     A late or restated year shifts the rows after it, so each batch redoes the countries that it touches.
     """

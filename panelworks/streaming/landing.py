@@ -32,7 +32,7 @@ LANDING_MATCHES = TableSpec(
 def stream_bronze_landing(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land JSON snapshots as they arrive, each exactly once, and set files with a bad name or body aside."""
+    """Backfill continuously: land each JSON snapshot once as it arrives, and quarantine bad files."""
     lake = Lake.at(spark, output_dir)
     store = SnapshotStore(lake)
 
@@ -48,7 +48,7 @@ def stream_bronze_landing(
 def stream_latest_snapshot(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a pointer to each feed's last modified object from storage notices, instead of listing the store."""
+    """Follow storage notices to know each feed's newest object, snapshot count and size without a listing."""
     lake = Lake.at(spark, output_dir)
     table = lake.table(SNAPSHOT_POINTERS)
     pointers = (
@@ -71,10 +71,10 @@ def stream_latest_snapshot(
 def stream_landing_match(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Match successful fetches with stored objects, to see which snapshots landed within an hour.
+    """Follow the download log and the raw store together, marking the fetches stored within an hour.
 
-    An outer join of streams must give up on a fetch before it can report it. Here a fetch is stored as
-    not on time at once, and corrected whenever its object turns up.
+    An outer join of streams must give up on a fetch before it can report it. Here a fetch is stored as not on
+    time at once, and corrected whenever its object turns up.
     """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table = lake.table(LANDING_MATCHES)

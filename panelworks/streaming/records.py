@@ -51,10 +51,10 @@ REVISED_VALUES = TableSpec(
 def stream_silver_refresh(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the clean table at each feed's newest snapshot while raw records stream in.
+    """Clean continuously: hold each feed's newest snapshot as typed rows while its records arrive.
 
-    Records of a newer snapshot replace the feed's rows, those of the held one add to them, and those of
-    an older one are ignored.
+    Records of a newer snapshot replace the feed's rows, those of the held one add to them, and those of an
+    older one are ignored.
     """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table, held = lake.table(LIVE_SILVER), lake.table(HELD_SNAPSHOTS)
@@ -81,7 +81,7 @@ def stream_silver_refresh(
 def stream_daily_quality(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Count incoming, dropped and nameless records per measure and UTC day of their fetch, however late they come.
+    """Keep running counts of all, unusable and nameless records per measure and UTC day of their fetch.
 
     The stream counts per feed, so that only these counts, and never the records, are joined to the registry.
     """
@@ -119,7 +119,7 @@ def stream_daily_quality(
 def stream_revised_values(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Reduce the stream of daily full copies to the figures that were ever published with more than one value.
+    """Keep a list of the points for which a feed has published different values, with the first and the latest.
 
     The job remembers each distinct value of a point as a row of its own, with where it was first and last seen.
     """

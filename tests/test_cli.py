@@ -84,3 +84,8 @@ def test_every_job_explains_itself(name, capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args([name, "--help"])
     assert JOBS[name].__doc__.split()[0] in capsys.readouterr().out
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in readme] == []
