@@ -79,6 +79,21 @@ def _predict(coefficients: list[float], lags: list[Column]) -> Column:
     return sum((weight * lag for weight, lag in zip(weights, lags, strict=False)), F.lit(intercept))
 
 
+def _trial(trained: Moments, lag_count: int, test_year: int) -> Column:
+    """An aggregate over all cases: one candidate's coefficients, and its error in one test year."""
+    fit = trained.solve(lag_count)
+    predicted = _predict(fit, [F.col(name) for name in _LAGS]) if fit else F.lit(None)
+    is_tested = F.col("year") == test_year
+    return F.struct(
+        F.lit(lag_count).alias("lag_count"),
+        F.lit(test_year).cast("long").alias("test_year"),
+        F.lit(trained.cases).cast("long").alias("train_cases"),
+        F.count_if(is_tested).alias("test_cases"),
+        F.sqrt(F.avg(F.when(is_tested, (F.col("log_rate") - predicted) ** 2))).alias("rmse"),
+        F.lit(fit).cast("array<double>").alias("coefficients"),
+    )
+
+
 def forecast_model_selection(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compare pooled models with one, two and three lags, each tested on the last three years in turn.
 
@@ -86,26 +101,15 @@ def forecast_model_selection(spark: SparkSession, input_dir: str, output_dir: st
     """
     cases = materialize(lagged_cases(Inputs(spark, input_dir)))
     trials = []
-    for test_year, test_cases in cases.groupBy("year").count().orderBy(F.desc("year")).take(TEST_YEARS):
+    for (test_year,) in cases.select("year").distinct().orderBy(F.desc("year")).take(TEST_YEARS):
         trained = moments(cases.where(F.col("year") < test_year))
-        fold = {"test_year": test_year, "train_cases": trained.cases, "test_cases": test_cases}
-        trials += [{**fold, "lag_count": lags, "coefficients": trained.solve(lags)} for lags in range(1, MAX_LAGS + 1)]
-
-    def scored(trial: dict) -> Column:
-        fit = trial["coefficients"]
-        error = F.col("log_rate") - (_predict(fit, [F.col(name) for name in _LAGS]) if fit else None)
-        return F.struct(
-            F.lit(trial["lag_count"]).alias("lag_count"),
-            *(F.lit(trial[name]).cast("long").alias(name) for name in ("test_year", "train_cases", "test_cases")),
-            F.sqrt(F.avg(F.when(F.col("year") == trial["test_year"], error * error))).alias("rmse"),
-            F.lit(fit).cast("array<double>").alias("coefficients"),
-        )
+        trials += [_trial(trained, lag_count, test_year) for lag_count in range(1, MAX_LAGS + 1)]
 
     table = Lake.at(spark, output_dir).table(MODEL_CANDIDATES)
     if not trials:
         return table.replace(table.no_rows()).drop("coefficients")
     scores = materialize(
-        cases.agg(F.array(*map(scored, trials)).alias("trials"))
+        cases.agg(F.array(*trials).alias("trials"))
         .select(F.inline("trials"))
         .withColumn("mean_rmse", F.avg("rmse").over(Window.partitionBy("lag_count")))
     )

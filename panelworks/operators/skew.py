@@ -81,9 +81,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys:
 
     # Unlike a random salt, the partition number is the same when a lost task runs again; unlike a hash
     # of the row, it also spreads identical rows.
-    spread = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
     copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def split_heavy(
