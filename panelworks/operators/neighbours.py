@@ -21,7 +21,8 @@ from panelworks.storage.scratch import materialize
 _CUTS = (-0.6745, 0.0, 0.6745)
 _FAN_OUT = len(_CUTS) + 1
 
-# A cell's id spells out its path from cell 1, and has to fit 64 bits.
+# A cell's id spells out its path from the top cell, and has to fit 64 bits.
+_TOP_CELL = 1
 _MAX_LEVELS = 30
 
 # Allows for the rounding between a distance and the same distance along rotated axes.
@@ -47,10 +48,12 @@ def nearest_neighbours(points: DataFrame, k: int, axes: np.ndarray, cell_size: i
     placed, levels = _place_in_cells(candidates, len(axes), cell_size)
 
     def tighten(cell: pd.DataFrame) -> pd.DataFrame:
+        """One searcher per vector, back in the top cell, with the radius that its own cell gives it."""
         limits = np.concatenate([limit for _, _, limit in _distances(cell, cell, wanted)])
-        return cell.assign(radius=limits)[cell["copy"] == 1]
+        return cell.assign(radius=limits, cell=_TOP_CELL)[cell["copy"] == 1]
 
     def search(probes: pd.DataFrame, cell: pd.DataFrame) -> pd.DataFrame:
+        """Each visiting searcher's nearest points in one cell, ties included."""
         found = []
         for block, distances, limit in _distances(probes, cell, wanted):
             probe, point = np.nonzero(distances <= limit[:, None])
@@ -85,7 +88,7 @@ def _place_in_cells(points: DataFrame, dimensions: int, cell_size: int) -> tuple
     """The points with their `cell` and a first `radius`, and for each level below the top its cells' boxes."""
     coordinates = [F.col("position")[at] for at in range(dimensions)]
     summaries = {"low": F.min, "high": F.max, "mean": F.avg, "spread": F.stddev_pop}
-    placed = materialize(points.withColumns({"cell": F.lit(1).cast("long"), "radius": F.lit(math.inf)}))
+    placed = materialize(points.withColumns({"cell": F.lit(_TOP_CELL).cast("long"), "radius": F.lit(math.inf)}))
     levels = []
     for level in range(_MAX_LEVELS + 1):
         cells = materialize(
@@ -122,7 +125,7 @@ def _reachable_cells(searchers: DataFrame, levels: list[DataFrame], dimensions:
     """Each searcher once per final cell whose box lies within its radius, found from the top cell down."""
     position, low, high = F.col("position"), F.col("low"), F.col("high")
     gap = _length(F.greatest(low[at] - position[at], position[at] - high[at], F.lit(0.0)) for at in range(dimensions))
-    probes = searchers.withColumn("cell", F.lit(1).cast("long"))
+    probes = searchers
     for cells in levels:
         parts = cells.select(F.expr(f"cell div {_FAN_OUT}").alias("cell"), F.col("cell").alias("part"), low, high)
         probes = (

@@ -13,6 +13,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "2g",
         "spark.ui.showConsoleProgress": "false",
+        # Any join that loses its keys, and so would pair all rows, fails its test.
+        "spark.sql.crossJoin.enabled": "false",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

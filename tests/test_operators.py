@@ -122,7 +122,7 @@ def test_nearest_neighbours_equal_brute_force(spark, count, cell_size):
     kinds = [
         lambda: [rng.gauss(0, 1) for _ in range(3)],
         lambda: [float(rng.randint(0, 3)) for _ in range(3)],
-        lambda: [0.0, 0.0, 0.0],
+        lambda: [0.0, rng.choice([0.0, -0.0]), 0.0],
         lambda: [rng.expovariate(0.01) for _ in range(3)],
     ]
     points = {f"p{number}": rng.choices(kinds, [10, 5, 5, 1])[0]() for number in range(count)}
