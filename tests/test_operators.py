@@ -17,6 +17,11 @@ from panelworks.operators.skew import MAX_GROUP_ROWS_SETTING, lookup_join
 from tests.support import assert_same_rows
 
 
+def one_key():
+    """The same key in every row of a range, in a form that Spark does not fold into a constant."""
+    return F.least("id", F.lit(0)).alias("key")
+
+
 def largest_task_share(frame) -> float:
     sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -31,7 +36,7 @@ def test_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
 
 
 def test_salted_lookup_spreads_identical_rows(spark, as_if_huge):
-    rows = spark.range(4000, numPartitions=8).select((F.col("id") * 0).alias("key"))
+    rows = spark.range(4000, numPartitions=8).select(one_key())
     joined = lookup_join(rows, spark.range(5).toDF("key").withColumn("label", F.col("key") + 1), ["key"])
     assert largest_task_share(joined) <= 0.5
 
@@ -79,7 +84,7 @@ def test_outer_join_equals_chained_full_joins(spark, configure, limit):
 def test_outer_join_spreads_the_copies_of_one_key(spark, configure):
     configure({MAX_GROUP_ROWS_SETTING: 200, "spark.sql.adaptive.coalescePartitions.enabled": False})
     measure = F.when(F.col("id") < 2, "b").otherwise("a").alias("measure")
-    series = spark.range(5000).select(F.lit(1).alias("key"), measure, F.lit(1.0).alias("value"))
+    series = spark.range(5000).select(one_key(), measure, F.lit(1.0).alias("value"))
     assert largest_task_share(outer_join(series, ["key"], ["a", "b"])) < 0.35
 
 
