@@ -138,7 +138,7 @@ def _reachable_cells(searchers: DataFrame, levels: list[DataFrame], dimensions:
 
 
 def _length(sides: Iterator[Column]) -> Column:
-    return F.sqrt(total(side * side for side in sides))
+    return F.sqrt(total(side**2 for side in sides))
 
 
 def _distances(
