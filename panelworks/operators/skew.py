@@ -13,9 +13,6 @@ _DEFAULT_MAX_GROUP_ROWS = 100_000
 # Hashing gives some tasks several pieces of a split group, so a piece is only a fraction of what a task may hold.
 _PIECES_PER_TASK = 8
 
-# Bounds the broadcast list of salted keys. Any further key holds under 0.01% of the rows and joins unsalted.
-_MAX_SALTED_KEYS = 10_000
-
 
 def max_group_rows(spark: SparkSession) -> int:
     """The size beyond which a group is spread over several tasks. It changes plans, never results."""
@@ -45,45 +42,56 @@ def lookup_join(
     not shuffled at all. Beyond that size it is a shuffle join in which the hot keys are salted. These
     are found by counting `rows` or, if that is costly, a frame `sized_by` that has the same hot keys.
     """
-    if not _fits_broadcast(lookup):
+    if not fits_broadcast(lookup):
         # Spark guesses the size of a join or an aggregate from its inputs. Once written, the size is known.
         lookup = materialize(lookup)
-        if not _fits_broadcast(lookup):
+        if not fits_broadcast(lookup):
             hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+            if hot_keys.isEmpty():
+                return rows.join(lookup, list(keys), how)
             return _salted_join(rows, lookup, hot_keys, list(keys), how)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
-def _fits_broadcast(frame: DataFrame) -> bool:
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that are too much for one task, each with the number of `_salts` to spread it over."""
+    """The keys that are too much for one task, each with the number of `_salts` to spread it over.
+
+    The list is bounded by the number of tasks, and still complete: a key that is not among the
+    `_PIECES_PER_TASK` times `tasks` largest holds less than that fraction of an average task's rows.
+    """
     spark = rows.sparkSession
-    salts = F.least(F.ceil(F.col("count") / piece_rows(spark)), F.lit(shuffle_tasks(spark)))
+    tasks = shuffle_tasks(spark)
     return materialize(
         rows.groupBy(*keys)
-        .count()
-        .where(F.col("count") > max_group_rows(spark))
-        .orderBy(F.desc("count"))
-        .limit(_MAX_SALTED_KEYS)
-        .select(*keys, salts.alias("_salts"))
+        .agg(F.count("*").alias("_rows"))
+        .where(F.col("_rows") > max_group_rows(spark))
+        .orderBy(F.desc("_rows"))
+        .limit(_PIECES_PER_TASK * tasks)
+        .select(*keys, F.least(F.ceil(F.col("_rows") / piece_rows(spark)), F.lit(tasks)).alias("_salts"))
     )
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(F.broadcast(hot_keys), keys, "left").withColumn("_salt", salt).drop("_salts")
-
-    # Unlike a random salt, the partition number is the same when a lost task runs again; unlike a hash
-    # of the row, it also spreads identical rows.
-    dealt = salted(rows, F.pmod(F.spark_partition_id(), salts))
-    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    # The salt comes from a row's position, which also spreads identical rows. The rows are put in order
+    # first, so that a lost task deals them the same way when it runs again.
+    content = F.when(salts > 1, F.xxhash64(F.struct(rows["*"]).cast("string")))
+    dealt = (
+        rows.join(F.broadcast(hot_keys), keys, "left")
+        .withColumn("_salt", content)
+        .sortWithinPartitions("_salt")
+        .withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts))
+    )
+    copied = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+    )
+    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
 def split_heavy(

@@ -15,6 +15,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to code that does not know Spark's default file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names directly inside a folder, in order; none if the folder is missing."""
     file_system, location = _locate(spark, path)

@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -18,8 +17,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="panelworks-"))
-    return context.getCheckpointDir()
+    # A local session has one machine, so the folder that Spark is set to spill to is shared by all its tasks.
+    return "file://" + spark._jvm.org.apache.spark.util.Utils.getLocalDir(context._jsc.sc().conf())
 
 
 def scratch_folder(spark: SparkSession) -> str:
