@@ -5,7 +5,6 @@ import os
 import re
 import string
 import struct
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from panelworks.llm.ragged import from_blobs, offsets_of
+from panelworks.llm.ragged import from_blobs, offsets_of, sums_of, to_blobs
+from panelworks.llm.words import BETWEEN_SPACES_KEEPING_CASE, split_words
 
 # Ids travel as binary values of this type.
 ID_TYPE = np.dtype("<u4")
@@ -95,17 +95,15 @@ class LoadedTokenizer:
         self._words = _WordIds(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
-        data, sizes = from_blobs(texts, np.uint8)
-        offsets = offsets_of(sizes)
-        whole = _cut(data.tobytes(), offsets)
+        whole = texts.cast(pa.binary()).to_pylist()
         if not self._is_wordwise:
             return [_encode(self._tokenizer, text) for text in whole]
-        ids_of = self._words.__getitem__
+        words = split_words(_detach_punctuation(texts), BETWEEN_SPACES_KEEPING_CASE)
+        known = pa.array([self._words[word] for word in words.vocabulary.to_pylist()], pa.large_binary())
+        ids, per_word = from_blobs(known.take(words.codes), ID_TYPE)
         return [
-            _encode(self._tokenizer, text)
-            if any(token in text for token in self._added_tokens)
-            else b"".join(map(ids_of, spaced.split()))
-            for text, spaced in zip(whole, _detach_punctuation(data, offsets), strict=True)
+            _encode(self._tokenizer, text) if any(token in text for token in self._added_tokens) else wordwise
+            for text, wordwise in zip(whole, to_blobs(ids, sums_of(per_word, words.counts)).to_pylist(), strict=True)
         ]
 
 
@@ -123,28 +121,26 @@ class _WordIds(dict):
         return ids
 
     def _encode_new(self, word: bytes) -> bytes:
-        if not _LATIN_LETTERS.fullmatch(word):
+        if not (word.isalpha() or _LATIN_LETTERS.fullmatch(word)):
             return _encode(self._tokenizer, word)
         # Such a word is in normal form and is not split, so in lower case it can go straight to the model.
         lowered = word.decode().lower().encode()
         if lowered != word:
             return self[lowered]
-        return _as_bytes([token.id for token in self._merge(word.decode("latin-1").translate(_BYTE_LEVEL))])
+        spelt = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_LEVEL)
+        return _as_bytes([token.id for token in self._merge(spelt)])
 
 
-def _detach_punctuation(data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+def _detach_punctuation(texts: pa.Array) -> pa.Array:
     """The texts with a space between each ASCII letter and the punctuation after it, so that fewer words differ."""
+    data, sizes = from_blobs(texts, np.uint8)
 
     def among(characters: str) -> np.ndarray:
         table = bytes(chr(byte) in characters for byte in range(256))
         return np.frombuffer(data.tobytes().translate(table), bool)
 
     gaps = np.flatnonzero(among(string.ascii_letters)[:-1] & among(string.punctuation)[1:]) + 1
-    return _cut(np.insert(data, gaps, ord(" ")).tobytes(), offsets + np.searchsorted(gaps, offsets))
-
-
-def _cut(data: bytes, offsets: np.ndarray) -> list[bytes]:
-    return [data[start:end] for start, end in pairwise(offsets.tolist())]
+    return to_blobs(np.insert(data, gaps, ord(" ")), sizes + np.diff(np.searchsorted(gaps, offsets_of(sizes))))
 
 
 def _encode(tokenizer: Tokenizer, text: bytes) -> bytes:

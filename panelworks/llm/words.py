@@ -1,4 +1,4 @@
-"""Splitting a portion of texts into lower-cased words, each known by a small number."""
+"""Splitting a portion of texts into words, each known by a small number."""
 
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -12,17 +12,18 @@ _SPACE = ord(" ")
 
 
 def _word_rule(separators: Iterable[int]) -> bytes:
-    """A byte translation that lower-cases A to Z and turns the separators into spaces."""
-    table = bytearray(bytes(range(256)).lower())
+    """A byte translation that turns the separators into spaces. Its lower case also lower-cases A to Z."""
+    table = bytearray(range(256))
     for separator in separators:
         table[separator] = _SPACE
     return bytes(table)
 
 
 # A word is whatever stands between ASCII white space.
-BETWEEN_SPACES = _word_rule(b" \t\n\v\f\r")
+BETWEEN_SPACES_KEEPING_CASE = _word_rule(b" \t\n\v\f\r")
+BETWEEN_SPACES = BETWEEN_SPACES_KEEPING_CASE.lower()
 # A word is a run of ASCII letters, digits and characters beyond ASCII.
-LETTERS_AND_DIGITS = _word_rule(byte for byte in range(128) if not chr(byte).isalnum())
+LETTERS_AND_DIGITS = _word_rule(byte for byte in range(128) if not chr(byte).isalnum()).lower()
 
 NO_WORD = -1
 
