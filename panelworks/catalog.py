@@ -8,7 +8,19 @@ from panelworks.features import calendar_based, row_based
 from panelworks.forecasting import attribution, autoregression, baselines, changepoints, pooled, trajectories
 from panelworks.history import reclean, revisions, summaries, vintages
 from panelworks.monitoring import documents, fetch_log, raw_store, volumes
-from panelworks.plans import backfill, daily, export, gold, incremental, ingest, onboarding, silver
+from panelworks.plans import (
+    backfill,
+    consolidate,
+    daily,
+    export,
+    file_import,
+    gold,
+    incremental,
+    ingest,
+    onboarding,
+    publish,
+    silver,
+)
 from panelworks.quality import distributions, feeds, names, series
 from panelworks.reports import burden, hierarchy, progress, regional
 from panelworks.sources import envelopes, responses
@@ -19,12 +31,14 @@ Job = Callable[..., DataFrame]
 
 JOB_GROUPS: dict[str, tuple[Job, ...]] = {
     "Ingestion": (
+        file_import.daily_file_import,
         onboarding.import_files,
         onboarding.bronze_snapshot_sink,
         ingest.bronze_ingest,
         ingest.malformed_line_quarantine,
         export.envelope_export,
         backfill.bronze_backfill,
+        consolidate.bronze_consolidate,
         responses.csv_multi_source_scan,
         envelopes.json_envelope_scan,
     ),
@@ -36,6 +50,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         daily.transform_run,
         daily.transform_landed,
         daily.daily_refresh,
+        publish.lake_publish,
         incremental.silver_upsert,
         incremental.gold_incremental_refresh,
         row_based.indicator_features,

@@ -17,6 +17,10 @@ from panelworks.streaming.runner import Pace
 logger = logging.getLogger(__name__)
 
 
+def _tags(text: str) -> dict[str, str]:
+    return dict(entry.split("=", 1) for entry in text.split(","))
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     writes = "output_dir" in parameters
@@ -29,6 +33,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Job) -> None:
         if isinstance(default, Pace):
             parser.add_argument("--files-per-batch", type=int, help="the most input files in one batch")
             parser.add_argument("--interval", help="keep running, and look for new files this often")
+        elif name == "tags":
+            parser.add_argument(flag, type=_tags, help="KEY=VALUE,... to record with each snapshot")
         elif isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         elif name not in ("spark", "input_dir", "output_dir"):
@@ -65,6 +71,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options["output_dir"] is None:
         result.show(truncate=60)
     elif "output_dir" not in parameters:
-        report = TableSpec(f"reports/{options['job']}", result.schema.toDDL())
+        report = TableSpec(f"reports/{options['job']}", result.schema.toDDL(), published=True)
         Lake(spark, options["output_dir"]).table(report).replace(result)
     return 0

@@ -15,9 +15,11 @@ from panelworks.presets import DEATH_RATE
 from panelworks.sources.tables import Inputs
 from panelworks.storage.scratch import materialize
 
-_MAX_BENDS = 3
 _MIN_SEGMENT = 5
 
+# A zigzag pays off only once several of its bends are in, so the search looks this many beyond its best fit.
+_LOOK_AHEAD = 8
+
 # What a bend counts for in Schwarz's criterion: one parameter for its slope, and two for a year that was searched for.
 _BEND_PARAMETERS = 3
 
@@ -50,32 +52,65 @@ def _bend_gains(time: np.ndarray, design: np.ndarray, residuals: np.ndarray, is_
     return with_residuals**2 / (with_itself - already_explained)
 
 
+def _least_squares(time: np.ndarray, logs: np.ndarray, bends: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The design matrix of a line with bends at these points, and the residuals of its fit."""
+    design = np.column_stack([np.ones(len(time)), time, np.maximum(time[:, None] - time[bends], 0)])
+    return design, logs - design @ np.linalg.solve(design.T @ design, design.T @ logs)
+
+
+def _find_bends(time: np.ndarray, logs: np.ndarray) -> list[int]:
+    """The points at which the line should bend, by Schwarz's criterion.
+
+    Bends are added one at a time where they help most. Each time the earlier ones may move, and in the end
+    those that no longer earn their place are dropped.
+    """
+    count = len(time)
+
+    def criterion(bends: list[int]) -> float:
+        _, residuals = _least_squares(time, logs, bends)
+        misfit = residuals @ residuals + count * _MIN_NOISE**2
+        return count * math.log(misfit) + _BEND_PARAMETERS * len(bends) * math.log(count)
+
+    def with_one_more(bends: list[int]) -> list[int] | None:
+        is_open = (np.arange(count) >= _MIN_SEGMENT) & (np.arange(count) < count - _MIN_SEGMENT)
+        for bend in bends:
+            is_open[bend - _MIN_SEGMENT + 1 : bend + _MIN_SEGMENT] = False
+        if not is_open.any():
+            return None
+        gains = _bend_gains(time, *_least_squares(time, logs, bends), is_open)
+        return sorted([*bends, int(np.flatnonzero(is_open)[gains.argmax()])])
+
+    def without(bends: list[int], dropped: int) -> list[int]:
+        return [bend for bend in bends if bend != dropped]
+
+    best = bends = []
+    while len(bends) < len(best) + _LOOK_AHEAD and (more := with_one_more(bends)):
+        for earlier in bends:
+            more = with_one_more(without(more, earlier))
+        bends = more
+        best = min(best, bends, key=criterion)
+    while best and (fewer := min(best, *(without(best, bend) for bend in best), key=criterion)) != best:
+        best = fewer
+    return best
+
+
 def fit_bent_line(years: np.ndarray, logs: np.ndarray) -> dict:
     """A continuous, piecewise straight line: its bends, its slopes, its `level` in the last year and its `noise`.
 
-    Bends are added one at a time where they help most, for as long as Schwarz's criterion improves.
-    Unit slips are left out, and `offset` is how far the last sound figure lies from the line.
+    Unit slips are left out, and `offset` is how far the last sound figure lies from the line. One or two
+    figures cannot tell a slope from noise, and get a flat line.
     """
     last_year = years[-1]
-    padded = np.pad(logs, 1, mode="reflect")
-    is_sound = np.abs(logs - np.median([padded[:-2], logs, padded[2:]], axis=0)) < _SLIP
-    if is_sound.sum() >= _MIN_SEGMENT:
-        years, logs = years[is_sound], logs[is_sound]
+    if len(logs) > 2:
+        usual = np.pad(np.median([logs[:-2], logs[1:-1], logs[2:]], axis=0), 1, mode="edge")
+        if (is_sound := np.abs(logs - usual) < _SLIP).any():
+            years, logs = years[is_sound], logs[is_sound]
     count, time = len(years), (years - last_year).astype(float)
-    is_open = (np.arange(count) >= _MIN_SEGMENT) & (np.arange(count) < count - _MIN_SEGMENT)
-    bends: list[int] = []
-    while True:
-        design = np.column_stack([np.ones(count), time, np.maximum(time[:, None] - time[bends], 0)])
-        residuals = logs - design @ np.linalg.solve(design.T @ design, design.T @ logs)
-        misfit = residuals @ residuals + count * _MIN_NOISE**2
-        if len(bends) == _MAX_BENDS or not is_open.any():
-            break
-        gains = _bend_gains(time, design, residuals, is_open)
-        if misfit - gains.max() > misfit * count ** (-_BEND_PARAMETERS / count):
-            break
-        bend = int(np.flatnonzero(is_open)[gains.argmax()])
-        bends = sorted([*bends, bend])
-        is_open[bend - _MIN_SEGMENT + 1 : bend + _MIN_SEGMENT] = False
+    if count <= 2:
+        flat, level, noise = np.zeros(1), logs.mean(), math.hypot(np.ptp(logs) / math.sqrt(2), _MIN_NOISE)
+        return {"bend_years": years[:0], "slopes": flat, "level": level, "offset": logs[-1] - level, "noise": noise}
+    bends = _find_bends(time, logs)
+    design, residuals = _least_squares(time, logs, bends)
     ridge = np.diag([0, 0, *(residuals.var() / _TYPICAL_BEND**2 for _ in bends)])
     weights = np.linalg.solve(design.T @ design + ridge, design.T @ logs)
     residuals = logs - design @ weights
@@ -98,7 +133,7 @@ def _fit_twice(series: DataFrame, horizon: int) -> DataFrame:
     both = series.withColumn("end", F.array_max("history.year")).withColumn("is_trial", F.explode(F.lit([False, True])))
     return (
         evaluate_once(both, known=F.filter("history", lambda point: point["year"] <= F.col("end") - held_back))
-        .where(F.size("known") >= _MIN_SEGMENT)
+        .where(F.size("known") > 0)
         .withColumn("trend", F.pandas_udf(_fit_all, _TREND_TYPE)("known.year", "known.value"))
         .select("country", "history", "is_trial", "trend", F.array_max("known.year").alias("last_year"))
     )
@@ -109,7 +144,7 @@ def changepoint_forecast(spark: SparkSession, input_dir: str, horizon: int = 3,
 
     `yearly_factors` has the trend's growth before, between and after the `bend_years`. For the range, every
     series is also fitted without its last years: the multiple of a fit's noise that covered `coverage` of all
-    these outcomes is used for the real forecast. Without such trials it is null. A series needs five figures.
+    these outcomes is used for the real forecast. Without such trials it is null. One figure is enough.
     """
     series = histories(spread(Inputs(spark, input_dir).figures(DEATH_RATE), "country"))
     fits = materialize(_fit_twice(series, horizon))

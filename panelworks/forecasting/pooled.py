@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.cases import SIGNALS, forecast_cases, from_log, with_features
 from panelworks.forecasting.registry import save_model
 from panelworks.functions.numbers import total
+from panelworks.operators.ordered import exact_quantiles
+from panelworks.operators.skew import lookup_join
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake
 
@@ -24,8 +26,8 @@ _COLLINEAR = 1e-10
 # A rate of zero never falls, so without a ridge that signal's weight would grow without end.
 _CLASSIFIER_RIDGE = 1e-3
 
-# Relative errors are clipped and rounded to this grid, so that their exact quantiles need bounded memory.
-_ERROR_LIMIT, _ERROR_DIGITS = 10.0, 3
+# Errors are ranked within this many bands of the rate, or fewer if a band would have too few cases.
+_BANDS, _CASES_PER_BAND = 20, 200
 
 
 def fit_change_model(training: DataFrame) -> dict[str, float]:
@@ -71,26 +73,35 @@ def death_rate_forecast(spark: SparkSession, input_dir: str, output_dir: str | N
 def forecast_intervals(spark: SparkSession, input_dir: str, coverage: float = 0.8) -> DataFrame:
     """Put a range around each held-out forecast that should hold the outcome in `coverage` of all cases.
 
-    The range is that of the training errors, relative to the rate's level: near zero, ln(1 + rate) hardly
-    moves.
+    The range is that of the training errors among cases with a similar rate the year before, since the errors of
+    high and low rates differ by orders of magnitude.
     """
     cases = forecast_cases(Inputs(spark, input_dir))
-    change = predicted_change(fit_change_model(cases.training))
-    error = (F.col("change") - change) / F.col("level")
-    on_grid = F.round(F.greatest(F.least(error, F.lit(_ERROR_LIMIT)), F.lit(-_ERROR_LIMIT)), _ERROR_DIGITS)
-    tails = F.percentile(on_grid, [(1 - coverage) / 2, (1 + coverage) / 2])
-    below, above = cases.training.where(F.col("level") > 0).agg(tails).first()[0] or (0.0, 0.0)
+    change, band = predicted_change(fit_change_model(cases.training)), _rate_band(cases.training)
+    errors = cases.training.select(band.alias("band"), (F.col("change") - change).alias("error"))
+    tails = exact_quantiles(errors, ["band"], "error", below=(1 - coverage) / 2, above=(1 + coverage) / 2)
     centre = F.col("previous_log") + change
-    return cases.held_out.select(
+    return lookup_join(cases.held_out.withColumn("band", band), tails, ["band"], "left").select(
         "country",
         "year",
         "actual",
-        from_log(centre + min(below, 0.0) * F.col("level")).alias("lower_bound"),
+        from_log(centre + F.least("below", F.lit(0.0))).alias("lower_bound"),
         from_log(centre).alias("predicted"),
-        from_log(centre + max(above, 0.0) * F.col("level")).alias("upper_bound"),
+        from_log(centre + F.greatest("above", F.lit(0.0))).alias("upper_bound"),
     )
 
 
+def _rate_band(training: DataFrame) -> Column:
+    """The number of a case's band. Zero rates have their own, and the others hold about equally many cases."""
+    rate = F.col("previous_rate")
+    positive = training.where(rate > 0)
+    count, lowest, highest = training.agg(F.count_if(rate > 0), F.min(rate), F.max(rate)).first()
+    bands = min(_BANDS, count // _CASES_PER_BAND)
+    edges = positive.approxQuantile("previous_rate", [at / bands for at in range(1, bands)], 0.001) if bands > 1 else []
+    edges = {edge for edge in [*edges, *([0.0] if lowest == 0 else [])] if edge < highest}
+    return total([F.lit(0), *((rate > edge).cast("int") for edge in sorted(edges))])
+
+
 def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate for each held-out year the chance that a country's death rate falls, from earlier years alone."""
     cases = forecast_cases(Inputs(spark, input_dir))
@@ -102,20 +113,18 @@ def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str |
     training = with_features(cases.training.withColumns(outcome), signals)
     held_out = with_features(cases.held_out.withColumns(outcome), signals)
     base_rate = training.agg(F.avg("improving")).first()[0]
+    lake = Lake.at(spark, output_dir)
+    parameters = {"first_held_out_year": cases.first_held_out_year, "ridge": _CLASSIFIER_RIDGE}
     if base_rate in (None, 0, 1):
-        # With one outcome or none there is nothing to tell apart.
-        chance = F.lit(0.5 if base_rate is None else base_rate)
-        return held_out.select("country", "year", "improving", chance.alias("probability"))
+        # With one outcome or none there is nothing to tell apart, and every case gets the same chance.
+        chance = 0.5 if base_rate is None else base_rate
+        metrics = {"held_out_roc_area": None if held_out.isEmpty() else 0.5}
+        save_model(lake, "improving", parameters, metrics, coefficients={"constant_probability": chance})
+        return held_out.select("country", "year", "improving", F.lit(chance).alias("probability"))
 
     model = LogisticRegression(labelCol="improving", regParam=_CLASSIFIER_RIDGE).fit(training)
     scored = model.transform(held_out)
-    area = None if scored.isEmpty() else BinaryClassificationEvaluator(labelCol="improving").evaluate(scored)
-    save_model(
-        Lake.at(spark, output_dir),
-        "improving",
-        parameters={"first_held_out_year": cases.first_held_out_year, "ridge": _CLASSIFIER_RIDGE},
-        metrics={"held_out_roc_area": area},
-        coefficients=dict(zip(signals, model.coefficients.toArray().tolist(), strict=True), intercept=model.intercept),
-        model=model,
-    )
+    area = None if scored.isEmpty() else BinaryClassificationEvaluator(labelCol="improving", numBins=0).evaluate(scored)
+    coefficients = dict(zip(signals, model.coefficients.toArray().tolist(), strict=True), intercept=model.intercept)
+    save_model(lake, "improving", parameters, {"held_out_roc_area": area}, coefficients, model)
     return scored.select("country", "year", "improving", vector_to_array("probability")[1].alias("probability"))

@@ -22,14 +22,16 @@ def _cosine_axes(size: int) -> np.ndarray:
     return waves / np.linalg.norm(waves, axis=1, keepdims=True)
 
 
-def similar_trajectories(spark: SparkSession, input_dir: str, peers: int = 5) -> DataFrame:
+def similar_trajectories(spark: SparkSession, input_dir: str, peers: int = 5, closest_cells: int = 6) -> DataFrame:
     """Name each place's nearest `peers` by its log death rates of the last ten years.
 
-    The search is exact. Places that lack one of these years take no part.
+    A place is compared with a few thousand others at most, so among many places a true peer is now and then missed.
+    Distances are exact. Places that lack one of these years take no part.
     """
     trajectories = recent_trajectories(Inputs(spark, input_dir).series(DEATH_RATE), YEARS)
     points = trajectories.select(F.col("country").alias("name"), F.col("trajectory").alias("vector"))
-    return nearest_neighbours(points, peers, _cosine_axes(YEARS)).toDF("country", "peer_rank", "peer", "distance")
+    nearest = nearest_neighbours(points, peers, _cosine_axes(YEARS), closest_cells=closest_cells)
+    return nearest.toDF("country", "peer_rank", "peer", "distance")
 
 
 def trajectory_clusters(spark: SparkSession, input_dir: str, clusters: int = 5) -> DataFrame:

@@ -34,6 +34,15 @@ def newest_first(name: str, *details: str) -> Column:
     return F.struct((-F.unix_micros("last_modified")).alias("age"), name, "last_modified", *details)
 
 
+def iso_instant(text: Column) -> Column:
+    """An ISO 8601 date or time as an instant, in UTC unless it names an offset. Any other text gives null."""
+    date, time = r"[0-9]{4}-[0-9]{2}-[0-9]{2}", r"[T ][0-9]{2}:[0-9]{2}"
+    with_time = F.regexp_replace(text, rf"\A{date}\z", "$0T00:00")
+    with_seconds = F.regexp_replace(with_time, rf"\A{date}{time}(?!:)", "$0:00")
+    with_zone = F.regexp_replace(with_seconds, rf"\A{date}{time}[:.0-9]+\z", "$0Z")
+    return F.when(with_time.rlike(rf"\A{date}{time}"), with_zone.try_cast("timestamp"))
+
+
 def utc_clock(instant: Column | str) -> Column:
     """What a UTC clock shows at an instant, whatever the session's time zone."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")

@@ -1,23 +1,13 @@
-"""Files in formats that Spark has no writer for, written and read by the tasks themselves through Arrow."""
+"""Folders for new archives and token stores, and random access to their files from tasks."""
 
 import io
-import re
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from panelworks.storage import folders
-
-_BUFFER_BYTES = 1 << 20
-
-
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a URI or an absolute local path, and the path within it."""
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+from panelworks.storage.files import BUFFER_BYTES, locate
 
 
 def unused_folder(spark: SparkSession, path: str) -> str:
@@ -27,22 +17,8 @@ def unused_folder(spark: SparkSession, path: str) -> str:
     return folders.qualified_uri(spark, path)
 
 
-@contextmanager
-def create_file(folder: str, name: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears under its name only when it is whole.
-
-    A lost task leaves at most a hidden file, and its next attempt gives the same name the same content.
-    """
-    file_system, path = locate(folder)
-    file_system.create_dir(path)
-    unfinished = f"{path}/.{name}.{uuid.uuid4().hex}"
-    with file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as stream:
-        yield stream
-    file_system.move(unfinished, f"{path}/{name}")
-
-
 def open_file(file_system: fs.FileSystem, path: str) -> io.BufferedReader:
-    return io.BufferedReader(file_system.open_input_file(path), _BUFFER_BYTES)
+    return io.BufferedReader(file_system.open_input_file(path), BUFFER_BYTES)
 
 
 def file_range(uri: str, offset: int, size: int) -> pa.Buffer:

@@ -22,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelworks.llm.addressable_codes import CHUNK_BITS, LEVEL_TYPES, Codes, Level, encode
-from panelworks.llm.files import create_file, file_range, unused_folder
+from panelworks.llm.files import file_range, unused_folder
 from panelworks.llm.ragged import equal_runs, offsets_of, to_blobs
 from panelworks.llm.tasks import PORTION_BYTES, Columns, id_and_text, map_partitions, portions
 from panelworks.llm.tokens import ID_TYPE, Encoder
 from panelworks.operators.skew import lookup_join, spread
+from panelworks.storage.files import create_file
 from panelworks.storage.folders import qualified_uri
 from panelworks.storage.scratch import materialize
 

@@ -12,11 +12,12 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.llm.files import create_file, unused_folder
+from panelworks.llm.files import unused_folder
 from panelworks.llm.tasks import Columns, map_partitions, or_empty, portion_slices
 from panelworks.llm.warc_format import format_record, gzip_member
 from panelworks.llm.warc_source import read_warc
 from panelworks.operators.skew import lookup_join
+from panelworks.storage.files import create_file
 from panelworks.storage.scratch import materialize
 
 RESPONSE, REVISIT = "response", "revisit"

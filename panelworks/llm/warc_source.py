@@ -18,9 +18,10 @@ from pyspark.sql import datasource as ds
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelworks.llm.files import locate, open_file
+from panelworks.llm.files import open_file
 from panelworks.llm.ragged import slices_within
 from panelworks.llm.warc_format import DamagedArchiveError, Record, read_records
+from panelworks.storage.files import locate
 from panelworks.storage.folders import qualified_uri
 
 _ARCHIVE_NAME = re.compile(r"[^._].*\.(warc|wet|wat)(\.gz)?")

@@ -1,8 +1,9 @@
-"""Exact nearest neighbours, without comparing every point with every other.
+"""Nearest neighbours, without comparing every point with every other.
 
 Space is cut into cells of bounded size, by repeatedly quartering each full cell along its widest
 axis. A point's neighbours in its own cell give it a radius within which the true ones must lie, and
-it then visits only the cells that reach into that radius.
+it then visits only the cells that reach into that radius. In many dimensions these grow in number with
+the points, so the search can be limited to the closest few, which hold nearly all true neighbours.
 """
 
 import math
@@ -29,13 +30,17 @@ _MAX_LEVELS = 30
 _SLACK = 1e-9
 
 _PROBES_PER_BLOCK = 128
+_VISITORS_PER_RESIDENT = 8
 
 
-def nearest_neighbours(points: DataFrame, k: int, axes: np.ndarray, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, axes: np.ndarray, cell_size: int = 1024, closest_cells: int | None = None
+) -> DataFrame:
     """For each row of `name, vector`: `name, rank, neighbour, distance` of its k nearest others, ties by name.
 
     The rows of `axes` are orthonormal directions along which cells are cut. Any give the same result,
-    but those that follow the spread of the points give it sooner.
+    but those that follow the spread of the points give it sooner. The search is exact unless `closest_cells`
+    says how many cells a point may visit, which fixes the work per point however many points there are.
     """
     points = materialize(points)
     # Equal vectors are searched for once. A point is among its own k + 1 nearest, and since ties go by
@@ -62,9 +67,16 @@ def nearest_neighbours(points: DataFrame, k: int, axes: np.ndarray, cell_size: i
         return pd.concat(found)
 
     searchers = materialize(spread(placed, "cell").groupBy("cell").applyInPandas(tighten, placed.schema))
-    probes = _reachable_cells(searchers, levels, len(axes)).select("cell", "name", "vector", "radius")
-    residents = spread(placed.select("cell", "name", "vector"), "cell").groupBy("cell")
-    visits = spread(probes, "cell").groupBy("cell").cogroup(residents)
+    probes = _reachable_cells(searchers, levels, len(axes), closest_cells).select("cell", "name", "vector", "radius")
+    probes = materialize(probes)
+    # A cell with many visitors receives them in several sittings, each with its own copy of the residents.
+    sittings = probes.groupBy("cell").agg(F.ceil(F.count("*") / (_VISITORS_PER_RESIDENT * cell_size)).alias("sittings"))
+    sittings = materialize(sittings)
+    visitors = lookup_join(probes, sittings, ["cell"]).withColumn("sitting", F.pmod(F.xxhash64("name"), "sittings"))
+    residents = placed.select("cell", "name", "vector").join(sittings, "cell")
+    residents = residents.withColumn("sitting", F.explode(F.sequence(F.lit(0), F.col("sittings") - 1)))
+    visitors, residents = (spread(side, "cell", "sitting").groupBy("cell", "sitting") for side in (visitors, residents))
+    visits = visitors.cogroup(residents)
     found = visits.applyInPandas(search, "searcher string, neighbour string, distance double")
 
     turn = F.row_number().over(Window.partitionBy("searcher").orderBy("distance", "neighbour"))
@@ -121,19 +133,23 @@ def _quarter(placed: DataFrame, full: DataFrame, dimensions: int) -> DataFrame:
     return lookup_join(placed, cuts, ["cell"], "left").withColumns(moved).select(*placed.columns)
 
 
-def _reachable_cells(searchers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+def _reachable_cells(searchers: DataFrame, levels: list[DataFrame], dimensions: int, most: int | None) -> DataFrame:
     """Each searcher once per final cell whose box lies within its radius, found from the top cell down."""
     position, low, high = F.col("position"), F.col("low"), F.col("high")
     gap = _length(F.greatest(low[at] - position[at], position[at] - high[at], F.lit(0.0)) for at in range(dimensions))
-    probes = searchers
-    for cells in levels:
+    closeness = F.row_number().over(Window.partitionBy("name").orderBy("gap", "cell"))
+    probes = searchers.withColumn("gap", F.lit(0.0))
+    for depth, cells in enumerate(levels, start=1):
         parts = cells.select(F.expr(f"cell div {_FAN_OUT}").alias("cell"), F.col("cell").alias("part"), low, high)
         probes = (
             lookup_join(probes, parts, ["cell"], "left")
-            .where(F.isnull("part") | (gap <= F.col("radius") + _SLACK))
+            .withColumn("gap", F.when(F.isnull("part"), F.col("gap")).otherwise(gap))
+            .where(F.col("gap") <= F.col("radius") + _SLACK)
             .withColumn("cell", F.coalesce("part", "cell"))
-            .select(*searchers.columns)
+            .select(*searchers.columns, "gap")
         )
+        if most is not None and _FAN_OUT**depth > most:
+            probes = probes.withColumn("turn", closeness).where(F.col("turn") <= most).drop("turn")
     return probes
 
 

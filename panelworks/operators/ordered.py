@@ -97,6 +97,14 @@ def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFram
     return middle.groupBy(*group).agg(F.avg(value).alias("median"))
 
 
+def exact_quantiles(rows: DataFrame, group: Sequence[str], value: str, **shares: float) -> DataFrame:
+    """Per group and under each given name, the least value that this share of a non-null column does not exceed."""
+    distinct = rows.groupBy(*group, value).agg(F.count("*").alias("rows"))
+    reached = (F.col("rows_before") + F.col("rows")) / F.col("rows_total")
+    quantiles = (F.min(F.when(reached >= share, F.col(value))).alias(name) for name, share in shares.items())
+    return with_running_totals(distinct, group, [value], ["rows"]).groupBy(*group).agg(*quantiles)
+
+
 def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     # Range bounds come from a sample, so the result is stored: all its readers must see the same ranges.
     return materialize(rows.repartitionByRange(*group, *order).withColumn(_RANGE, F.spark_partition_id()))

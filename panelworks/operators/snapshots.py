@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.operators.cleaning import valid_records
+from panelworks.operators.pruning import selective_join, with_values_of
 from panelworks.operators.skew import lookup_join
 from panelworks.presets import MALARIA
+from panelworks.storage.scratch import materialize
 
 
 def panel_feeds(feeds: DataFrame) -> DataFrame:
@@ -26,15 +28,21 @@ def newest_snapshot_ids(records: DataFrame) -> DataFrame:
     return snapshots.groupBy("dataset_name").agg(F.max("snapshot_id").alias("snapshot_id"))
 
 
+def records_of(records: DataFrame, snapshots: DataFrame, how: str = "inner") -> DataFrame:
+    """Join records to a stored list of some of their snapshots. The scan skips the runs that none of these is from."""
+    of_their_runs = with_values_of(records, snapshots, "snapshot_id")
+    return selective_join(of_their_runs, snapshots, ["dataset_name", "snapshot_id"], how)
+
+
 def newest_records(records: DataFrame) -> DataFrame:
     """The records of each feed's newest snapshot. The whole snapshot wins; older rows never fill in."""
-    return lookup_join(records, newest_snapshot_ids(records), ["dataset_name", "snapshot_id"], "left_semi")
+    return records_of(records, materialize(newest_snapshot_ids(records)), "left_semi")
 
 
 def current_records(records: DataFrame, feeds: DataFrame) -> DataFrame:
     """The valid records of each panel feed's newest snapshot, with the feed's `measure`."""
-    newest = newest_snapshot_ids(records).join(panel_feeds(feeds), "dataset_name")
-    return valid_records(lookup_join(records, newest, ["dataset_name", "snapshot_id"]))
+    newest = materialize(newest_snapshot_ids(records).join(panel_feeds(feeds), "dataset_name"))
+    return valid_records(records_of(records, newest))
 
 
 def snapshot_calendar(records: DataFrame) -> DataFrame:

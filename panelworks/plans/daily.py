@@ -1,5 +1,7 @@
 """The end-to-end runs. Each stage starts from what the one before it stored, so any of them can be retried."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelworks.plans.gold import publish_features, report_shape
@@ -27,7 +29,12 @@ def transform_landed(spark: SparkSession, input_dir: str, output_dir: str, stric
 
 
 def daily_refresh(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, strict: bool = False, resume: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    strict: bool = False,
+    resume: bool = False,
+    tags: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Go from the day's CSV responses to a new feature table: ingest, clean, build features.
 
@@ -35,7 +42,7 @@ def daily_refresh(
     skips snapshots that have already landed, and `strict` stops at a feed that cannot be cleaned.
     """
     lake = Lake.at(spark, output_dir)
-    ingest(Inputs(spark, input_dir), lake, resume)
+    ingest(Inputs(spark, input_dir), lake, resume, tags=tags)
     return transform_landed(spark, input_dir, lake.root, strict)
 
 

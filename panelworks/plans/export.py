@@ -4,17 +4,16 @@ import logging
 import uuid
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import last_positions, record_of
 from panelworks.functions.snapshots import snapshot_file_name, utc_clock
-from panelworks.operators.skew import lookup_join, spread
 from panelworks.plans.ingest import FETCH_OUTCOME_SCHEMA, fetch_outcomes
 from panelworks.plans.reporting import log_outcomes
-from panelworks.sources.files import read_exported_envelopes
 from panelworks.sources.responses import response_records, usable_responses
 from panelworks.sources.tables import Inputs
+from panelworks.storage.files import read_text_files, write_text_files
 from panelworks.storage.lake import Lake, TableSpec
 from panelworks.storage.scratch import materialize
 
@@ -22,38 +21,39 @@ logger = logging.getLogger(__name__)
 
 EXPORT_REPORT = TableSpec("reports/export", FETCH_OUTCOME_SCHEMA)
 
+_PORTABLE_NAME = r"\A[\p{L}\p{N}][\p{L}\p{N} _.-]*\z"
+_MAX_NAME_BYTES = 240
+
 
 def export_documents(inputs: Inputs, lake: Lake) -> DataFrame:
     """Write one document per usable response to a new folder under `staging`, and return them as read back.
 
-    Records are rendered where their lines lie. They are then sorted into their document's file as
-    lines of text, so that writing never holds a document in memory. If a run fetched a feed twice, the
-    later response gets the file.
+    Records are rendered where their lines lie, and then streamed into their document's file, so that writing
+    never holds a document in memory. The files lie side by side in `documents`. One whose name a file system
+    might refuse is stored under a hash, and the table `index` beside them gives each file's proper name. If a
+    run fetched a feed twice, the later response gets the file.
     """
     lines = inputs.table("feed_lines")
     responses = usable_responses(inputs.table("feeds"), inputs.table("fetches"), lines)
-    extents = (
-        response_records(responses, lines)
-        .groupBy("fetch_id")
-        .agg(F.count("*").alias("record_count"), F.max("line_no").alias("last_record_no"))
-    )
-    latest_first = Window.partitionBy("file_name").orderBy(F.desc("fetched_at"), F.desc("fetch_id"))
-    candidates = materialize(
-        responses.join(extents, "fetch_id", "left")
-        .fillna({"record_count": 0})
+    ends = response_records(responses, lines).groupBy("fetch_id").agg(F.max("line_no").alias("last_record_no"))
+    file_name = F.col("file_name")
+    is_portable = file_name.rlike(_PORTABLE_NAME) & (F.octet_length(file_name) <= _MAX_NAME_BYTES)
+    documents = materialize(
+        responses.where("prevails")
+        .join(ends, "fetch_id", "left")
         .withColumns({"file_name": snapshot_file_name(), "positions": last_positions(F.col("header"))})
-        .withColumn("status", F.when(F.row_number().over(latest_first) == 1, "exported").otherwise("superseded"))
+        .withColumn("name", F.when(is_portable, file_name).otherwise(F.concat(F.sha2(file_name, 256), F.lit(".json"))))
     )
-    documents = candidates.where(F.col("status") == "exported")
 
     folder = lake.path(f"staging/{datetime.now(UTC):%Y%m%d_%H%M%S}-{uuid.uuid4().hex[:8]}")
-    text = _document_lines(documents, lines).withColumn("document", F.url_encode("file_name"))
-    ordered = spread(text, "document").sortWithinPartitions("document", "part", "line_no")
-    ordered.select("document", "text").write.partitionBy("document").text(folder)
+    written = write_text_files(_document_lines(documents, lines), f"{folder}/documents", ["part", "line_no"])
+    index = documents.join(written, "name").select("name", "file_name", F.current_timestamp().alias("last_modified"))
+    index.write.parquet(f"{folder}/index")
     logger.info("Documents staged in %s", folder)
 
-    log_outcomes(logger, "Fetches", lake.table(EXPORT_REPORT).replace(fetch_outcomes(inputs, candidates)))
-    return lookup_join(read_exported_envelopes(inputs.spark, folder), documents, ["file_name"])
+    outcomes = responses.withColumn("status", F.when(F.col("prevails"), "exported").otherwise("superseded"))
+    log_outcomes(logger, "Fetches", lake.table(EXPORT_REPORT).replace(fetch_outcomes(inputs, outcomes)))
+    return read_text_files(documents.drop("positions"), f"{folder}/documents", "name")
 
 
 def _document_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,7 +70,8 @@ def _document_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     separator = F.when(F.col("line_no") < F.col("last_record_no"), ",").otherwise("")
 
     def part(rows: DataFrame, number: int, text: Column, line_no: Column) -> DataFrame:
-        return rows.select("file_name", F.lit(number).alias("part"), line_no.alias("line_no"), text.alias("text"))
+        line = F.concat(text, F.lit("\n")).alias("text")
+        return rows.select("name", F.lit(number).alias("part"), line_no.alias("line_no"), line)
 
     return (
         part(documents, 0, opening, F.lit(0))

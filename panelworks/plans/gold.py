@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 FEATURE_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in feature_types().items())
 
-FEATURES = TableSpec("gold/features", FEATURE_SCHEMA, key=("country",))
+FEATURES = TableSpec("gold/features", FEATURE_SCHEMA, key=("country",), published=True, sort_by=("country", "year"))
 
 FEATURE_SUMMARY = TableSpec(
     "reports/features", "row_count bigint, column_count int, country_count bigint, min_year bigint, max_year bigint"

@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelworks.operators.features import build_features, value_range, with_normalized
+from panelworks.functions.numbers import rescale
+from panelworks.operators.features import build_features
+from panelworks.operators.lookups import flag_aggregates, with_region_unskewed
+from panelworks.operators.pruning import selective_join
 from panelworks.operators.skew import lookup_join
 from panelworks.operators.snapshots import current_records
 from panelworks.plans.gold import FEATURES, publish_features
@@ -14,10 +17,17 @@ from panelworks.storage.scratch import materialize
 _POINT = ["measure", "country", "year"]
 _SERIES_SCHEMA = "measure string, country string, year bigint, value double"
 
+# Once this share of all rows belongs to changed countries, a rebuild is cheaper than a patch.
+_REBUILD_SHARE = 0.9
+
 MERGED_SERIES = TableSpec("silver/series", f"{_SERIES_SCHEMA}, previous_value double, action string")
 
-# The series that the feature table was last built from, labelled with the number of that table's version.
-FEATURE_INPUTS = TableSpec("gold/feature_inputs", _SERIES_SCHEMA)
+# What each country's features were last built from, labelled with the number of the feature table's version.
+FEATURE_INPUTS = TableSpec(
+    "gold/country_fingerprints",
+    """country string, rows bigint, first_year bigint, last_year bigint, checksums array<decimal(38, 0)>,
+    who_region string, is_aggregate_region boolean""",
+)
 
 
 def merge_series(table: Table, records: DataFrame) -> DataFrame:
@@ -51,36 +61,54 @@ def silver_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     return merge_series(table, current_records(inputs.table("bronze_records"), inputs.table("feeds")))
 
 
-def changed_countries(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The countries whose rows, counted with repeats, differ between two states of the series."""
-    signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-    balance = signed.groupBy(*_POINT, "value").agg(F.sum("sign").alias("balance"))
-    return balance.where(F.col("balance") != 0).select("country").distinct()
+def country_fingerprints(series: DataFrame, inputs: Inputs) -> DataFrame:
+    """One row per country, which changes if its rows, counted with repeats, or its entries in the lookups do."""
+    # Sums do not depend on the order of the rows, and two of them make 128 bits.
+    hashes = (F.xxhash64(F.lit(seed), "measure", "year", "value").cast("decimal(28, 0)") for seed in (1, 2))
+    summaries = series.groupBy("country").agg(
+        F.count("*").alias("rows"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.array(*map(F.sum, hashes)).alias("checksums"),
+    )
+    return flag_aggregates(with_region_unskewed(summaries, inputs.table("places")), inputs.table("aggregate_names"))
 
 
 def refresh_features(series: DataFrame, inputs: Inputs, lake: Lake) -> DataFrame:
     """Bring the stored feature table to the state `series`, and return the countries that had to be redone.
 
-    The whole table is built if it is not known what it was built from: on the first run, after a stop
-    between the two writes below, or after another job replaced it. A change to the lookups alone is
-    not noticed.
+    Only these countries' rows are shuffled, and only the files that hold them are rewritten. The whole table is
+    built if most of it changed, or if it is not known what it was built from: on the first run, after a stop between
+    the two writes below, or after another job replaced it.
     """
     features, built_from = lake.table(FEATURES), lake.table(FEATURE_INPUTS)
-    series = materialize(series.select(*_POINT, "value"))
-    if _in_step(lake):
-        changed = materialize(changed_countries(built_from.read(), series))
-        affected = materialize(lookup_join(series, changed, ["country"], "left_semi"))
+    series = series.select(*_POINT, "value")
+    new = materialize(country_fingerprints(series, inputs))
+    old = built_from.read() if _in_step(lake) else built_from.no_rows()
+    old_state, new_state = (
+        side.select("country", F.struct(*old.columns).alias(name)) for side, name in ((old, "old"), (new, "new"))
+    )
+    is_changed = ~F.col("old").eqNullSafe(F.col("new"))
+    compared = materialize(old_state.join(new_state, "country", "full"))
+    changed = compared.where(is_changed).select("country")
+    changed_share, old_years, new_years = compared.agg(
+        F.try_divide(F.sum(F.when(is_changed, F.col("new.rows")).otherwise(0)), F.sum("new.rows")),
+        *(F.array(F.min(f"{side}.first_year"), F.max(f"{side}.last_year")) for side in ("old", "new")),
+    ).first()
+
+    if changed_share is None or changed_share > _REBUILD_SHARE:
+        publish_features(materialize(series), inputs, lake)
+    else:
+        affected = materialize(selective_join(series, changed, ["country"], "left_semi"))
         redone = build_features(affected, inputs.table("places"), inputs.table("aggregate_names"))
-        if _year_range(built_from.read()) == _year_range(series):
-            features.patch(remove=changed, add=with_normalized(redone, "year", series))
+        scaled = {"year_normalized": rescale(F.col("year"), *(F.lit(year).cast("long") for year in new_years))}
+        if old_years == new_years:
+            features.patch(remove=changed, add=redone.withColumns(scaled))
         else:
             # A new first or last year moves `year_normalized` in every row, though no other feature.
             untouched = lookup_join(features.read(), changed, ["country"], "left_anti")
-            features.replace(with_normalized(untouched.unionByName(redone), "year", series))
-    else:
-        changed = series.select("country").distinct()
-        publish_features(series, inputs, lake)
-    built_from.replace(series, label=str(features.last_version().number))
+            features.replace(untouched.unionByName(redone).withColumns(scaled).orderBy(*FEATURES.sort_by))
+    built_from.replace(new, label=str(features.last_version().number))
     return changed
 
 
@@ -89,15 +117,11 @@ def _in_step(lake: Lake) -> bool:
     return features is not None and built_from is not None and built_from.label == str(features.number)
 
 
-def _year_range(series: DataFrame) -> tuple[int | None, int | None]:
-    return tuple(series.agg(value_range("year")).first()[0])
-
-
 def gold_incremental_refresh(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Patch the stored feature table with the newest run, recomputing only the countries that changed.
 
     Without a stored table to start from, that of all earlier runs is built first. `refreshed` marks the rows of
-    the countries that the newest run changed.
+    the countries that the newest run, or a new entry in the lookups, changed.
     """
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     records, feeds = inputs.table("bronze_records"), inputs.table("feeds")

@@ -13,8 +13,8 @@ from panelworks.functions.delimited import column_position
 from panelworks.functions.snapshots import newest_first, snapshot_name_parts
 from panelworks.operators.cleaning import is_complete, missing_columns, needed_columns, typed_records
 from panelworks.operators.lookups import flag_aggregates
-from panelworks.operators.skew import lookup_join
-from panelworks.operators.snapshots import newest_records
+from panelworks.operators.pruning import selective_join
+from panelworks.operators.snapshots import by_run
 from panelworks.plans.reporting import log_outcomes
 from panelworks.sources.envelopes import explode_records, parse_envelopes
 from panelworks.sources.tables import Inputs
@@ -29,6 +29,7 @@ SILVER = TableSpec(
     "silver/measures",
     "dataset_name string, measure string, country string, year bigint, value double, is_aggregate_region boolean",
     partition_by=("measure",),
+    published=True,
 )
 
 CLEANING_REPORT = TableSpec(
@@ -55,7 +56,7 @@ def newest_files(feeds: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 def newest_documents(feeds: DataFrame, envelopes: DataFrame) -> DataFrame:
     """`newest_files`, parsed and checked. Files are chosen by name and time alone, so no other body is parsed."""
-    parsed = parse_envelopes(lookup_join(envelopes, newest_files(feeds, envelopes), ["file_name"]))
+    parsed = parse_envelopes(selective_join(envelopes, materialize(newest_files(feeds, envelopes)), ["file_name"]))
     return _with_status(parsed.withColumn("record_count", F.array_size("data")))
 
 
@@ -93,7 +94,8 @@ def clean_landed(inputs: Inputs, lake: Lake, strict: bool = False) -> DataFrame:
     """Replace the clean tables from each feed's latest snapshot in the snapshot store, and return their rows."""
     store = SnapshotStore(lake)
     feeds = inputs.table("feeds").select("dataset_name", "measure_column", "measure")
-    newest = newest_records(store.manifest()).withColumnRenamed("columns", "header").join(feeds, "dataset_name")
+    manifest = store.manifest().withColumn("is_newest", F.lead("snapshot_id").over(by_run()).isNull())
+    newest = manifest.where("is_newest").withColumnRenamed("columns", "header").join(feeds, "dataset_name")
     positions = {cell: column_position(F.col("header"), name) for cell, name in needed_columns().items()}
     snapshots = materialize(_with_status(newest).withColumns(positions))
     records = store.records(snapshots.where(F.col("status") == "ready"))

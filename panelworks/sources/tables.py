@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from panelworks.operators.columns import require_columns
 from panelworks.operators.figures import yearly_figures
 from panelworks.presets import DEATH_RATE, DEATHS, INCIDENCE
+from panelworks.storage import folders
 
 SCHEMAS = {
     "feeds": "dataset_name string, source_url string, bronze_prefix string, measure_column string, measure string",
@@ -27,6 +28,8 @@ SCHEMAS = {
 
 SERIES_TABLES = {DEATHS: "deaths_series", DEATH_RATE: "death_rate_series", INCIDENCE: "incidence_series"}
 
+LOOKUP_TABLES = ("feeds", "places", "aggregate_names")
+
 
 class Inputs:
     """A folder that holds each table as `<name>.parquet`, be that one file or a folder of many."""
@@ -35,6 +38,9 @@ class Inputs:
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def has(self, name: str) -> bool:
+        return folders.exists(self.spark, self.path(name))
+
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 

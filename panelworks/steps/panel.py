@@ -12,7 +12,11 @@ from panelworks.storage.lake import Lake, TableSpec
 
 _KEY = ["country", "year"]
 
-PANEL = TableSpec("gold/panel", ", ".join(["country string, year bigint", *(f"{m} double" for m in MALARIA.measures)]))
+PANEL = TableSpec(
+    "gold/panel",
+    ", ".join(["country string, year bigint", *(f"{measure} double" for measure in MALARIA.measures)]),
+    published=True,
+)
 
 
 def panel_outer_join(spark: SparkSession, input_dir: str) -> DataFrame:

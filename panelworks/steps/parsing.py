@@ -7,7 +7,7 @@ from panelworks.functions.delimited import last_positions, record_of
 from panelworks.functions.text import normalize_name
 from panelworks.operators.cleaning import target_name
 from panelworks.plans.silver import document_cells, newest_documents
-from panelworks.sources.responses import response_records, usable_responses, with_record_counts
+from panelworks.sources.responses import response_records, usable_responses
 from panelworks.sources.tables import Inputs
 
 
@@ -32,8 +32,9 @@ def delimited_to_records(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def snapshot_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the provenance, record count and columns that ingestion would record for each response."""
-    counted = with_record_counts(*_responses_and_lines(spark, input_dir)).withColumnRenamed("header", "columns")
-    return counted.select("dataset_name", "snapshot_id", "fetched_at", "source_url", "record_count", "columns")
+    responses, _ = _responses_and_lines(spark, input_dir)
+    columns = F.col("header").alias("columns")
+    return responses.select("dataset_name", "snapshot_id", "fetched_at", "source_url", "record_count", columns)
 
 
 def normalize_column_names(spark: SparkSession, input_dir: str) -> DataFrame:

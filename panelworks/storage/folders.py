@@ -1,6 +1,7 @@
 """Folder access through Hadoop, so that every location may be a URI of any file system Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,29 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"{source} could not be moved to {target}")
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new text file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(bytearray(text.encode()))
+    move(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 class TemporaryFolder:
     """A folder made here, under a new name, that is gone again when the application ends."""
 

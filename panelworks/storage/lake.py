@@ -1,12 +1,14 @@
-"""Output tables: Parquet folders that change all at once or not at all.
+"""Output tables: Parquet folders that a failed write leaves as they were.
 
 Overwriting a folder deletes the old rows before the new ones exist, and cannot read what it
-replaces. So every write goes to a new numbered folder, which counts once Spark has put its
-`_SUCCESS` marker there. A `full` folder holds the whole table, and a `patch` folder the changes to
-some keys. Nothing is ever deleted here. A table has one writer at a time.
+replaces. So every write goes to a new numbered folder first. The tables that users and later jobs read
+are then moved to a fixed path. Those in which a job keeps its own state stay where they were written.
+Nothing is ever deleted here. A table has one writer at a time.
 """
 
+import json
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -15,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelworks.operators.pruning import with_values_of
 from panelworks.operators.skew import lookup_join
 from panelworks.storage import folders
-from panelworks.storage.scratch import scratch_folder
+from panelworks.storage.scratch import materialize, scratch_folder
 
 # Patches are folded into a new full folder once there are this many, which keeps reading cheap.
 MAX_PATCHES = 8
@@ -27,12 +30,17 @@ _FOLDER_NAME = re.compile(r"(\d{8})-(full|patch)(?:-(.+))?")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's place in the lake and its columns. Rows are patched by `key`, which is never null."""
+    """A table's place in the lake and its columns. Rows are patched by `key`, which is never null.
+
+    A `published` table is plain Parquet at that place, and the files that a patch gives it are in `sort_by` order.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    published: bool = False
+    sort_by: tuple[str, ...] = ()
 
 
 class Version(NamedTuple):
@@ -43,7 +51,11 @@ class Version(NamedTuple):
 
 
 class Table:
-    """One output table. It has no rows until it is first written."""
+    """A table of numbered folders, each of which counts once it has its `_SUCCESS` marker.
+
+    A `full` folder holds the whole table, and a `patch` folder the changes to some keys. There are no
+    rows until the first write.
+    """
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
@@ -92,7 +104,7 @@ class Table:
         """The last finished full folder and the finished patches after it."""
         live = []
         for version in reversed(self._versions()):
-            if folders.exists(self.spark, f"{version.path}/_SUCCESS"):
+            if self._is_finished(version):
                 live.insert(0, version)
                 if version.kind == "full":
                     break
@@ -103,6 +115,9 @@ class Table:
         live = self.live_versions()
         return [version.path for version in self._versions() if live and version.number < live[0].number]
 
+    def _is_finished(self, version: Version) -> bool:
+        return folders.exists(self.spark, f"{version.path}/_SUCCESS")
+
     def _versions(self) -> list[Version]:
         names = filter(None, map(_FOLDER_NAME.fullmatch, folders.child_names(self.spark, self.path)))
         return [Version(int(name[1]), name[2], name[3], f"{self.path}/{name[0]}") for name in names]
@@ -125,10 +140,90 @@ class Table:
             self._write(self.read(), "full", label)
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> None:
+        self._store(rows, self._next_version(kind, label).path)
+
+    def _next_version(self, kind: str, label: str | None) -> Version:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = "-".join(filter(None, (f"{number:08d}", kind, label)))
+        return Version(number, kind, label, f"{self.path}/{name}")
+
+    def _store(self, rows: DataFrame, path: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.spec.partition_by).parquet(f"{self.path}/{name}")
+        writer.partitionBy(*self.spec.partition_by).parquet(path)
+
+
+class PublishedTable(Table):
+    """A table that any Parquet reader finds, with exactly its current rows, at `location`.
+
+    New files are written to a numbered folder under `path`, and then change places with those that they
+    replace. A patch replaces only the files that hold its keys. A writer that stops during these moves has
+    left a note of them, from which the next one finishes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, location: str):
+        super().__init__(spark, path, spec)
+        self.location = location
+
+    def read(self) -> DataFrame:
+        """The current rows. The frame is valid until the next write."""
+        if not folders.exists(self.spark, self.location):
+            return self.no_rows()
+        return self._files(self.location).select(*self._columns)
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The rows with one of the distinct, stored `keys`, and the `_file` of each. Other files are mostly skipped."""
+        rows = self._files(self.location).withColumn("_file", F.col("_metadata.file_name"))
+        return lookup_join(with_values_of(rows, keys, self.spec.key[0]), keys, self.spec.key, "left_semi")
+
+    def upsert(self, rows: DataFrame) -> None:
+        self.patch(remove=rows, add=rows)
+
+    def patch(self, remove: DataFrame, add: DataFrame, label: str | None = None) -> None:
+        rows, replaced, is_new = add.select(*self._columns), [], self.last_version() is None
+        if not is_new:
+            keys = materialize(remove.select(*self.spec.key).distinct())
+            replaced = [name for (name,) in self.rows_of(keys).select("_file").distinct().collect()]
+            if replaced:
+                neighbours = self._files(*(f"{self.location}/{name}" for name in replaced))
+                rows = rows.unionByName(lookup_join(neighbours, keys, self.spec.key, "left_anti"))
+        ordered = rows.orderBy(*self.spec.sort_by) if self.spec.sort_by else rows
+        self._write(ordered, "full" if is_new else "patch", label, replaced)
+
+    def last_version(self) -> Version | None:
+        self._finish_stopped_write()
+        return next(filter(self._is_finished, reversed(self._versions())), None)
+
+    def superseded_folders(self) -> list[str]:
+        last = self.last_version()
+        return [version.path for version in self._versions() if last and version.number < last.number]
+
+    def _files(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None, replaced: Sequence[str] = ()) -> None:
+        self._finish_stopped_write()
+        version = self._next_version(kind, label)
+        self._store(rows, f"{version.path}/new")
+        folders.write_note(self.spark, f"{version.path}/_MOVING", json.dumps(replaced))
+        self._swap(version)
+
+    def _finish_stopped_write(self) -> None:
+        for version in self._versions()[-1:]:
+            if folders.exists(self.spark, f"{version.path}/_MOVING"):
+                self._swap(version)
+
+    def _swap(self, version: Version) -> None:
+        new, old, note = (f"{version.path}/{name}" for name in ("new", "old", "_MOVING"))
+        if version.kind == "full":
+            moves = [(self.location, old), (new, self.location)] if folders.exists(self.spark, new) else []
+        else:
+            replaced = json.loads(folders.read_note(self.spark, note))
+            added = (name for name in folders.child_names(self.spark, new) if name.endswith(".parquet"))
+            moves = [(f"{self.location}/{name}", f"{old}/{name}") for name in replaced]
+            moves += [(f"{new}/{name}", f"{self.location}/{name}") for name in added]
+        for source, target in [*moves, (note, f"{version.path}/_SUCCESS")]:
+            if folders.exists(self.spark, source):
+                folders.move(self.spark, source, target)
 
 
 class Lake:
@@ -149,4 +244,6 @@ class Lake:
         return f"{self.root}/{name}"
 
     def table(self, spec: TableSpec) -> Table:
+        if spec.published:
+            return PublishedTable(self.spark, self.path(f"versions/{spec.name}"), spec, self.path(spec.name))
         return Table(self.spark, self.path(spec.name), spec)

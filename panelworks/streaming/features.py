@@ -15,6 +15,8 @@ RATE_FEATURES = TableSpec(
     """country string, year bigint, rate double, rate_lag1 double, rate_lag2 double, rate_lag3 double,
     rate_rolling3 double, rate_yoy_pct double, improving bigint""",
     key=("country",),
+    published=True,
+    sort_by=("country", "year"),
 )
 
 

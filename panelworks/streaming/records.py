@@ -38,6 +38,8 @@ PUBLISHED_VALUES = TableSpec(
     "live/published_values",
     f"dataset_name string, country string, year bigint, value double, first_at {_POSITION}, last_at {_POSITION}",
     key=_POINT,
+    published=True,
+    sort_by=_POINT,
 )
 
 REVISED_VALUES = TableSpec(
@@ -45,6 +47,8 @@ REVISED_VALUES = TableSpec(
     """dataset_name string, country string, year bigint, distinct_values bigint,
     first_published double, latest_published double, latest_snapshot_id string""",
     key=_POINT,
+    published=True,
+    sort_by=_POINT,
 )
 
 

@@ -5,8 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from panelworks.operators.skew import lookup_join
-from panelworks.storage.lake import Lake, Table
+from panelworks.storage.lake import Lake, PublishedTable
 from panelworks.storage.scratch import materialize, scratch_scope
 
 
@@ -46,7 +45,7 @@ def run_stream(
         query.stop()
 
 
-def merge_with_stored(batch: DataFrame, table: Table, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def merge_with_stored(batch: DataFrame, table: PublishedTable, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Aggregate a batch together with the table's rows of the keys that it touches.
 
     `combine` must accept its own output. If it only takes minima and maxima, a repeated batch changes nothing.
@@ -54,6 +53,5 @@ def merge_with_stored(batch: DataFrame, table: Table, combine: Callable[[DataFra
     arrived = materialize(combine(batch))
     if table.last_version() is None:
         return arrived
-    key = table.spec.key
-    stored = lookup_join(table.read().select(*arrived.columns), arrived.select(*key).distinct(), key, "left_semi")
+    stored = table.rows_of(materialize(arrived.select(*table.spec.key).distinct())).select(*arrived.columns)
     return materialize(combine(arrived.unionByName(stored)))

@@ -4,7 +4,6 @@ import os
 import random
 from collections import Counter
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,11 +60,3 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
 def library_ids(texts: list[str | None], end_id: int, name: str = "word_bpe_49k.json") -> list[list[int]]:
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
     return [[*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
-
-
-def sql_bag(statement: str, folder: str) -> tuple[list[str], Counter]:
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages", "labels"):
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
-        result = connection.sql(statement)
-        return list(result.columns), Counter(result.fetchall())

@@ -80,10 +80,9 @@ def write_inputs(folder: Path, **tables: list[tuple]) -> str:
 def sql_rows(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over a folder's input tables."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 

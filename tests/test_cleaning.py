@@ -82,7 +82,7 @@ def test_each_measure_is_a_sorted_parquet_table(spark, lake, configure):
     measures = {row.measure for row in silver_clean(spark, sample_folder("sf0.001"), lake.root).collect()}
     assert len(measures) > 1
     for measure in measures:
-        files = sorted(Path(lake.table(SILVER).last_version().path, f"measure={measure}").glob("*.parquet"))
+        files = sorted(Path(lake.path(SILVER.name), f"measure={measure}").glob("*.parquet"))
         keys = [(row["country"], row["year"]) for file in files for row in pq.read_table(file).to_pylist()]
         assert keys and keys == sorted(keys)
 

@@ -76,7 +76,7 @@ def test_a_report_is_shown_or_stored(spark, awkward_dir, lake, capsys):
     assert main(["fetch_outages", "--input", awkward_dir]) == 0
     assert "recovered_at" in capsys.readouterr().out
     assert main(["top_burden_places", "--input", awkward_dir, "--output", lake.root, "--top", "2"]) == 0
-    assert {row.burden_rank for row in spark.read.parquet(lake.path("reports/top_burden_places/*")).collect()} == {1, 2}
+    assert {row.burden_rank for row in spark.read.parquet(lake.path("reports/top_burden_places")).collect()} == {1, 2}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -15,6 +15,7 @@ from panelworks.plans.silver import CLEANING_REPORT
 from panelworks.presets import PanelSpec
 from panelworks.sources.tables import Inputs
 from panelworks.sql_definitions import load_sql
+from panelworks.steps.panel import sort_panel
 from tests.support import INF, assert_same_rows, feed, instant, response, sample_folder, snapshot, sql_rows, stamp
 
 # Country, year, deaths, death rate and incidence. None stands for no row at all.
@@ -88,7 +89,7 @@ def test_join_window_and_sort_share_one_shuffle(spark, capsys):
 def test_the_stored_table_is_sorted_across_its_files(spark, lake, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     gold_features(spark, sample_folder("sf0.001"), lake.root)
-    files = sorted(Path(lake.table(FEATURES).last_version().path).glob("*.parquet"))
+    files = sorted(Path(lake.path(FEATURES.name)).glob("*.parquet"))
     keys = [(row["country"], row["year"]) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1
     assert keys == sorted(keys)
@@ -119,7 +120,7 @@ def test_a_daily_refresh_falls_back_on_earlier_days_and_can_be_retried(spark, in
     assert_same_rows(lake.table(FEATURE_SUMMARY).read(), [(1, 22, 1, 2000, 2000)])
 
 
-def test_an_incremental_refresh_writes_only_the_changed_countries(spark, inputs, lake):
+def test_an_incremental_refresh_patches_the_published_table(spark, inputs, lake):
     steady = [("Steady", "2000", "1"), ("Steady", "2005", "2")]
     folder = inputs(
         feeds=[feed("a")],
@@ -130,8 +131,9 @@ def test_an_incremental_refresh_writes_only_the_changed_countries(spark, inputs,
     )
     expected = sql_rows(load_sql("gold_incremental_refresh"), folder)[1]
     assert_same_rows(gold_incremental_refresh(spark, folder, lake.root), expected)
-    patch = lake.table(FEATURES).last_version()
-    assert {row.country for row in spark.read.parquet(patch.path).collect()} == {"Gone", "New", "Doubled"}
+    assert lake.table(FEATURES).last_version().kind == "patch"
+    plain = pq.read_table(lake.path(FEATURES.name)).to_pylist()
+    assert_same_rows([tuple(row.values()) for row in plain], [row[:-1] for row in expected])
     assert_same_rows(gold_incremental_refresh(spark, folder, lake.root), [(*row[:-1], False) for row in expected])
 
     gold_features(spark, inputs(deaths_series=[("Foreign", 2000, 1.0)]), lake.root)
@@ -146,3 +148,23 @@ def test_one_vintage_can_be_replaced_alone(spark, inputs, lake):
     gold_vintages(spark, history("1"), lake.root)
     vintages = gold_vintages(spark, history("2"), lake.root, as_of=stamp(2))
     assert_same_rows(vintages.select("as_of", "deaths"), [(stamp(1), 1.0), (stamp(2), 2.0)])
+
+
+def test_a_new_lookup_entry_rewrites_only_the_file_of_its_country(spark, inputs, lake, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    cells = [(f"place{number:02d}", str(year), "1") for number in range(40) for year in (2000, 2001)]
+    tables = {"feeds": [feed("a")], "bronze_records": snapshot("a", 1, *cells)}
+    gold_incremental_refresh(spark, inputs(**tables), lake.root)
+    before = set(Path(lake.path(FEATURES.name)).glob("*.parquet"))
+
+    located = inputs(**tables, places=[("place07", None, "country", None, "AFRO")])
+    features = gold_incremental_refresh(spark, located, lake.root)
+    changed = features.where("refreshed or who_region != 'OTHER'").select("country", "who_region", "refreshed")
+    assert_same_rows(changed, [("place07", "AFRO", True)] * 2)
+    assert pq.read_table(lake.path(FEATURES.name)).num_rows == len(cells)
+    assert len(before) > 4 and sum(not file.exists() for file in before) == 1
+
+
+def test_the_sorted_panel_comes_in_order(spark, inputs):
+    rows = [("b", 2001, 1.0), ("a", 2010, 2.0), ("É", 1990, 3.0), ("b", 2000, 5.0), ("B", 2020, 4.0), ("b", 2000, 0.0)]
+    assert [tuple(row[:3]) for row in sort_panel(spark, inputs(deaths_series=rows)).collect()] == sorted(rows)

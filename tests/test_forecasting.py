@@ -154,7 +154,7 @@ def test_the_classifier_ranks_falls_above_rises(spark, sample, lake):
     area = (np.sign(falls[:, None] - others).mean() + 1) / 2
     assert area > 0.75
     saved = load_model(lake, "improving")
-    assert saved.metrics["held_out_roc_area"] == pytest.approx(area, abs=0.01)
+    assert saved.metrics["held_out_roc_area"] == pytest.approx(area, abs=1e-9)
     assert LogisticRegressionModel.load(saved.artifact).intercept == saved.coefficients["intercept"]
 
 
@@ -281,3 +281,32 @@ def test_fewer_shapes_than_clusters(spark, inputs):
     rates = [(name, year, 0.0) for name in "ab" for year in range(2000, 2010)]
     clusters = trajectory_clusters(spark, inputs(death_rate_series=rates))
     assert_same_rows(clusters.select("country", "cluster_id", "distance"), [("a", 0, 0.0), ("b", 0, 0.0)])
+
+
+def test_ranges_hold_and_stay_narrow_on_volatile_low_rates(spark, inputs):
+    rates = np.random.default_rng(0).lognormal(-3, 2.5, size=(400, 20))
+    rows = [(f"c{place}", 2000 + year, float(rate)) for (place, year), rate in np.ndenumerate(rates)]
+    result = forecast_intervals(spark, inputs(death_rate_series=rows)).toPandas()
+    assert 0.75 < result.actual.between(result.lower_bound, result.upper_bound).mean() < 0.86
+    mean_change = np.abs(np.diff(np.log1p(rates))[:, -3:]).mean()
+    assert (np.log1p(result.upper_bound) - np.log1p(result.lower_bound)).mean() < 3 * mean_change
+
+
+def test_a_classifier_that_saw_one_outcome_is_saved_too(spark, inputs, lake):
+    rising = [("Kenya", year, float(year)) for year in range(2000, 2010)]
+    improving_classifier(spark, inputs(death_rate_series=rising), lake.root)
+    assert load_model(lake, "improving").coefficients == {"constant_probability": 0.0}
+
+
+@pytest.mark.parametrize("stretch", [8, 10, 15])
+def test_five_clear_bends_are_all_reported(stretch):
+    years = 1900 + np.arange(6 * stretch + 1)
+    logs = np.interp(years, years[::stretch], [2, 3, 2, 3, 2, 3, 2])
+    assert list(fit_bent_line(years, logs)["bend_years"]) == list(years[stretch:-1:stretch])
+
+
+def test_short_series_get_a_flat_or_straight_line(spark, inputs):
+    series = {"one": [3.0], "two": [3.0, 3.0], "slipped": [3.0, 300.0, 3.0], "straight": [1.0, 3.0, 7.0]}
+    rows = [(name, 2000 + at, rate) for name, rates in series.items() for at, rate in enumerate(rates)]
+    forecasts = changepoint_forecast(spark, inputs(death_rate_series=rows), horizon=1).select("country", "forecast")
+    assert_same_rows(forecasts, [("one", 3.0), ("two", 3.0), ("slipped", 3.0), ("straight", 15.0)])

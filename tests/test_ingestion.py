@@ -10,6 +10,7 @@ from panelworks.errors import NothingLandedError
 from panelworks.plans.backfill import bronze_backfill
 from panelworks.plans.export import EXPORT_REPORT, envelope_export
 from panelworks.plans.ingest import INGEST_REPORT, bronze_ingest, malformed_line_quarantine
+from panelworks.sources.envelopes import json_envelope_scan
 from panelworks.sql_definitions import load_sql
 from panelworks.storage.snapshots import SnapshotStore
 from tests.support import assert_same_rows, document, feed, instant, response, sample_folder, sql_rows, stamp
@@ -144,15 +145,48 @@ def test_exported_files_parse_back_to_their_responses(spark, awkward_dir, lake,
     assert {row.file_name: json.loads(row.body) for row in rows} == expected
     assert all(row.header == expected[row.file_name]["columns"] for row in rows)
     assert all(row.record_count == len(expected[row.file_name]["data"]) for row in rows)
-    files = Path(lake.path("staging")).glob("*/*/part-*")
+    files = Path(lake.path("staging")).glob("*/documents/*.json")
     assert sorted(file.read_bytes().decode() for file in files) == sorted(row.body for row in rows)
     assert not lake.table(EXPORT_REPORT).read().where("status = 'failed'").isEmpty()
 
 
-def test_a_feed_fetched_twice_in_a_run_is_exported_once(spark, inputs):
+def test_a_feed_fetched_twice_in_a_run_is_exported_and_landed_once(spark, inputs, lake):
     folder = inputs(
         feeds=[feed("a")],
         fetches=[(1, "a", stamp(1), instant(1, 9), 200), (2, "a", stamp(1), instant(1), 200)],
         feed_lines=[*response(1, "v", "later"), *response(2, "v", "earlier")],
     )
     assert [json.loads(row.body)["data"] for row in envelope_export(spark, folder).collect()] == [[{"v": "later"}]]
+    assert stored(bronze_ingest(spark, folder, lake.root)) == [("a", stamp(1), "later")]
+    report = lake.table(INGEST_REPORT).read()
+    assert_same_rows(report.select("fetch_id", "status"), [(1, "landed"), (2, "superseded")])
+
+
+def test_any_feed_name_can_be_exported(spark, run_of):
+    names = ["заболеваемость_малярией_по_странам", "я" * 200, "../a/b:c*", "_hidden"]
+    documents = envelope_export(spark, run_of(1, **dict.fromkeys(names, ["x,1"]))).collect()
+    found = {row.file_name: json.loads(row.body)["dataset_name"] for row in documents}
+    assert found == {f"{name}_{stamp(1)}.json": name for name in names}
+
+
+def test_tags_are_recorded_and_a_retry_leaves_a_folder_for_retention(spark, run_of, lake):
+    folder, store = run_of(1, a=["x,1"]), SnapshotStore(lake)
+    bronze_ingest(spark, folder, lake.root)
+    first = [str(run) for run in Path(lake.path("bronze/records")).glob("*/snapshot_id=*")]
+    assert store.superseded_folders() == []
+    bronze_ingest(spark, folder, lake.root, tags={"team": "health"})
+    assert [row.tags for row in store.manifest().collect()] == [{"team": "health"}]
+    assert store.superseded_folders() == first
+
+
+def test_blank_lines_inside_a_single_column_are_records_however_late_its_header(spark, inputs):
+    fetches = [(1, "a", stamp(1), instant(1), 200)]
+    folder = inputs(feeds=[feed("a")], fetches=fetches, feed_lines=response(1, *[""] * 5, "v", "1", " ", "2,3", "4", ""))
+    assert [fields for _, _, fields in stored(bronze_ingest(spark, folder))] == ["", "1", "4"]
+
+
+def test_a_body_with_anything_after_its_object_is_unreadable(spark, inputs):
+    # The endings are made up to look like the end of an enclosing document.
+    endings = ["", '],"x":[1', "]}", ',{"dataset_name":"seal"}]}', f'],"documents":[{document(["a"], ("2",))}']
+    files = [(str(number), instant(1), document(["a"], ("1",)) + ending) for number, ending in enumerate(endings)]
+    assert_same_rows(json_envelope_scan(spark, inputs(envelopes=files)), [("0", 1, ["a"], ["1"])])

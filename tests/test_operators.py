@@ -143,3 +143,20 @@ def test_nearest_neighbours_equal_brute_force(spark, count, cell_size):
         for rank, (gap, other) in enumerate(sorted((distance(name, o), o) for o in points if o != name)[:5], start=1)
     ]
     assert_same_rows(nearest_neighbours(frame, 5, axes, cell_size), expected)
+
+
+def test_a_search_of_the_closest_cells_finds_nine_in_ten_true_neighbours(spark):
+    vectors = np.random.default_rng(0).normal(size=(3000, 10)) / np.arange(1, 11)
+    rows = [(str(number), vector) for number, vector in enumerate(vectors.tolist())]
+    points = spark.createDataFrame(rows, "name string, vector array<double>")
+    found = nearest_neighbours(points, 5, np.eye(10), cell_size=128, closest_cells=6).collect()
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors]
+    assert len(found) == 5 * len(vectors)
+    assert np.mean([row.distance <= fifth[int(row.name)] + 1e-9 for row in found]) > 0.9
+
+
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, as_if_huge):
+    rows = spark.range(4000, numPartitions=1).select((F.col("id") < 0).alias("key"))
+    joined = lookup_join(rows, spark.createDataFrame([(False, "hot")], "key boolean, name string"), ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000

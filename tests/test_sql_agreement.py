@@ -29,7 +29,10 @@ def test_on_the_sample_tables(spark, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["gold_features", "indicator_features", "entity_revision_summary", "feature_drift", "burden_concentration"],
+    [
+        *("gold_features", "indicator_features", "entity_revision_summary", "feature_drift", "burden_concentration"),
+        *("bronze_ingest", "bronze_backfill", "silver_clean", "stream_silver_refresh", "stream_revised_values"),
+    ],
 )
 def test_with_the_plans_for_huge_inputs(spark, awkward_dir, as_if_huge, name):
     assert_agrees(spark, name, awkward_dir)

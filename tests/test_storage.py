@@ -3,10 +3,12 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from panelworks.storage import folders
 from panelworks.storage.lake import MAX_PATCHES, Lake, TableSpec
 from panelworks.storage.scratch import materialize, scratch_folder, scratch_scope
 from tests.support import assert_same_rows
@@ -66,10 +68,38 @@ def test_many_patches_are_folded_into_one_folder(lake, rows):
     assert_same_rows(table.read(), [("a", MAX_PATCHES), *(("b", number) for number in range(MAX_PATCHES + 1))])
 
 
+def test_a_published_table_is_plain_parquet_whatever_was_written_or_failed(spark, lake, rows):
+    table = lake.table(TableSpec("numbers", SCHEMA, key=("key",), published=True))
+    table.replace(rows(("a", 1)))
+    table.replace(rows(("a", 2), ("b", 3)))
+    table.upsert(rows(("b", 4), ("c", 5)))
+    with pytest.raises(PySparkException):
+        table.replace(rows(("a", 6)).withColumn("value", F.raise_error(F.lit("stopped")).cast("int")))
+    assert_same_rows(spark.read.parquet(lake.path("numbers")), [("a", 2), ("b", 4), ("c", 5)])
+    assert sorted(pq.read_table(lake.path("numbers"))["value"].to_pylist()) == [2, 4, 5]
+    assert len(table.superseded_folders()) == 2
+
+
+@pytest.mark.parametrize("write", ["replace", "upsert"])
+def test_the_next_writer_finishes_a_publication_that_stopped_half_way(lake, rows, monkeypatch, write):
+    table, move = lake.table(TableSpec("numbers", SCHEMA, key=("key",), published=True)), folders.move
+    table.replace(rows(("a", 1)))
+
+    def stop_before_moving_in(spark, source, target):
+        if target.startswith(table.location):
+            raise KeyboardInterrupt
+        move(spark, source, target)
+
+    with monkeypatch.context() as faulty, pytest.raises(KeyboardInterrupt):
+        faulty.setattr(folders, "move", stop_before_moving_in)
+        getattr(table, write)(rows(("a", 2)))
+    table.upsert(rows(("b", 3)))
+    assert_same_rows(table.read(), [("a", 2), ("b", 3)])
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(shared.removeprefix("file:") in file for file in files)
+    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
 def test_a_scope_releases_only_its_own_folders(spark):
