@@ -75,7 +75,8 @@ def nearest_neighbours(
     visitors = lookup_join(probes, sittings, ["cell"]).withColumn("sitting", F.pmod(F.xxhash64("name"), "sittings"))
     residents = placed.select("cell", "name", "vector").join(sittings, "cell")
     residents = residents.withColumn("sitting", F.explode(F.sequence(F.lit(0), F.col("sittings") - 1)))
-    visitors, residents = (spread(side, "cell", "sitting").groupBy("cell", "sitting") for side in (visitors, residents))
+    room = ("cell", "sitting")
+    visitors, residents = (spread(side.drop("sittings"), *room).groupBy(*room) for side in (visitors, residents))
     visits = visitors.cogroup(residents)
     found = visits.applyInPandas(search, "searcher string, neighbour string, distance double")
 
