@@ -74,20 +74,16 @@ def forecast_intervals(spark: SparkSession, input_dir: str, coverage: float = 0.
     """Put a range around each held-out forecast that should hold the outcome in `coverage` of all cases.
 
     The range is that of the training errors among cases with a similar rate the year before, since the errors of
-    high and low rates differ by orders of magnitude.
+    high and low rates differ by orders of magnitude. The forecast is moved by the median of the same errors.
     """
     cases = forecast_cases(Inputs(spark, input_dir))
     change, band = predicted_change(fit_change_model(cases.training)), _rate_band(cases.training)
     errors = cases.training.select(band.alias("band"), (F.col("change") - change).alias("error"))
-    tails = exact_quantiles(errors, ["band"], "error", below=(1 - coverage) / 2, above=(1 + coverage) / 2)
+    shares = {"lower_bound": (1 - coverage) / 2, "predicted": 0.5, "upper_bound": (1 + coverage) / 2}
+    quantiles = exact_quantiles(errors, ["band"], "error", **shares)
     centre = F.col("previous_log") + change
-    return lookup_join(cases.held_out.withColumn("band", band), tails, ["band"], "left").select(
-        "country",
-        "year",
-        "actual",
-        from_log(centre + F.least("below", F.lit(0.0))).alias("lower_bound"),
-        from_log(centre).alias("predicted"),
-        from_log(centre + F.greatest("above", F.lit(0.0))).alias("upper_bound"),
+    return lookup_join(cases.held_out.withColumn("band", band), quantiles, ["band"], "left").select(
+        "country", "year", "actual", *(from_log(centre + F.coalesce(name, F.lit(0.0))).alias(name) for name in shares)
     )
 
 
@@ -99,7 +95,7 @@ def _rate_band(training: DataFrame) -> Column:
     bands = min(_BANDS, count // _CASES_PER_BAND)
     edges = positive.approxQuantile("previous_rate", [at / bands for at in range(1, bands)], 0.001) if bands > 1 else []
     edges = {edge for edge in [*edges, *([0.0] if lowest == 0 else [])] if edge < highest}
-    return total([F.lit(0), *((rate > edge).cast("int") for edge in sorted(edges))])
+    return F.size(F.filter(F.lit(sorted(edges)).cast("array<double>"), lambda edge: rate > edge))
 
 
 def improving_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
