@@ -61,8 +61,8 @@ def _least_squares(time: np.ndarray, logs: np.ndarray, bends: list[int]) -> tupl
 def _find_bends(time: np.ndarray, logs: np.ndarray) -> list[int]:
     """The points at which the line should bend, by Schwarz's criterion.
 
-    Bends are added one at a time where they help most. Each time the earlier ones may move, and in the end
-    those that no longer earn their place are dropped.
+    Bends are added one at a time where they help most, and each time the earlier ones may move. In the end
+    a bend is dropped if the line does as well without it, once its neighbours have moved to make up for it.
     """
     count = len(time)
 
@@ -83,13 +83,19 @@ def _find_bends(time: np.ndarray, logs: np.ndarray) -> list[int]:
     def without(bends: list[int], dropped: int) -> list[int]:
         return [bend for bend in bends if bend != dropped]
 
+    def moving(bends: list[int], movable: list[int]) -> list[int]:
+        for bend in movable:
+            bends = with_one_more(without(bends, bend))
+        return bends
+
+    def with_one_fewer(bends: list[int], at: int) -> list[int]:
+        return moving(without(bends, bends[at]), without(bends[max(at - 1, 0) : at + 2], bends[at]))
+
     best = bends = []
     while len(bends) < len(best) + _LOOK_AHEAD and (more := with_one_more(bends)):
-        for earlier in bends:
-            more = with_one_more(without(more, earlier))
-        bends = more
+        bends = moving(more, bends)
         best = min(best, bends, key=criterion)
-    while best and (fewer := min(best, *(without(best, bend) for bend in best), key=criterion)) != best:
+    while best and (fewer := min(best, *(with_one_fewer(best, at) for at in range(len(best))), key=criterion)) != best:
         best = fewer
     return best
 
