@@ -34,19 +34,25 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", sized_by: DataFrame | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    sized_by: DataFrame | None = None,
+    size: Column | None = None,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key: inner, left, left_semi or left_anti.
 
     The lookup is broadcast if it is within `spark.sql.autoBroadcastJoinThreshold`, so that `rows` is
     not shuffled at all. Beyond that size it is a shuffle join in which the hot keys are salted. These
     are found by counting `rows` or, if that is costly, a frame `sized_by` that has the same hot keys.
+    If that frame already holds counts, `size` is the aggregate that gives a key's.
     """
     if not fits_broadcast(lookup):
         # Spark guesses the size of a join or an aggregate from its inputs. Once written, the size is known.
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
-            hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys)
+            hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys, F.count("*") if size is None else size)
             if hot_keys.isEmpty():
                 return rows.join(lookup, list(keys), how)
             return _salted_join(rows, lookup, hot_keys, list(keys), how)
@@ -59,7 +65,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     """The keys that are too much for one task, each with the number of `_salts` to spread it over.
 
     The list is bounded by the number of tasks, and still complete: a key that is not among the
@@ -69,7 +75,7 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     tasks = shuffle_tasks(spark)
     return materialize(
         rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
+        .agg(size.alias("_rows"))
         .where(F.col("_rows") > max_group_rows(spark))
         .orderBy(F.desc("_rows"))
         .limit(_PIECES_PER_TASK * tasks)
