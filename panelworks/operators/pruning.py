@@ -1,4 +1,4 @@
-"""Dropping most of a large table early, when a join is going to keep only a few of its rows."""
+"""Keeping most of a large table out of a shuffle, when a join is going to match only a few of its rows."""
 
 import json
 from collections.abc import Sequence
@@ -23,17 +23,29 @@ def with_values_of(rows: DataFrame, chosen: DataFrame, column: str) -> DataFrame
     return rows.where(F.col(column).between(*chosen.agg(F.min(column), F.max(column)).first()))
 
 
+def split_by_keys(rows: DataFrame, chosen: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have a key of the stored table `chosen`, and those that surely do not. No row moves.
+
+    A bitmap of the hashed keys decides, for which null is a key like any other, and the keys' types must agree.
+    It takes about one other row in sixteen for a match, and more once there are over four million keys.
+    """
+    size = min(chosen.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    place = F.pmod(F.xxhash64(*keys), size * 64).cast("int")
+    word, bit = F.shiftright(place, 6), place % 64
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = dict(chosen.groupBy(word).agg(F.bit_or(mask)).collect())
+    bitmap = F.from_json(F.lit(json.dumps([words.get(at, 0) for at in range(size)])), "array<long>")
+    may_match = F.getbit(F.get(bitmap, word), bit) == 1
+    return rows.where(may_match), rows.where(~may_match)
+
+
 def selective_join(rows: DataFrame, chosen: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or semi `lookup_join` with a stored table that few of the rows match.
+    """A `lookup_join` with a stored table that few of the rows match.
 
-    If that table is too large to broadcast, a bitmap of its hashed keys drops most other rows before the shuffle.
+    If that table is too large to broadcast, only the rows that may match it are shuffled.
     """
-    if not fits_broadcast(chosen):
-        size = min(chosen.count() // _KEYS_PER_WORD + 1, _MAX_WORDS)
-        place = F.pmod(F.xxhash64(*keys), size * 64).cast("int")
-        word, bit = F.shiftright(place, 6), place % 64
-        mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
-        words = dict(chosen.groupBy(word).agg(F.bit_or(mask)).collect())
-        bitmap = F.from_json(F.lit(json.dumps([words.get(at, 0) for at in range(size)])), "array<long>")
-        rows = rows.where(F.getbit(F.get(bitmap, word), bit) == 1)
-    return lookup_join(rows, chosen, keys, how)
+    if fits_broadcast(chosen):
+        return lookup_join(rows, chosen, keys, how)
+    suspects, unmatched = split_by_keys(rows, chosen, keys)
+    joined = lookup_join(suspects, chosen, keys, how)
+    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined

@@ -13,6 +13,7 @@ from panelworks.operators.graphs import ancestors, connected_components, descend
 from panelworks.operators.neighbours import nearest_neighbours
 from panelworks.operators.ordered import exact_medians, window_lags, with_lags
 from panelworks.operators.panel import outer_join, split_heavy_entities, stack_measures
+from panelworks.operators.pruning import selective_join, split_by_keys
 from panelworks.operators.skew import MAX_GROUP_ROWS_SETTING, lookup_join
 from tests.support import assert_same_rows
 
@@ -41,6 +42,20 @@ def test_salted_lookup_spreads_identical_rows(spark, as_if_huge):
     assert largest_task_share(joined) <= 0.5
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_selective_join_equals_a_plain_join(spark, as_if_huge, how):
+    rows = spark.range(400).select(F.nullif(F.col("id") % 200, F.lit(7)).alias("key"))
+    chosen = spark.range(0, 300, 7).select(F.nullif(F.col("id"), F.lit(14)).alias("key"), "id")
+    assert_same_rows(selective_join(rows, chosen, ["key"], how), rows.join(chosen, "key", how))
+
+
+def test_a_split_by_keys_misses_no_match_and_suspects_few_others(spark):
+    sides = split_by_keys(spark.range(5000), spark.range(0, 5000, 50), ["id"])
+    suspects, others = ([row.id for row in side.collect()] for side in sides)
+    assert sorted(suspects + others) == list(range(5000))
+    assert set(suspects) >= set(range(0, 5000, 50)) and len(suspects) < 500
+
+
 def test_a_small_lookup_is_broadcast(spark, capsys):
     lookup_join(spark.range(10**10), spark.range(5), ["id"], "left").explain()
     plan = capsys.readouterr().out
