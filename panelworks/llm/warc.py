@@ -16,6 +16,7 @@ from panelworks.llm.files import unused_folder
 from panelworks.llm.tasks import Columns, map_partitions, or_empty, portion_slices
 from panelworks.llm.warc_format import format_record, gzip_member
 from panelworks.llm.warc_source import read_warc
+from panelworks.operators.pruning import split_by_keys
 from panelworks.operators.skew import lookup_join
 from panelworks.storage.files import create_file
 from panelworks.storage.scratch import materialize
@@ -66,14 +67,16 @@ def write_pages(
     is_large = F.octet_length("payload") >= min_revisit_bytes
     captures = captures.withColumn("digest", F.sha2("payload", 256))
     digests = materialize(captures.select("digest", F.when(is_large, F.col("page_id")).alias("page_id")))
-    originals = (
+    originals = materialize(
         digests.groupBy("digest")
         .agg(F.min("page_id").alias("original_id"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
         .drop("copies")
     )
-    marked = lookup_join(captures, originals, ["digest"], "left", sized_by=digests)
-    files = map_partitions(marked, write, "file string, records long")
+    # Only pages that may have a copy are shuffled. The others are archived where they lie.
+    suspects, unique = split_by_keys(captures, originals, ["digest"])
+    marked = lookup_join(suspects, originals, ["digest"], "left", sized_by=digests)
+    files = map_partitions(marked.unionByName(unique, allowMissingColumns=True), write, "file string, records long")
     files.write.parquet(f"{folder}/listing")
     return spark.read.schema(files.schema).parquet(f"{folder}/listing")
 
