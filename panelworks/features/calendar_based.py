@@ -8,6 +8,9 @@ from panelworks.operators.figures import SERIES_KEY, by_year, with_calendar_lags
 from panelworks.presets import MALARIA
 from panelworks.sources.tables import Inputs
 
+# A gap is filled in stretches of this many years, so that one wild year does not make one huge array.
+_STRETCH_YEARS = 10_000
+
 
 def calendar_lag_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give each figure lags, a trailing mean and a percent change that really are one to three years apart.
@@ -23,7 +26,7 @@ def gap_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
 
     `carried_value` repeats the last figure, and `interpolated_value` lies on the line to the next one.
     """
-    value, elapsed, span = F.col("value"), F.col("years_since_report"), F.col("span")
+    value, elapsed, span, stretch = F.col("value"), F.col("years_since_report"), F.col("span"), F.col("stretch")
     on_line = value + (F.col("next_value") - value) * elapsed / span
     return (
         Inputs(spark, input_dir)
@@ -34,7 +37,8 @@ def gap_interpolation(spark: SparkSession, input_dir: str) -> DataFrame:
                 "next_value": F.lead("value").over(by_year(SERIES_KEY)),
             }
         )
-        .withColumn("years_since_report", F.explode(F.sequence(F.lit(0), span - 1)))
+        .withColumn("stretch", F.explode(F.sequence(F.lit(0), span - 1, F.lit(_STRETCH_YEARS))))
+        .withColumn("years_since_report", F.explode(F.sequence(stretch, F.least(stretch + _STRETCH_YEARS, span) - 1)))
         .select(
             "measure",
             "country",

@@ -69,3 +69,13 @@ def fell(change: Column) -> Column:
 def rescale(value: Column, low: Column, high: Column) -> Column:
     """The position of a value between `low` (0) and `high` (1), or null if these are equal."""
     return F.try_divide(value.cast("double") - low, high.cast("double") - low)
+
+
+def count_below(ascending: Column, value: Column) -> Column:
+    """How many entries of an ascending array are less than the value, found by binary search."""
+
+    def advance(count: Column, exponent: Column) -> Column:
+        further = count + F.pow(2, exponent).cast("int")
+        return F.when(F.get(ascending, further - 1) < value, further).otherwise(count)
+
+    return F.aggregate(F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0)), F.lit(0), advance)

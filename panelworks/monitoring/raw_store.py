@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelworks.functions.numbers import count_below
 from panelworks.functions.snapshots import fetch_succeeded, newest_first, snapshot_object_key
 from panelworks.operators.skew import lookup_join
 from panelworks.operators.snapshots import numbered_runs, objects_by_prefix
@@ -97,9 +98,9 @@ def snapshot_visible_at_run(spark: SparkSession, input_dir: str) -> DataFrame:
     feeds = inputs.table("feeds")
     started = inputs.table("fetches").groupBy("snapshot_id").agg(F.min("fetched_at").alias("run_started_at"))
     runs = materialize(numbered_runs(started.select("run_started_at", "snapshot_id")))
-    starts = runs.agg(F.collect_list("run_started_at")).scalar()
+    starts = runs.agg(F.sort_array(F.collect_list("run_started_at"))).scalar()
 
-    runs_missed = F.size(F.filter("starts", lambda start: start < F.col("last_modified")))
+    runs_missed = count_below(F.col("starts"), F.col("last_modified"))
     arrivals = (
         objects_by_prefix(inputs.table("bronze_objects"), feeds)
         .withColumn("starts", starts)
