@@ -19,6 +19,7 @@ from panelworks.plans import (
     ingest,
     onboarding,
     publish,
+    retention,
     silver,
 )
 from panelworks.quality import distributions, feeds, names, series
@@ -39,6 +40,7 @@ JOB_GROUPS: dict[str, tuple[Job, ...]] = {
         export.envelope_export,
         backfill.bronze_backfill,
         consolidate.bronze_consolidate,
+        retention.snapshot_retention,
         responses.csv_multi_source_scan,
         envelopes.json_envelope_scan,
     ),

@@ -10,7 +10,7 @@ class MissingColumnsError(JobError):
 
 
 class NothingLandedError(JobError):
-    """An ingestion fetched nothing, or none of what it wrote could be verified."""
+    """An ingestion fetched or verified nothing, or a job needs a snapshot store that none has started."""
 
 
 class UnusableFeedError(JobError):

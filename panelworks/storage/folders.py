@@ -1,6 +1,7 @@
 """Folder access through Hadoop, so that every location may be a URI of any file system Spark can reach."""
 
 import uuid
+from collections.abc import Collection
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -53,12 +54,29 @@ def read_note(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-class TemporaryFolder:
-    """A folder made here, under a new name, that is gone again when the application ends."""
+class OwnFolder:
+    """A folder that this run starts, under a new name. The library removes nothing outside such a folder."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/panelworks-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
+
+    def keep_only(self, needed: Collection[str]) -> list[str]:
+        """Remove the folders inside whose paths are not among the needed ones, and return these paths."""
+        removed = []
+        for entry in self._file_system.listStatus(self._location):
+            path = f"{self.path}/{entry.getPath().getName()}"
+            if entry.isDirectory() and path not in needed and self._file_system.delete(entry.getPath(), True):
+                removed.append(path)
+        return removed
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is gone again when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "panelworks-")
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 
