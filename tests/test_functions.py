@@ -5,7 +5,7 @@ import sys
 from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import column_position, plain_fields, quoted_fields, unquote, unquoted_field_count
-from panelworks.functions.numbers import finite_mean, parse_number, parse_whole_number, percent_change
+from panelworks.functions.numbers import count_below, finite_mean, parse_number, parse_whole_number, percent_change
 from panelworks.functions.snapshots import snapshot_name_parts
 from panelworks.functions.text import WHITE_SPACE, normalize_name, strip
 from tests.support import INF, NAN
@@ -50,6 +50,14 @@ def test_percent_change(spark):
     assert_maps(spark, percent_change, {**defined, **dict.fromkeys(undefined)}, "double")
 
 
+def test_counting_the_entries_below_a_value(spark):
+    def among_the_first(size, value):
+        return count_below(F.slice(F.lit([1, 2, 2, 4, 5, 6, 7, 8, 9]), 1, size), value)
+
+    cases = {(0, 5): 0, (1, 1): 0, (1, 2): 1, (9, 2): 1, (9, 3): 3, (7, 99): 7, (8, 99): 8, (9, 9): 8, (9, None): 0}
+    assert_maps(spark, among_the_first, cases, "int")
+
+
 def test_finite_mean(spark):
     assert_maps(spark, finite_mean, {(1.0, INF, 3.0): 2.0, (None, 4.0, None): 4.0, (NAN, -INF, None): None}, "double")
 

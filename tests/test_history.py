@@ -52,7 +52,8 @@ def test_a_revision_is_measured_from_the_first_value_to_the_latest(run):
 
 
 def test_names_are_grouped_through_a_chain_of_codes(spark, inputs):
-    names = [("Zaire", "ZAR"), ("DR Congo", "ZAR"), ("DR Congo", "COD"), ("Congo, DR", " COD"), ("COD", ""), ("Asia", "")]
+    names = [("Zaire", "ZAR"), ("DR Congo", "ZAR"), ("DR Congo", "COD"), ("Congo, DR", " COD")]
+    names += [("COD", ""), ("Asia", "")]
     folder = inputs(bronze_records=snapshot("a", 1, *((name, "2000", "1", code) for name, code in names)))
     linked = [(name, "Congo, DR", 3, 2) for name in ("Zaire", "DR Congo", "Congo, DR")]
     expected = [*linked, ("COD", "COD", 1, 0), ("Asia", "Asia", 1, 0)]

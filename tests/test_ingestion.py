@@ -181,7 +181,8 @@ def test_tags_are_recorded_and_a_retry_leaves_a_folder_for_retention(spark, run_
 
 def test_blank_lines_inside_a_single_column_are_records_however_late_its_header(spark, inputs):
     fetches = [(1, "a", stamp(1), instant(1), 200)]
-    folder = inputs(feeds=[feed("a")], fetches=fetches, feed_lines=response(1, *[""] * 5, "v", "1", " ", "2,3", "4", ""))
+    lines = response(1, *[""] * 5, "v", "1", " ", "2,3", "4", "")
+    folder = inputs(feeds=[feed("a")], fetches=fetches, feed_lines=lines)
     assert [fields for _, _, fields in stored(bronze_ingest(spark, folder))] == ["", "1", "4"]
 
 
