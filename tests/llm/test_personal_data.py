@@ -42,7 +42,8 @@ def spans_in(spark, texts: list[str | None]) -> list[list]:
 
 def test_base_spans_are_those_of_the_plain_patterns(spark):
     chance = random.Random(0)
-    parts = [*"@@...  -+_()a01\n\N{GRINNING FACE}", "a@b.c", "1.2.3.4", "0255", "256", "4111 1111 1111 1111", "+1 555 0100"]
+    parts = [*"@@...  -+_()a01\n\N{GRINNING FACE}", "a@b.c", "1.2.3.4", "0255", "256"]
+    parts += ["4111 1111 1111 1111", "+1 555 0100"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(1500)]
     texts += [text for _, text in ODD_ROWS]
     found = [[span[:3] for span in spans if span.kind in BASE_KINDS] for spans in spans_in(spark, texts)]
