@@ -3,6 +3,9 @@
 Poor documents go first, then all but one of each group of near copies, then those that repeat a
 benchmark. Live credentials are blanked out of what is left, which is then packed. Every stage but the
 last returns the columns that it was given, whatever their names, and no documents give no rows.
+
+A stage's verdicts concern few documents, so only these are moved to meet them. All other texts go
+straight from the stage's input to its output.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,8 +18,8 @@ from panelworks.llm.quality import fit_classifier
 from panelworks.llm.queries import PACKED_END_ID, corpus_table, training_labels
 from panelworks.llm.secret_scan import LIVE, redact_secrets, scan_secrets
 from panelworks.llm.tokens import Encoder
-from panelworks.operators.skew import lookup_join
-from panelworks.storage.scratch import scratch_folder, scratch_scope
+from panelworks.operators.pruning import selective_join, split_by_keys
+from panelworks.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null ids come last, and texts without words are linked with nothing.
     """
     groups = JaccardJoin(_by_key(docs)).components()
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return _beside(docs, later, "left_anti").dropDuplicates(["doc_id"]).select("row.*")
+    is_later = F.col("doc_id") != F.col("component_id")
+    keys = groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or(is_later).alias("is_later"))
+    copies = materialize(keys.where("is_later or rows > 1"))
+    suspects, unique = split_by_keys(_as_rows(docs), copies, ["doc_id"])
+    firsts = suspects.dropDuplicates(["doc_id"]).join(copies.where("is_later"), "doc_id", "left_anti")
+    return unique.unionByName(firsts).select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -86,6 +93,11 @@ def _by_key(docs: DataFrame) -> DataFrame:
     return docs.select(_key().alias("doc_id"), "text", "source")
 
 
+def _as_rows(docs: DataFrame) -> DataFrame:
+    """Each document's key beside all its columns, which are packed as `row` so that no names clash."""
+    return docs.select(_key().alias("doc_id"), F.struct("*").alias("row"))
+
+
 def _beside(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Join each document, packed as `row` so that no names clash, to what an operator said of its key."""
-    return lookup_join(docs.select(_key().alias("doc_id"), F.struct("*").alias("row")), verdicts, ["doc_id"], how)
+    """Join each document to what an operator said of its key."""
+    return selective_join(_as_rows(docs), materialize(verdicts), ["doc_id"], how)
