@@ -24,7 +24,10 @@ from panelworks.storage.scratch import materialize, scratch_folder, scratch_scop
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier learned from the labels rejects. A null text is judged as empty."""
-    return docs.where(fit_classifier(docs, training_labels(spark, sf_dir)).accepts("text"))
+    classifier = fit_classifier(docs, training_labels(spark, sf_dir))
+    # An id may be shared by a good text, so the suspects are judged by their own text once more.
+    suspects, good = split_by_keys(docs, classifier.rejected(), ["doc_id"])
+    return good.union(suspects.where(classifier.accepts("text")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -68,6 +68,10 @@ class Classifier(NamedTuple):
     def accepts(self, text: Column | str) -> Column:
         return self.score(self.ranker.strength(text)) >= PASSING_SCORE
 
+    def rejected(self) -> DataFrame:
+        """The ratings of those documents of the corpus that do not pass."""
+        return self.ratings.where(self.score(F.col("strength")) < PASSING_SCORE)
+
 
 def fit_classifier(
     documents: DataFrame, labels: DataFrame, reject_share: float | None = None, max_examples: int = 5_000
