@@ -8,6 +8,8 @@ A stage's verdicts concern few documents, so only these are moved to meet them.
 straight from the stage's input to its output.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from panelworks.llm.queries import PACKED_END_ID, corpus_table, training_labels
 from panelworks.llm.secret_scan import LIVE, redact_secrets, scan_secrets
 from panelworks.llm.tokens import Encoder
 from panelworks.operators.pruning import selective_join, split_by_keys
+from panelworks.session import build_session
 from panelworks.storage.scratch import materialize, scratch_folder, scratch_scope
 
 
@@ -104,3 +107,11 @@ def _as_rows(docs: DataFrame) -> DataFrame:
 def _beside(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     """Join each document to what an operator said of its key."""
     return selective_join(_as_rows(docs), materialize(verdicts), ["doc_id"], how)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--input", required=True, help="the folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="a new folder for the stages' results")
+    options = parser.parse_args()
+    run(build_session(), options.input, options.output)
