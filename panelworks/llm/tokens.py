@@ -9,10 +9,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from panelworks.llm.ragged import from_blobs, offsets_of, sums_of, to_blobs
+from panelworks.llm.tasks import portion_slices
 from panelworks.llm.words import BETWEEN_SPACES_KEEPING_CASE, split_words
 
 # Ids travel as binary values of this type.
@@ -20,8 +22,11 @@ ID_TYPE = np.dtype("<u4")
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# A worker forgets the words it has seen once they are this many, which is about 100 MB.
-_MAX_REMEMBERED_WORDS = 690_000
+# A worker forgets the words it has seen once they and their ids take this much.
+_MAX_REMEMBERED_BYTES = 40 << 20
+
+_PORTION_BYTES = 1_500_000
+_WORD_TABLE = pa.schema({"word": pa.binary(), "ids": pa.binary()})
 
 # The settings of a tokenizer that lower-cases, drops white space and never joins letters with what follows them.
 _WORDWISE_SETTINGS = {
@@ -71,7 +76,8 @@ class Encoder:
         worker = self._shared.value
         if "tokenizer" not in worker:
             worker["tokenizer"] = LoadedTokenizer(worker["definition"])
-        encoded = worker["tokenizer"].encode(texts)
+        portions = portion_slices(texts, portion_bytes=_PORTION_BYTES)
+        encoded = [ids for rows in portions for ids in worker["tokenizer"].encode(texts[rows])]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize + 1
         return np.frombuffer(self._end.join([*encoded, b""]), ID_TYPE), counts
 
@@ -99,7 +105,7 @@ class LoadedTokenizer:
         if not self._is_wordwise:
             return [_encode(self._tokenizer, text) for text in whole]
         words = split_words(_detach_punctuation(texts), BETWEEN_SPACES_KEEPING_CASE)
-        known = pa.array([self._words[word] for word in words.vocabulary.to_pylist()], pa.large_binary())
+        known = self._words.look_up(_lower_case_early(words.vocabulary)).cast(pa.large_binary())
         ids, per_word = from_blobs(known.take(words.codes), ID_TYPE)
         return [
             _encode(self._tokenizer, text) if any(token in text for token in self._added_tokens) else wordwise
@@ -107,30 +113,40 @@ class LoadedTokenizer:
         ]
 
 
-class _WordIds(dict):
-    """The ids of the words seen so far."""
+class _WordIds:
+    """The ids of the words seen so far, in a table that takes a quarter of the memory that a dict would."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
         self._merge = tokenizer.model.tokenize
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= _MAX_REMEMBERED_WORDS:
-            self.clear()
-        self[word] = ids = self._encode_new(word)
-        return ids
+        self._seen = _WORD_TABLE.empty_table()
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        known = self._seen.filter(pc.is_in(self._seen["word"], words))
+        unseen = words.filter(pc.invert(pc.is_in(words, known["word"]))).unique()
+        new = pa.table([unseen, [self._encode_new(word) for word in unseen.to_pylist()]], schema=_WORD_TABLE)
+        wanted = pa.concat_tables([known, new]).combine_chunks()
+        self._seen = pa.concat_tables([self._seen, new]) if len(new) else self._seen
+        if self._seen.nbytes > _MAX_REMEMBERED_BYTES:
+            self._seen = wanted
+        return wanted["ids"].combine_chunks().take(pc.index_in(words, wanted["word"]))
 
     def _encode_new(self, word: bytes) -> bytes:
         if not (word.isalpha() or _LATIN_LETTERS.fullmatch(word)):
             return _encode(self._tokenizer, word)
         # Such a word is in normal form and is not split, so in lower case it can go straight to the model.
-        lowered = word.decode().lower().encode()
-        if lowered != word:
-            return self[lowered]
-        spelt = word.decode() if word.isascii() else word.decode("latin-1").translate(_BYTE_LEVEL)
+        lowered = word.decode().lower()
+        spelt = lowered if word.isascii() else lowered.encode().decode("latin-1").translate(_BYTE_LEVEL)
         return _as_bytes([token.id for token in self._merge(spelt)])
 
 
+def _lower_case_early(words: pa.Array) -> pa.Array:
+    """The words with A to Z in lower case, except where a mark beyond Latin-1 might combine with the other case."""
+    data, sizes = from_blobs(words, np.uint8)
+    is_beyond = sums_of(data > 0xC3, sizes) > 0
+    return to_blobs(np.where(np.repeat(is_beyond, sizes), data, np.frombuffer(data.tobytes().lower(), np.uint8)), sizes)
+
+
 def _detach_punctuation(texts: pa.Array) -> pa.Array:
     """The texts with a space between each ASCII letter and the punctuation after it, so that fewer words differ."""
     data, sizes = from_blobs(texts, np.uint8)

@@ -33,6 +33,14 @@ def test_ids_are_those_of_the_library_for_the_whole_text(name):
     check()
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr("panelworks.llm.tokens._MAX_REMEMBERED_BYTES", 5000)
+    ours = LoadedTokenizer(Path(vocabulary_path()).read_text(encoding="utf-8"))
+    texts = [prose(seed, 100).title() for seed in range(20)]
+    encoded = [[*np.frombuffer(ours.encode(pa.array([text]))[0], ID_TYPE).tolist(), 1] for text in texts]
+    assert encoded == library_ids(texts, 1)
+
+
 @pytest.mark.parametrize("chunk_bits", CHUNK_BITS)
 @pytest.mark.parametrize("length", [0, 1, 64, 70_001])
 def test_codes_give_every_value_back_in_bulk_and_one_by_one(chunk_bits, length):
