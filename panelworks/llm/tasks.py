@@ -20,6 +20,9 @@ PORTION_BYTES = 4 << 20
 # What a row counts besides its text, so that a portion of empty texts is bounded too.
 _ROW_BYTES = 64
 
+# Spark's own limit on a batch is many portions, and both the JVM and the worker hold several copies of one.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 << 20
+
 Columns = dict[str, object]
 
 
@@ -59,11 +62,17 @@ def portions(batches: Iterable[pa.RecordBatch], portion_bytes: int = PORTION_BYT
 def map_partitions(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Apply `work` to each partition's batches. It yields columns by name, which are cast to `schema`."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    """Apply `work` to each partition's batches. It yields columns by name, which are cast to `schema`.
+
+    Unless the session has a limit on the bytes of an Arrow batch, this gives it one of about two portions.
+    """
+    arrow_schema, settings = to_arrow_schema(StructType.fromDDL(schema)), frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches):
-        return (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in work(batches))
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in work(batches))
+        _release_freed_memory()
 
     return frame.mapInArrow(run, schema)
 
@@ -73,7 +82,10 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(group):
-        return pa.Table.from_pydict(work(pa.concat_batches(group.to_batches())), arrow_schema)
+        result = pa.Table.from_pydict(work(pa.concat_batches(group.to_batches())), arrow_schema)
+        if group.get_total_buffer_size() > PORTION_BYTES:
+            _release_freed_memory()
+        return result
 
     return frame.groupBy(*keys).applyInArrow(run, schema)
 
@@ -81,3 +93,9 @@ def map_groups(frame: DataFrame, keys: list[str], work: Callable[[pa.RecordBatch
 def deal_in_turn(frame: DataFrame, number: str) -> DataFrame:
     """Give the tasks the groups 0, 1, 2, ... of an int column in turn, which is more even than hashing them."""
     return frame.repartitionById(shuffle_tasks(frame.sparkSession), number)
+
+
+def _release_freed_memory() -> None:
+    """A worker outlives its tasks, and each of its allocators would keep the most that any of them ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
