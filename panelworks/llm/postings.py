@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from panelworks.llm.ragged import from_blobs, offsets_of, owners_of, ranges, slices_within, to_blobs
 from panelworks.llm.words import NO_WORD, Words
