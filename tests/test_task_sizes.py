@@ -7,7 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
-from panelworks.plans.onboarding import bronze_snapshot_sink
+from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
+from panelworks.plans.retention import expire
+from panelworks.sources.tables import Inputs
+from panelworks.storage.snapshots import SnapshotStore
 from tests.support import assert_same_rows, snapshot, stamp
 
 LONG = 6 * STRETCH_ROWS
@@ -53,3 +56,14 @@ def test_a_long_snapshot_in_one_file_is_landed_by_several_tasks(spark, inputs, l
     manifest = bronze_snapshot_sink(spark, inputs(bronze_records=long_snapshot("a", 1)), lake.root)
     assert_same_rows(manifest.select("snapshot_id", "record_count"), [(stamp(1), LONG)])
     assert_divided(rows_per_file(lake.path("bronze/records")), LONG)
+
+
+def test_expiry_moves_a_long_survivor_in_several_tasks(spark, inputs, lake, configure):
+    configure({"spark.sql.files.minPartitionNum": 1})
+    cell = ("Kenya", "2000", "1")
+    records = long_snapshot("stale", 1) + snapshot("fresh", 1, cell) + snapshot("fresh", 2, cell)
+    tables, store = Inputs(spark, inputs(bronze_records=records)), SnapshotStore(lake)
+    land_records(store, tables.table("bronze_records"), tables.table("feeds"))
+    report = expire(store, lake, keep_runs=1).select("action", "stored_records")
+    assert_same_rows(report, [("kept_newest", LONG), ("expired", 0), ("kept_recent", 1)])
+    assert_divided(rows_per_file(lake.path("bronze/records")), LONG + 1)
