@@ -6,12 +6,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from panelworks.functions.delimited import plain_fields
+from panelworks.functions.text import WHITE_SPACE
 from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
+from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
 from panelworks.plans.retention import expire
+from panelworks.sources.files import read_csv_lines
 from panelworks.sources.tables import Inputs
 from panelworks.storage.snapshots import SnapshotStore
-from tests.support import assert_same_rows, snapshot, stamp
+from tests.support import assert_same_rows, feed, instant, response, snapshot, stamp
 
 LONG = 6 * STRETCH_ROWS
 
@@ -67,3 +71,27 @@ def test_expiry_moves_a_long_survivor_in_several_tasks(spark, inputs, lake, conf
     report = expire(store, lake, keep_runs=1).select("action", "stored_records")
     assert_same_rows(report, [("kept_newest", LONG), ("expired", 0), ("kept_recent", 1)])
     assert_divided(rows_per_file(lake.path("bronze/records")), LONG + 1)
+
+
+def test_the_lines_of_a_long_download_are_shared_among_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    (tmp_path / f"a_{stamp(1)}.csv").write_text("\n".join(str(number % 7) for number in range(1, LONG + 1)))
+    lines = read_csv_lines(spark, str(tmp_path))
+    assert_divided(rows_per_task(lines), LONG)
+    assert dict(lines.select("line_no", "line").collect()) == {number: str(number % 7) for number in range(1, LONG + 1)}
+
+
+def test_records_are_numbered_without_gaps_across_stretches(spark, inputs):
+    kept = [number for number in range(2, 3 * STRETCH_ROWS + 9) if number % 3 and number // STRETCH_ROWS != 1]
+    lines = dict.fromkeys(range(2, kept[-1] + 1), "short") | {number: f"Kenya,2000,{number}" for number in kept}
+    fetches = [(1, "a", stamp(1), instant(1), 200)]
+    folder = inputs(feeds=[feed("a")], fetches=fetches, feed_lines=response(1, "entity,year,v", *lines.values()))
+    records = bronze_consolidate(spark, folder).select("record_no", "raw_value")
+    assert_same_rows(records, list(enumerate(map(str, kept), start=1)))
+
+
+def test_no_padded_line_is_taken_for_one_with_nothing_to_trim(spark):
+    lines = ["ab,c,,d"[:at] + pad + "ab,c,,d"[at:] for pad in ("", *WHITE_SPACE, '"') for at in range(8)]
+    split = spark.createDataFrame(lines, "string").select("value", plain_fields(F.col("value")))
+    expected = {line: [field.strip(WHITE_SPACE).strip('"') for field in line.split(",")] for line in lines}
+    assert dict(split.collect()) == expected
