@@ -1,16 +1,16 @@
 """How published figures change from one daily full copy to the next.
 
-Records are first reduced to one value per point and snapshot. A point is a feed, country and year,
-so a window over it holds at most one row per run, however large its feed or its country is.
+Records are first reduced to one value per point and stretch of a snapshot. A point is a feed, country and year,
+so a window over it holds at most one row per run and stretch, however large its feed or its country is.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
-from panelworks.operators.cleaning import valid_records
+from panelworks.operators.cleaning import valid_history, valid_records
 from panelworks.operators.ordered import exact_medians
-from panelworks.operators.skew import lookup_join
+from panelworks.operators.skew import in_portions, lookup_join
 from panelworks.operators.snapshots import snapshot_calendar
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, TableSpec
@@ -27,8 +27,12 @@ VALUE_HISTORY = TableSpec(
 
 def _publications(records: DataFrame) -> DataFrame:
     """Each point's `value` in each snapshot that has it, that of its last valid record, with the feed's calendar."""
-    values = valid_records(records).groupBy(*_POINT, "snapshot_id").agg(F.max_by("value", "record_no").alias("value"))
-    return lookup_join(values, snapshot_calendar(records), ["dataset_name", "snapshot_id"], sized_by=records)
+    count, last_value = records.count(), F.max_by("value", "record_no").alias("value")
+    values = valid_history(records, count).groupBy(*_POINT, "snapshot_id", "stretch").agg(last_value)
+    dated = lookup_join(values, snapshot_calendar(records), ["dataset_name", "snapshot_id"], sized_by=records)
+    next_run = F.lead("run_no").over(Window.partitionBy(*_POINT).orderBy("run_no", "stretch"))
+    marked = in_portions(dated, count, *_POINT).withColumn("overruled", next_run.eqNullSafe(F.col("run_no")))
+    return marked.where(~F.col("overruled")).drop("stretch", "overruled")
 
 
 def _by_publication() -> WindowSpec:

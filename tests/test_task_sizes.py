@@ -1,5 +1,6 @@
 """The work of one task must not depend on how many rows an input file packs into its bytes."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
+from panelworks.history.revisions import snapshot_diff
 from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
 from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
@@ -95,3 +97,26 @@ def test_no_padded_line_is_taken_for_one_with_nothing_to_trim(spark):
     split = spark.createDataFrame(lines, "string").select("value", plain_fields(F.col("value")))
     expected = {line: [field.strip(WHITE_SPACE).strip('"') for field in line.split(",")] for line in lines}
     assert dict(split.collect()) == expected
+
+
+@pytest.fixture
+def revised_point(inputs):
+    return inputs(bronze_records=long_snapshot("a", 1) + snapshot("a", 2, ("Kenya", "2000", "3")))
+
+
+def plan_of(frame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scan_holds_no_rows(plan: str) -> None:
+    """Nothing sorts or groups the records between the parsing of their cells and their first shuffle."""
+    above_parsing = plan[: plan.index("regexp_extract(raw_")]
+    assert not re.search("Sort|Aggregate", above_parsing.rpartition("Exchange hashpartitioning")[2])
+
+
+@pytest.mark.parametrize("task_rows", [STRETCH_ROWS, 10])
+def test_a_diff_groups_portions_and_takes_the_last_record_of_all_stretches(spark, revised_point, configure, task_rows):
+    configure({TASK_ROWS_SETTING: task_rows, "spark.sql.adaptive.advisoryPartitionSizeInBytes": 100})
+    changes = snapshot_diff(spark, revised_point)
+    assert_scan_holds_no_rows(plan_of(changes))
+    assert_same_rows(changes, [("a", stamp(2), "Kenya", 2000, stamp(1), "revised", float(LONG), 3.0)])
