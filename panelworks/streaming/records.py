@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelworks.functions.snapshots import utc_clock
-from panelworks.operators.cleaning import is_complete, typed_records, valid_records
+from panelworks.operators.cleaning import is_complete, typed_records, valid_history, valid_records
 from panelworks.operators.lookups import flag_aggregates
 from panelworks.operators.skew import lookup_join
 from panelworks.operators.snapshots import newest_snapshot_ids
@@ -136,7 +136,7 @@ def stream_revised_values(
 
     def revise(records: DataFrame, _: int) -> None:
         position = F.struct("snapshot_id", "record_no")
-        sightings = valid_records(records).withColumns({"first_at": position, "last_at": position})
+        sightings = valid_history(records, records.count()).withColumns({"first_at": position, "last_at": position})
         values = merge_with_stored(sightings, published, extremes)
         published.upsert(values)
         points = values.groupBy(*_POINT).agg(

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelworks.functions.delimited import plain_fields
@@ -17,6 +18,7 @@ from panelworks.plans.retention import expire
 from panelworks.sources.files import read_csv_lines
 from panelworks.sources.tables import Inputs
 from panelworks.storage.snapshots import SnapshotStore
+from panelworks.streaming.records import stream_revised_values
 from tests.support import assert_same_rows, feed, instant, response, snapshot, stamp
 
 LONG = 6 * STRETCH_ROWS
@@ -120,3 +122,20 @@ def test_a_diff_groups_portions_and_takes_the_last_record_of_all_stretches(spark
     changes = snapshot_diff(spark, revised_point)
     assert_scan_holds_no_rows(plan_of(changes))
     assert_same_rows(changes, [("a", stamp(2), "Kenya", 2000, stamp(1), "revised", float(LONG), 3.0)])
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+def test_a_large_batch_of_revisions_is_grouped_in_portions(spark, revised_point, written_plans):
+    assert_same_rows(stream_revised_values(spark, revised_point), [("a", "Kenya", 2000, LONG, 1.0, 3.0, stamp(2))])
+    assert_scan_holds_no_rows(written_plans[0])
