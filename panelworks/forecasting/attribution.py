@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.cases import SIGNALS, forecast_cases, from_log, with_features
 from panelworks.forecasting.registry import save_model
 from panelworks.operators.lookups import with_region_unskewed
+from panelworks.operators.skew import in_portions
 from panelworks.presets import REGION_MEMBERS
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, TableSpec
@@ -23,6 +24,9 @@ FEATURES = ("previous_log", *(signal for signal in SIGNALS if signal != "level")
 
 _BOOSTING = {"maxIter": 15, "maxDepth": 3, "stepSize": 0.4, "minInstancesPerNode": 10, "maxBins": 128, "seed": 1}
 
+# Boosting caches several objects per case and reads them all for every tree level, so a case counts as so many rows.
+_ROWS_PER_CASE = 4
+
 ATTRIBUTIONS = TableSpec(
     "gold/attributions",
     """country string, year bigint, feature string, contribution double, base_value double, log_forecast double,
@@ -99,23 +103,29 @@ def forecast_attribution(spark: SparkSession, input_dir: str, output_dir: str |
     inputs, lake = Inputs(spark, input_dir), Lake.at(spark, output_dir)
     table = lake.table(ATTRIBUTIONS)
     cases = forecast_cases(inputs)
-    mean_log = cases.training.agg(F.avg("previous_log")).first()[0]
+    mean_log, count = cases.training.agg(F.avg("previous_log"), F.count("*")).first()
     if mean_log is None or cases.held_out.isEmpty():
         return table.replace(table.no_rows())
 
     regions = StringIndexerModel.from_labels(list(REGION_MEMBERS), "who_region", "region", handleInvalid="keep")
     training, held_out = (
-        with_features(regions.transform(with_region_unskewed(part, inputs.table("places"))), FEATURES)
+        regions.transform(with_region_unskewed(part, inputs.table("places")))
         for part in (cases.training, cases.held_out)
     )
-    model = GBTRegressor(labelCol="change", **_BOOSTING).fit(training)
-    predicted = model.transform(held_out)
+    model = GBTRegressor(labelCol="change", **_BOOSTING).fit(with_features(_portioned(training, count), FEATURES))
+    predicted = model.transform(with_features(held_out, FEATURES))
     error = predicted.agg(F.avg(F.abs(F.col("prediction") - F.col("change")))).first()[0]
     parameters = {**_BOOSTING, "features": ", ".join(FEATURES), "first_held_out_year": cases.first_held_out_year}
     folder = save_model(lake, "boosted_death_rate", parameters, {"held_out_log_mae": error}, model=model)
     return table.replace(_ranked(_explained(predicted, read_leaves(spark, model, folder), mean_log)))
 
 
+def _portioned(cases: DataFrame, count: int) -> DataFrame:
+    portions = in_portions(cases, count * _ROWS_PER_CASE, "country")
+    # The trees' thresholds come from a seeded sample, which repeats only if shuffled rows are put in order.
+    return cases if portions is cases else portions.sortWithinPartitions("country", "year")
+
+
 def _explained(predicted: DataFrame, leaves: list[Leaf], mean_log: float) -> DataFrame:
     @F.pandas_udf("array<double>")
     def contributions(rows: pd.Series) -> pd.Series:

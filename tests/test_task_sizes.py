@@ -5,9 +5,11 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from panelworks.forecasting.attribution import FEATURES, forecast_attribution
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
 from panelworks.history.revisions import snapshot_diff
@@ -139,3 +141,17 @@ def written_plans(monkeypatch):
 def test_a_large_batch_of_revisions_is_grouped_in_portions(spark, revised_point, written_plans):
     assert_same_rows(stream_revised_values(spark, revised_point), [("a", "Kenya", 2000, LONG, 1.0, 3.0, stamp(2))])
     assert_scan_holds_no_rows(written_plans[0])
+
+
+def test_boosting_gets_all_its_cases_in_portions(spark, inputs, configure, monkeypatch):
+    configure({TASK_ROWS_SETTING: 200})
+    sizes, fit = [], GBTRegressor.fit
+
+    def measured_fit(estimator, training):
+        sizes.extend(rows_per_task(training))
+        return fit(estimator, training)
+
+    monkeypatch.setattr(GBTRegressor, "fit", measured_fit)
+    rates = [(f"Place {place}", year, float(place + year % 4)) for place in range(40) for year in range(2010, 2024)]
+    assert forecast_attribution(spark, inputs(death_rate_series=rates)).count() == 40 * 3 * len(FEATURES)
+    assert_divided(sizes, 40 * 10)
