@@ -9,6 +9,7 @@ from panelworks.errors import RowCountError
 from panelworks.functions.text import entity_name
 from panelworks.operators.cleaning import is_complete, typed_records
 from panelworks.operators.lookups import flag_aggregates, with_region
+from panelworks.operators.skew import in_portions, with_stretch
 from panelworks.plans.reporting import log_outcomes
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, TableSpec
@@ -35,18 +36,21 @@ def history_reclean(spark: SparkSession, input_dir: str, output_dir: str | None
     """
     inputs = Inputs(spark, input_dir)
     records = inputs.table("bronze_records")
+    read = records.count()
+    # Both the region join and the write by run sort all the rows of a task.
+    portions = in_portions(with_stretch(records, "record_no"), read, "dataset_name", "snapshot_id", "stretch")
     bad_year, bad_value = F.isnull("year"), F.isnull("value")
     verdict = {
         "status": F.when(is_complete(), "clean").otherwise("rejected"),
         "reject_reason": F.when(bad_year & bad_value, "both").when(bad_year, "year").when(bad_value, "value"),
         **{cell: F.when(~is_complete(), F.col(cell)) for cell in _RAW_CELLS},
     }
-    flagged = flag_aggregates(typed_records(records).withColumns(verdict), inputs.table("aggregate_names"))
+    flagged = flag_aggregates(typed_records(portions).withColumns(verdict), inputs.table("aggregate_names"))
     names = records.select(entity_name("entity").alias("country"))
     located = with_region(flagged, inputs.table("places"), sized_by=names)
     stored = Lake.at(spark, output_dir).table(RECLEANED_HISTORY).replace(located)
 
-    written, read = log_outcomes(logger, "Records", stored).total(), records.count()
+    written = log_outcomes(logger, "Records", stored).total()
     if written != read:
         raise RowCountError(f"{read} records were read, but clean and rejected ones add up to {written}")
     return stored.drop(*_RAW_CELLS, "status")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from panelworks.forecasting.attribution import FEATURES, forecast_attribution
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
+from panelworks.history.reclean import RECLEANED_HISTORY, history_reclean
 from panelworks.history.revisions import snapshot_diff
 from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
 from panelworks.plans.consolidate import bronze_consolidate
@@ -155,3 +156,9 @@ def test_boosting_gets_all_its_cases_in_portions(spark, inputs, configure, monke
     rates = [(f"Place {place}", year, float(place + year % 4)) for place in range(40) for year in range(2010, 2024)]
     assert forecast_attribution(spark, inputs(death_rate_series=rates)).count() == 40 * 3 * len(FEATURES)
     assert_divided(sizes, 40 * 10)
+
+
+def test_a_long_history_in_one_file_is_cleaned_by_several_tasks(spark, inputs, lake):
+    cleaned = history_reclean(spark, inputs(bronze_records=long_snapshot("a", 1)), lake.root)
+    assert cleaned.where(F.col("value") == F.col("record_no")).count() == LONG
+    assert_divided(rows_per_file(lake.path(RECLEANED_HISTORY.name)), LONG)
