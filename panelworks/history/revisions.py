@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
-from panelworks.operators.cleaning import valid_history, valid_records
+from panelworks.operators.cleaning import valid_history
 from panelworks.operators.ordered import exact_medians
 from panelworks.operators.skew import in_portions, lookup_join
 from panelworks.operators.snapshots import snapshot_calendar
@@ -107,10 +107,11 @@ def entity_revision_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Sizes are in percent of the first value, so a figure that began at zero has none.
     """
+    records = Inputs(spark, input_dir).table("bronze_records")
     published = F.struct("snapshot_id", "record_no")
     first, latest = F.col("first"), F.col("latest")
     points = materialize(
-        valid_records(Inputs(spark, input_dir).table("bronze_records"))
+        valid_history(records, records.count())
         .where(is_finite("value"))
         .groupBy(*_POINT)
         .agg(

@@ -13,7 +13,7 @@ from panelworks.forecasting.attribution import FEATURES, forecast_attribution
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
 from panelworks.history.reclean import RECLEANED_HISTORY, history_reclean
-from panelworks.history.revisions import snapshot_diff
+from panelworks.history.revisions import entity_revision_summary, snapshot_diff
 from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
 from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
@@ -162,3 +162,8 @@ def test_a_long_history_in_one_file_is_cleaned_by_several_tasks(spark, inputs, l
     cleaned = history_reclean(spark, inputs(bronze_records=long_snapshot("a", 1)), lake.root)
     assert cleaned.where(F.col("value") == F.col("record_no")).count() == LONG
     assert_divided(rows_per_file(lake.path(RECLEANED_HISTORY.name)), LONG)
+
+
+def test_revisions_are_summarised_in_portions(spark, revised_point, written_plans):
+    assert_same_rows(entity_revision_summary(spark, revised_point), [("Kenya", LONG + 1, 1, 1, 1, 200.0, 200.0)])
+    assert_scan_holds_no_rows(written_plans[0])
