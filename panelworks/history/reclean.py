@@ -17,6 +17,7 @@ from panelworks.storage.lake import Lake, TableSpec
 logger = logging.getLogger(__name__)
 
 _RAW_CELLS = ("entity", "raw_year", "raw_value")
+_PORTION_KEY = ("dataset_name", "snapshot_id", "stretch")
 
 # The typed table is the folder `status=clean` and the quarantine `status=rejected`, each with a folder per
 # run. Written together they take one pass over the history, and can never be of different ages.
@@ -38,7 +39,7 @@ def history_reclean(spark: SparkSession, input_dir: str, output_dir: str | None
     records = inputs.table("bronze_records")
     read = records.count()
     # Both the region join and the write by run sort all the rows of a task.
-    portions = in_portions(with_stretch(records, "record_no"), read, "dataset_name", "snapshot_id", "stretch")
+    portions = in_portions(with_stretch(records, "record_no"), read, *_PORTION_KEY)
     bad_year, bad_value = F.isnull("year"), F.isnull("value")
     verdict = {
         "status": F.when(is_complete(), "clean").otherwise("rejected"),
@@ -48,7 +49,7 @@ def history_reclean(spark: SparkSession, input_dir: str, output_dir: str | None
     flagged = flag_aggregates(typed_records(portions).withColumns(verdict), inputs.table("aggregate_names"))
     names = records.select(entity_name("entity").alias("country"))
     located = with_region(flagged, inputs.table("places"), sized_by=names)
-    stored = Lake.at(spark, output_dir).table(RECLEANED_HISTORY).replace(located)
+    stored = Lake.at(spark, output_dir).table(RECLEANED_HISTORY).replace(in_portions(located, read, *_PORTION_KEY))
 
     written = log_outcomes(logger, "Records", stored).total()
     if written != read:
