@@ -12,7 +12,7 @@ from panelworks.plans.consolidate import GATHERED_SNAPSHOTS, RAW_RECORDS, TABLES
 from panelworks.plans.gold import FEATURES, publish_features
 from panelworks.sources.tables import SCHEMAS, SERIES_TABLES, Inputs
 from panelworks.storage.lake import Lake
-from panelworks.storage.scratch import materialize
+from panelworks.storage.scratch import materialize, materialize_parts
 
 CLEAN_SERIES = {
     measure: input_table(name, f"{SCHEMAS[name]}, is_aggregate_region boolean")
@@ -30,9 +30,9 @@ def publish_series(inputs: Inputs, lake: Lake, before: str | None = None) -> Non
     newest = materialize(newest_snapshot_ids(known).join(panel_feeds(inputs.table("feeds")), "dataset_name"))
     records = records_of(lake.table(RAW_RECORDS).read(), newest)
     valid = valid_records(records).select("measure", "country", "year", "value")
-    clean = materialize(flag_aggregates(valid, inputs.table("aggregate_names")))
+    clean = materialize_parts(flag_aggregates(valid, inputs.table("aggregate_names")), "measure", list(CLEAN_SERIES))
     for measure, spec in CLEAN_SERIES.items():
-        own = clean.where(F.col("measure") == measure).withColumnRenamed("value", measure)
+        own = clean[measure].withColumnRenamed("value", measure)
         lake.table(spec).replace(own.orderBy("country", "year"))
     publish_features(Inputs(lake.spark, lake.path(TABLES_FOLDER)).series(), inputs, lake)
 

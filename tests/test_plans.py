@@ -5,9 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from panelworks.operators.skew import STRETCH_ROWS
 from panelworks.operators.snapshots import newest_records
 from panelworks.plans.backfill import bronze_backfill
+from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.ingest import bronze_ingest
+from panelworks.plans.publish import CLEAN_SERIES, lake_publish
 from panelworks.plans.silver import newest_documents
 from panelworks.sources.tables import Inputs
 from tests.support import assert_same_rows, feed, instant, response, snapshot, stamp
@@ -62,3 +65,45 @@ def test_a_backfill_parses_each_body_once(spark, awkward_dir, written_plans):
     bronze_backfill(spark, awkward_dir)
     (reading,) = (plan for plan in written_plans if "envelopes" in plan)
     assert reading.count("from_json") == 1
+
+
+def test_a_backfill_picks_the_files_out_of_their_records_once(spark, awkward_dir, written_plans):
+    bronze_backfill(spark, awkward_dir)
+    assert sum(len(re.findall(r"ReadSchema: .*file:struct", plan)) for plan in written_plans) == 1
+
+
+def test_a_first_gathering_does_not_count_records_again(spark, inputs, written_plans):
+    folder = inputs(
+        feeds=[feed("a")],
+        fetches=[(1, "a", stamp(2), instant(2), 200)],
+        feed_lines=response(1, "entity,year,v", "Kenya,2000,2"),
+        bronze_records=snapshot("a", 1, ("Kenya", "2000", "1")),
+    )
+    assert bronze_consolidate(spark, folder).count() == 2
+    scans = re.findall("FileScan .*", "".join(written_plans))
+    assert sum("bronze_records.parquet" in scan for scan in scans) == 2
+    _verifying_json, _verifying_csv, numbering, _copying = (scan for scan in scans if "bronze/records" in scan)
+    assert "GreaterThanOrEqual(position" in numbering
+
+
+def test_each_clean_series_reads_only_its_own_rows(spark, inputs, written_plans):
+    cells = [("Kenya", "2000", "1"), ("Kenya", "2000", "1"), (None, "2000", "2"), ("Mali", None, "3")]
+    published = lake_publish(spark, inputs(feeds=[feed("a")], bronze_records=snapshot("a", 1, *cells)))
+    assert re.findall(r"PartitionFilters: [^]]*measure#\d+ = (\w+)", "".join(written_plans)) == list(CLEAN_SERIES)
+    series = published.where("table_name != 'features'").select("table_name", "country", "deaths")
+    assert_same_rows(series, [("deaths", "Kenya", 1.0), ("deaths", "Kenya", 1.0), ("deaths", "", 2.0)])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_gathering_keeps_repeats_drops_null_keys_and_numbers_any_lines(spark, inputs):
+    (record,) = snapshot("a", 1, ("Kenya", "2000", "1"))
+    line_numbers = [-3, 0, 7, 7, 3 * STRETCH_ROWS, 3 * STRETCH_ROWS]
+    folder = inputs(
+        feeds=[feed("a")],
+        fetches=[(1, "a", stamp(2), instant(2), 200)],
+        feed_lines=[(1, -5, "entity,year,v"), *((1, number, f"Kenya,2000,{number}") for number in line_numbers)],
+        bronze_records=[record, record, (None, *record[1:]), ("a", None, *record[2:])],
+    )
+    downloaded = [(stamp(2), record_no, str(number)) for record_no, number in enumerate(line_numbers, start=1)]
+    records = bronze_consolidate(spark, folder).select("snapshot_id", "record_no", "raw_value")
+    assert_same_rows(records, [(stamp(1), 1, "1"), (stamp(1), 1, "1"), *downloaded])
