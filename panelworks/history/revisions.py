Shuffle the records of value_history once instead of twice

Symptom: value_history shuffled about seven times the bytes of its input.
Evidence: on 0.04 GB a first shuffle of 104 MB fed a grouping that removed under 1% of the rows, and a second of 165 MB moved them all again for the windows.
Fix: join the snapshot calendar first and shuffle once by feed and country, grouping only each version's first and last row; only series too large for a task are still thinned beforehand. snapshot_diff shares this step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 825 -> 565 s, shuffle 3.42 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.51 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 243 -> 155 MB; at 6 GB of input CPU 3312 -> 2180 s, shuffle 21.68 -> 7.87 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 3.01 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 1476 -> 419 MB; with hot keys, at 1 GB of input CPU 759 -> 646 s, shuffle 3.38 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.54 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 243 -> 193 MB.

@@ -1,22 +1,27 @@
 """How published figures change from one daily full copy to the next.
 
-Records are first reduced to one value per point and stretch of a snapshot. A point is a feed, country and year,
-so a window over it holds at most one row per run and stretch, however large its feed or its country is.
+A series is a feed and country, and a point one of its years. One shuffle by series serves all windows over points.
+A series that is too large for a task is first reduced to one value per point and stretch of a snapshot, so a window
+over its points holds at most one row per run and stretch.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelworks.functions.numbers import is_finite
+from panelworks.functions.text import entity_name
 from panelworks.operators.cleaning import valid_history
 from panelworks.operators.ordered import exact_medians
-from panelworks.operators.skew import in_portions, lookup_join
+from panelworks.operators.skew import in_portions, lookup_join, split_heavy
 from panelworks.operators.snapshots import snapshot_calendar
 from panelworks.sources.tables import Inputs
 from panelworks.storage.lake import Lake, TableSpec
 from panelworks.storage.scratch import materialize
 
-_POINT = ("dataset_name", "country", "year")
+_SERIES = ("dataset_name", "country")
+_POINT = (*_SERIES, "year")
 
 VALUE_HISTORY = TableSpec(
     "silver/value_history",
@@ -25,14 +30,30 @@ VALUE_HISTORY = TableSpec(
 )
 
 
-def _publications(records: DataFrame) -> DataFrame:
-    """Each point's `value` in each snapshot that has it, that of its last valid record, with the feed's calendar."""
-    count, last_value = records.count(), F.max_by("value", "record_no").alias("value")
-    values = valid_history(records, count).groupBy(*_POINT, "snapshot_id", "stretch").agg(last_value)
-    dated = lookup_join(values, snapshot_calendar(records), ["dataset_name", "snapshot_id"], sized_by=records)
-    next_run = F.lead("run_no").over(Window.partitionBy(*_POINT).orderBy("run_no", "stretch"))
-    marked = in_portions(dated, count, *_POINT).withColumn("overruled", next_run.eqNullSafe(F.col("run_no")))
-    return marked.where(~F.col("overruled")).drop("stretch", "overruled")
+def _publications(records: DataFrame, follow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `follow`, which works point by point, makes of each point's `value` in each snapshot that has it.
+
+    That value is the one of the point's last valid record, and comes with the feed's calendar.
+    """
+    named = records.withColumn("country", entity_name("entity"))
+    sizes = materialize(named.groupBy(*_SERIES).count())
+    count, calendar = sizes.agg(F.sum("count")).first()[0] or 0, materialize(snapshot_calendar(records))
+    ordinary, heavy = split_heavy(named, _SERIES, F.sum("count"), sized_by=sizes)
+    followed = follow(_last_records(valid_history(ordinary, count, _SERIES, calendar)))
+    if heavy is None:
+        return followed
+    last = F.max_by("value", "record_no").alias("value"), F.max("record_no").alias("record_no")
+    values = valid_history(heavy, count).groupBy(*_POINT, "snapshot_id", "stretch").agg(*last)
+    dated = lookup_join(values, calendar, ["dataset_name", "snapshot_id"], sized_by=heavy)
+    # The two parts are followed apart, because their union would have to be shuffled again.
+    return followed.unionByName(follow(_last_records(in_portions(dated, count, *_POINT))))
+
+
+def _last_records(dated: DataFrame) -> DataFrame:
+    """Each point's last record of each run. One without a `record_no` gives no value."""
+    next_run = F.lead("run_no").over(Window.partitionBy(*_POINT).orderBy("run_no", "record_no"))
+    last = dated.withColumn("overruled", next_run.eqNullSafe(F.col("run_no"))).where(~F.col("overruled"))
+    return last.withColumn("value", F.when(F.isnotnull("record_no"), F.col("value"))).drop("overruled")
 
 
 def _by_publication() -> WindowSpec:
@@ -44,9 +65,13 @@ def snapshot_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Values are compared as numbers and names as text, so a renamed place is removed and added.
     """
+    return _publications(Inputs(spark, input_dir).table("bronze_records"), _changes)
+
+
+def _changes(publications: DataFrame) -> DataFrame:
     run_no, value, absent = F.col("run_no"), F.col("value"), F.lit(None).cast("double")
     point = _by_publication()
-    publications = _publications(Inputs(spark, input_dir).table("bronze_records")).withColumns(
+    publications = publications.withColumns(
         {
             "value_before": F.when(F.lag(run_no).over(point) == run_no - 1, F.lag(value).over(point)),
             "stays": F.lead(run_no).over(point).eqNullSafe(run_no + 1),
@@ -85,21 +110,26 @@ def value_history(spark: SparkSession, input_dir: str, output_dir: str | None =
 
     An absence ends a version even if the same value returns. `valid_to` is exclusive, and null while it holds.
     """
+    versions = _publications(Inputs(spark, input_dir).table("bronze_records"), _versions)
+    return Lake.at(spark, output_dir).table(VALUE_HISTORY).replace(versions)
+
+
+def _versions(publications: DataFrame) -> DataFrame:
     point = _by_publication()
     continues = (F.lag("run_no").over(point) == F.col("run_no") - 1) & (F.lag("value").over(point) == F.col("value"))
-    versions = (
-        _publications(Inputs(spark, input_dir).table("bronze_records"))
-        .withColumn("starts", ~continues.eqNullSafe(True))
+    return (
+        publications.withColumn("starts", ~continues.eqNullSafe(True))
         .withColumn("version", F.count_if("starts").over(point).cast("int"))
+        .withColumn("ends", F.lead("starts", default=True).over(point))
+        .where(F.col("starts") | F.col("ends"))
         .groupBy(*_POINT, "version")
         .agg(
             F.min("value").alias("value"),
             F.min("snapshot_id").alias("valid_from"),
             F.max_by("next_snapshot_id", "run_no").alias("valid_to"),
-            F.count("*").alias("snapshots"),
+            (F.max("run_no") - F.min("run_no") + 1).cast("long").alias("snapshots"),
         )
     )
-    return Lake.at(spark, output_dir).table(VALUE_HISTORY).replace(versions)
 
 
 def entity_revision_summary(spark: SparkSession, input_dir: str) -> DataFrame:

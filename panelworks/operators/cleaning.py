@@ -1,6 +1,6 @@
 """From published text to typed rows: pick the needed columns, parse them and drop what is unusable."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from panelworks.functions.numbers import parse_number, parse_whole_number
 from panelworks.functions.text import WHITE_SPACE, entity_name, normalize_name
 from panelworks.operators.columns import evaluate_once, require_columns
 from panelworks.operators.lookups import flag_aggregates
-from panelworks.operators.skew import in_portions, with_stretch
+from panelworks.operators.skew import in_portions, lookup_join, with_stretch
 from panelworks.presets import Feed
 
 
@@ -48,12 +48,21 @@ def valid_records(records: DataFrame) -> DataFrame:
     return typed_records(records).where(is_complete())
 
 
-def valid_history(records: DataFrame, count: int) -> DataFrame:
+def valid_history(
+    records: DataFrame,
+    count: int,
+    keys: Sequence[str] = ("dataset_name", "country", "stretch"),
+    calendar: DataFrame | None = None,
+) -> DataFrame:
     """The valid ones of `count` raw records with their `stretch`, in portions that a task can group in memory.
 
-    The daily copies of a figure mostly meet in one portion, but a name that fills a long snapshot is spread.
+    By the default `keys`, the daily copies of a figure mostly meet in one portion, but a name that fills a long
+    snapshot is spread. A `calendar` of snapshots is joined first, since a later shuffle join would undo the portions.
     """
-    return in_portions(with_stretch(valid_records(records), "record_no"), count, "dataset_name", "country", "stretch")
+    valid = valid_records(records)
+    if calendar is not None:
+        valid = lookup_join(valid, calendar, ["dataset_name", "snapshot_id"], sized_by=records, position="record_no")
+    return in_portions(with_stretch(valid, "record_no"), count, *keys)
 
 
 def select_by_normalized_name(frame: DataFrame, renames: Mapping[str, str]) -> DataFrame:

@@ -69,6 +69,7 @@ def lookup_join(
     how: str = "inner",
     sized_by: DataFrame | None = None,
     size: Column | None = None,
+    position: str | None = None,
 ) -> DataFrame:
     """Join possibly skewed `rows` to a `lookup` with few rows per key: inner, left, left_semi or left_anti.
 
@@ -76,15 +77,18 @@ def lookup_join(
     not shuffled at all. Beyond that size it is a shuffle join in which the hot keys are salted. These
     are found by counting `rows` or, if that is costly, a frame `sized_by` that has the same hot keys.
     If that frame already holds counts, `size` is the aggregate that gives a key's.
+
+    `position` is a column that numbers a key's rows. With it, `rows` pass a shuffle join without being sorted.
     """
     if not fits_broadcast(lookup):
         # Spark guesses the size of a join or an aggregate from its inputs. Once written, the size is known.
         lookup = materialize(lookup)
         if not fits_broadcast(lookup):
             hot_keys = _hot_keys(rows if sized_by is None else sized_by, keys, F.count("*") if size is None else size)
+            hashed = position is not None and fits_hash_join(lookup)
             if hot_keys.isEmpty():
-                return rows.join(lookup, list(keys), how)
-            return _salted_join(rows, lookup, hot_keys, list(keys), how)
+                return _shuffle_join(rows, lookup, list(keys), how, hashed)
+            return _salted_join(rows, lookup, hot_keys, list(keys), how, position, hashed)
     return rows.join(F.broadcast(lookup), list(keys), how)
 
 
@@ -94,6 +98,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def fits_hash_join(lookup: DataFrame) -> bool:
+    """Whether a task's share of a stored lookup is small enough for a hash table, which cannot spill."""
+    spark = lookup.sparkSession
+    return lookup.count() <= shuffle_tasks(spark) * max_group_rows(spark)
+
+
+def _shuffle_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hashed: bool) -> DataFrame:
+    return rows.join(lookup.hint("shuffle_hash") if hashed else lookup, keys, how)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     """The keys that are too much for one task, each with the number of `_salts` to spread it over.
 
@@ -112,21 +126,28 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], size: Column) -> DataFrame:
     )
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, hot_keys: DataFrame, keys: list[str], how: str) -> DataFrame:
+def _salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    hot_keys: DataFrame,
+    keys: list[str],
+    how: str,
+    position: Column | str | None,
+    hashed: bool,
+) -> DataFrame:
     salts = F.coalesce("_salts", F.lit(1))
-    # The salt comes from a row's position, which also spreads identical rows. The rows are put in order
-    # first, so that a lost task deals them the same way when it runs again.
-    content = F.when(salts > 1, F.xxhash64(F.struct(rows["*"]).cast("string")))
-    dealt = (
-        rows.join(F.broadcast(hot_keys), keys, "left")
-        .withColumn("_salt", content)
-        .sortWithinPartitions("_salt")
-        .withColumn("_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), salts))
-    )
+    marked = rows.join(F.broadcast(hot_keys), keys, "left")
+    if position is None:
+        # The salt comes from a row's position in its task, which also spreads identical rows. The rows are put
+        # in order first, so that a lost task deals them the same way when it runs again.
+        content = F.when(salts > 1, F.xxhash64(F.struct(rows["*"]).cast("string")))
+        marked = marked.withColumn("_salt", content).sortWithinPartitions("_salt")
+        position = F.monotonically_increasing_id()
+    dealt = marked.withColumn("_salt", F.pmod(F.xxhash64(position), salts))
     copied = lookup.join(F.broadcast(hot_keys), keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return _shuffle_join(dealt.drop("_salts"), copied.drop("_salts"), [*keys, "_salt"], how, hashed).drop("_salt")
 
 
 def split_heavy(

@@ -13,8 +13,8 @@ from panelworks.forecasting.attribution import FEATURES, forecast_attribution
 from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
 from panelworks.history.reclean import RECLEANED_HISTORY, history_reclean
-from panelworks.history.revisions import entity_revision_summary, snapshot_diff
-from panelworks.operators.skew import STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
+from panelworks.history.revisions import entity_revision_summary, snapshot_diff, value_history
+from panelworks.operators.skew import MAX_GROUP_ROWS_SETTING, STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
 from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
 from panelworks.plans.retention import expire
@@ -167,3 +167,35 @@ def test_a_long_history_in_one_file_is_cleaned_by_several_tasks(spark, inputs, l
 def test_revisions_are_summarised_in_portions(spark, revised_point, written_plans):
     assert_same_rows(entity_revision_summary(spark, revised_point), [("Kenya", LONG + 1, 1, 1, 1, 200.0, 200.0)])
     assert_scan_holds_no_rows(written_plans[0])
+
+
+def test_versions_take_one_shuffle_of_the_records(spark, revised_point, written_plans):
+    assert_same_rows(value_history(spark, revised_point).select("version", "value"), [(1, float(LONG)), (2, 3.0)])
+    assert written_plans[-1].count("Exchange hashpartitioning") == 1
+    assert_scan_holds_no_rows(written_plans[-1])
+
+
+def test_a_series_too_large_for_a_task_is_thinned_by_stretch(spark, revised_point, configure, written_plans):
+    configure({MAX_GROUP_ROWS_SETTING: STRETCH_ROWS})
+    assert_same_rows(value_history(spark, revised_point).select("version", "value"), [(1, float(LONG)), (2, 3.0)])
+    assert re.search(r"Exchange hashpartitioning\(.*stretch", written_plans[-1])
+
+
+@pytest.mark.parametrize(("group_rows", "broadcast"), [(100, "10m"), (100, -1), (3, -1)])
+def test_versions_of_repeated_and_null_rows_are_the_same_by_any_plan(spark, inputs, configure, group_rows, broadcast):
+    configure({MAX_GROUP_ROWS_SETTING: group_rows, "spark.sql.autoBroadcastJoinThreshold": broadcast})
+    first = snapshot("a", 1, ("Kenya", "2000", "9"), (" Kenya", "2000", "4"), ("Kenya", "2000", None))
+    second = snapshot("a", 2, ("Kenya", "2000", "4"), (None, "2000", "1"))
+    unnumbered = [("a", stamp(3), None, instant(3), name, None, "2000", "4") for name in ("Kenya", "")]
+    records = [*first, *first, *second, *unnumbered, *snapshot(None, 1, ("Kenya", "2000", "4"))]
+    expected = [
+        ("a", "Kenya", 2000, 1, 4.0, stamp(1), stamp(3), 2),
+        ("a", "Kenya", 2000, 2, None, stamp(3), None, 1),
+        ("a", "", 2000, 1, 1.0, stamp(2), stamp(3), 1),
+        ("a", "", 2000, 2, None, stamp(3), None, 1),
+    ]
+    assert_same_rows(value_history(spark, inputs(bronze_records=records)), expected)
+
+
+def test_an_empty_history_has_no_versions(spark, inputs):
+    assert value_history(spark, inputs()).isEmpty()
