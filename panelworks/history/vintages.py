Hold a bounded number of rows in each task of gold_vintages

Symptom: the tasks of gold_vintages held more rows as the history grew, until they spilled to disk.
Evidence: on 0.04 GB the region join sorted the rows of all vintages (84 MB in a task), and the feature stage held them twice (71 MB) in a number of tasks that did not follow the rows.
Fix: derive the number of ranges from the row count, and let rows stream past hashed lookups instead of sorting them for a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 746 -> 744 s, shuffle 0.75 -> 0.75 GB, spill 1.16 -> 0.00 GB, read 2.40 -> 2.41 GB, longest task 24 -> 12 s, peak JVM execution memory of a task 336 -> 105 MB; at 6 GB of input CPU 3578 -> 3723 s, shuffle 8.41 -> 8.49 GB, spill 7.36 -> 0.00 GB, read 12.51 -> 12.55 GB, longest task 25 -> 18 s, peak JVM execution memory of a task 539 -> 537 MB; with hot keys, at 1 GB of input CPU 857 -> 848 s, shuffle 0.81 -> 0.81 GB, spill 1.15 -> 0.00 GB, read 2.81 -> 2.90 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 336 -> 105 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelworks.operators.cleaning import valid_records
 from panelworks.operators.features import build_features
-from panelworks.operators.skew import lookup_join
+from panelworks.operators.skew import fits_broadcast, fits_hash_join, lookup_join
 from panelworks.operators.snapshots import panel_feeds, snapshot_calendar
 from panelworks.plans.gold import FEATURE_SCHEMA
 from panelworks.sources.tables import Inputs
@@ -28,11 +28,18 @@ def vintage_series(records: DataFrame, feeds: DataFrame, vintages: DataFrame) ->
         .select("dataset_name", "snapshot_id", "measure", F.filter("vintages", is_current).alias("vintages"))
         .where(F.size("vintages") > 0)
     )
+    served = lookup_join(records, materialize(serving), ["dataset_name", "snapshot_id"], position="record_no")
     # A record is parsed once, and only then copied to the vintages that its snapshot serves.
-    typed = valid_records(lookup_join(records, materialize(serving), ["dataset_name", "snapshot_id"]))
+    typed = valid_records(served)
     return typed.select(F.explode("vintages").alias("as_of"), "measure", "country", "year", "value")
 
 
+def _regions(places: DataFrame) -> DataFrame:
+    """The places' regions, so that a join with them need not sort the rows of all vintages."""
+    regions = places.select("country", "who_region")
+    return regions.hint("shuffle_hash") if not fits_broadcast(regions) and fits_hash_join(regions) else regions
+
+
 def gold_vintages(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, as_of: str | None = None
 ) -> DataFrame:
@@ -47,7 +54,8 @@ def gold_vintages(
     if as_of is not None:
         vintages = vintages.where(F.col("as_of") == as_of)
     series = materialize(vintage_series(records, inputs.table("feeds"), vintages))
-    features = build_features(series, inputs.table("places"), inputs.table("aggregate_names"), scope=["as_of"])
+    regions = _regions(inputs.table("places"))
+    features = build_features(series, regions, inputs.table("aggregate_names"), scope=["as_of"], count=series.count())
     ordered = features.orderBy("as_of", "country", "year")
     table = Lake.at(spark, output_dir).table(VINTAGES)
     if as_of is None:

@@ -14,7 +14,7 @@ from panelworks.operators.columns import require_columns
 from panelworks.operators.lookups import flag_aggregates, with_region, with_region_unskewed
 from panelworks.operators.ordered import lag_names, ranged_lags, window_lags
 from panelworks.operators.panel import grouped_outer_join, sliced_outer_join, split_heavy_entities, stack_measures
-from panelworks.operators.skew import lookup_join, with_row_ids
+from panelworks.operators.skew import in_ranged_portions, lookup_join, with_row_ids
 from panelworks.presets import MALARIA, PanelSpec
 
 
@@ -80,19 +80,25 @@ def build_features(
     aggregate_names: DataFrame,
     spec: PanelSpec = MALARIA,
     scope: Sequence[str] = (),
+    count: int = 0,
 ) -> DataFrame:
     """The feature table of `series`: rows of entity, period, `measure` and `value`.
 
     Each value of the `scope` columns is a panel of its own. `series` is read several times, so it
     should be a scan. The result is already ranged by scope and entity: sorting it by these and the
-    period costs no further shuffle, unless some entity was too large for one task.
+    period costs no further shuffle, unless some entity was too large for one task. Given the
+    `count` of the series' rows, the number of ranges grows with it.
     """
-    features = panel_features(series, spec, scope, places)
+    features = panel_features(series, spec, scope, places, count)
     return flag_aggregates(features, aggregate_names, spec.entity).select(*scope, *feature_types(spec))
 
 
 def panel_features(
-    series: DataFrame, spec: PanelSpec = MALARIA, scope: Sequence[str] = (), places: DataFrame | None = None
+    series: DataFrame,
+    spec: PanelSpec = MALARIA,
+    scope: Sequence[str] = (),
+    places: DataFrame | None = None,
+    count: int = 0,
 ) -> DataFrame:
     """The joined measures with all features that follow from them, and with the region if `places` is given."""
     entity = [*scope, spec.entity]
@@ -100,20 +106,23 @@ def panel_features(
     require_columns(series, columns, "The series")
     stacked = stack_measures(series.select(*columns), spec.measures)
     ordinary, heavy = split_heavy_entities(stacked, entity, spec.period, spec.measures)
-    lagged = _lag_ordinary(ordinary, entity, spec, places)
+    lagged = _lag_ordinary(ordinary, entity, spec, places, count)
     if heavy is not None:
         lagged = lagged.unionByName(_lag_heavy(heavy, entity, spec, places))
     trended = with_trends(lagged, spec.trended, spec.target, spec.depth)
     return with_normalized(trended, spec.period, stacked, scope)
 
 
-def _lag_ordinary(stacked: DataFrame, entity: list[str], spec: PanelSpec, places: DataFrame | None) -> DataFrame:
+def _lag_ordinary(
+    stacked: DataFrame, entity: list[str], spec: PanelSpec, places: DataFrame | None, count: int
+) -> DataFrame:
     if places is not None:
         # Looked up before the join, while rows are narrow and there is no order to lose.
         stacked = with_region_unskewed(stacked, places, spec.entity)
     keys = [name for name in stacked.columns if name not in spec.measures]
     # This one shuffle serves the join, the window and a sorted write.
-    joined = grouped_outer_join(stacked.repartitionByRange(*entity), keys, spec.measures)
+    # Rows count twice, because a task holds them sorted for the join while it sorts them for the window.
+    joined = grouped_outer_join(in_ranged_portions(stacked, 2 * count, *entity), keys, spec.measures)
     return window_lags(joined, entity, [spec.period, *spec.measures], spec.lagged, spec.depth)
 
 

@@ -51,7 +51,7 @@ def in_portions(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     Rows that fit one task stay where they are.
     """
     spark = rows.sparkSession
-    tasks = math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+    tasks = _portions(spark, count)
     if tasks <= 1:
         return rows
     # A wider shuffle would itself buffer all rows of a scan task, so beyond this Spark splits the portions by size.
@@ -62,6 +62,19 @@ def in_portions(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(min(math.ceil(tasks / cores) * cores, widest), *keys)
 
 
+def in_ranged_portions(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """`in_portions` that are consecutive ranges of the keys. While there are few, Spark chooses their number."""
+    spark = rows.sparkSession
+    tasks, cores = _portions(spark, count), spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, shuffle_tasks(spark)):
+        return rows.repartitionByRange(*keys)
+    return rows.repartitionByRange(math.ceil(tasks / cores) * cores, *keys)
+
+
+def _portions(spark: SparkSession, count: int) -> int:
+    return math.ceil(count / int(spark.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS))))
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -14,6 +14,7 @@ from panelworks.functions.delimited import plain_fields
 from panelworks.functions.text import WHITE_SPACE
 from panelworks.history.reclean import RECLEANED_HISTORY, history_reclean
 from panelworks.history.revisions import entity_revision_summary, snapshot_diff, value_history
+from panelworks.history.vintages import VINTAGES, gold_vintages
 from panelworks.operators.skew import MAX_GROUP_ROWS_SETTING, STRETCH_ROWS, TASK_ROWS_SETTING, in_portions
 from panelworks.plans.consolidate import bronze_consolidate
 from panelworks.plans.onboarding import bronze_snapshot_sink, land_records
@@ -199,3 +200,28 @@ def test_versions_of_repeated_and_null_rows_are_the_same_by_any_plan(spark, inpu
 
 def test_an_empty_history_has_no_versions(spark, inputs):
     assert value_history(spark, inputs()).isEmpty()
+
+
+def test_vintages_get_more_tasks_than_the_session_has_partitions(spark, inputs, lake, configure):
+    configure({"spark.sql.shuffle.partitions": 1})
+    cells = [(f"Place {place}", str(year), "1") for place in range(500) for year in range(2000, 2020)]
+    gold_vintages(spark, inputs(feeds=[feed("a")], bronze_records=snapshot("a", 1, *cells)), lake.root)
+    assert_divided(rows_per_file(lake.path(VINTAGES.name)), len(cells))
+
+
+def test_the_lookups_of_vintages_sort_no_records_and_keep_odd_ones(spark, inputs, configure, written_plans):
+    configure({MAX_GROUP_ROWS_SETTING: 4, "spark.sql.autoBroadcastJoinThreshold": -1})
+    records = snapshot("a", 1, ("Kenya", "2000", "1"), (None, "2001", "2"), ("Mali", None, "3"), ("Mali", "2000", None))
+    places = [("Kenya", "KEN", "country", None, "AFRO"), (None, None, None, None, "EURO")]
+    vintages = gold_vintages(spark, inputs(feeds=[feed("a")], bronze_records=[*records, records[0]], places=places))
+    assert_same_rows(
+        vintages.select("country", "deaths", "deaths_lag1", "who_region"),
+        [("Kenya", 1.0, None, "AFRO"), ("Kenya", 1.0, 1.0, "AFRO"), ("", 2.0, None, "OTHER")],
+    )
+    (parsing,) = (plan for plan in written_plans if "regexp_extract(raw_" in plan)
+    assert "_salt" in parsing and "Sort" not in parsing
+    assert "ShuffledHashJoin [country" in written_plans[-1]
+
+
+def test_an_empty_history_has_no_vintages(spark, inputs):
+    assert gold_vintages(spark, inputs(feeds=[feed("a")])).isEmpty()
